@@ -27,3 +27,16 @@ def summary_preview(summary: Column, limit: int = 300) -> tuple[Column, Column]:
     head = F.substring(summary, 1, limit)
     cut = F.when(F.instr(head, " ") > 0, F.regexp_replace(head, r" [^ ]*\z", "")).otherwise(head)
     return F.when(truncated, F.concat(cut, F.lit("…"))).otherwise(summary), truncated
+
+
+# Independent DuckDB statement of the summary preview job, used to check it.
+SUMMARY_PREVIEW_SQL = r"""
+SELECT catalog_id,
+       CASE WHEN length(summary) <= 300 THEN summary
+            WHEN strpos(substr(summary, 1, 300), ' ') > 0
+                 THEN regexp_replace(substr(summary, 1, 300), ' [^ ]*$', '') || '…'
+            ELSE substr(summary, 1, 300) || '…' END AS preview,
+       length(summary) > 300 AS truncated
+FROM catalog_games
+WHERE summary IS NOT NULL AND summary <> ''
+"""

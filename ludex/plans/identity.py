@@ -136,3 +136,24 @@ def quiz_pairs(model: Model, n_pairs: int = 5, per_series: int = 5, series_limit
         Window.partitionBy("account_id").orderBy("entity_a", "entity_b")))
     return ranked.where(F.col("pair_no") <= n_pairs).select(
         "account_id", F.col("pair_no").cast("int"), "entity_a", "entity_b")
+
+
+# Independent DuckDB statement of catalog_version_roots (a recursive walk), used to check it.
+CATALOG_VERSION_ROOTS_SQL = r"""
+WITH RECURSIVE e AS (
+  SELECT g.catalog_id AS id, p.catalog_id AS parent
+  FROM catalog_games g LEFT JOIN catalog_games p ON p.catalog_id = g.version_parent
+), walk(start, cur, depth, path) AS (
+  SELECT id, id, 0, [id] FROM e
+  UNION ALL
+  SELECT w.start, e.parent, w.depth + 1, list_append(w.path, e.parent)
+  FROM walk w JOIN e ON e.id = w.cur
+  WHERE e.parent IS NOT NULL AND NOT list_contains(w.path, e.parent)
+), last AS (
+  SELECT start, arg_max(cur, depth) AS cur, max(depth) AS depth FROM walk GROUP BY start
+)
+SELECT l.start AS catalog_id,
+       CASE WHEN e.parent IS NULL THEN l.cur END AS root_id,
+       CASE WHEN e.parent IS NULL THEN l.depth END::INTEGER AS depth
+FROM last l JOIN e ON e.id = l.cur
+"""

@@ -187,3 +187,25 @@ def source_refresh(inputs: Inputs) -> DataFrame:
             .join(achs, ["run_id", "platform"], "left")
             .select("run_id", "platform", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
                     F.coalesce("n_achievements", F.lit(0)).cast("bigint").alias("n_achievements")))
+
+
+# Independent DuckDB statement of sync_dispatch, used to check it.
+SYNC_DISPATCH_SQL = r"""
+WITH t AS (
+  SELECT run_id, account_id, full_refresh, sources,
+         list_transform(string_split(sources, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS toks
+  FROM sync_requests
+), k AS (
+  SELECT ['steam', 'steam:library', 'steam:achievements', 'steam:wishlist', 'gog', 'psn', 'switch', 'xbox',
+          'igdb'] AS known
+)
+SELECT run_id, account_id,
+       CASE WHEN sources IS NULL THEN []::VARCHAR[]
+            ELSE list_filter(known, lambda s: list_contains(toks, s)
+                 AND NOT (list_contains(toks, 'steam')
+                          AND s IN ('steam:library', 'steam:achievements', 'steam:wishlist'))) END AS steps,
+       CASE WHEN sources IS NULL THEN []::VARCHAR[]
+            ELSE list_filter(toks, lambda x: NOT list_contains(known, x)) END AS ignored_tokens,
+       full_refresh
+FROM t, k
+"""

@@ -33,3 +33,25 @@ def flatten_catalog_metadata(catalog_games: DataFrame) -> DataFrame:
         "aggregated_rating",
         "aggregated_rating_count",
     )
+
+
+# Independent DuckDB statement of flatten_catalog_metadata, used to check it.
+CATALOG_METADATA_SQL = r"""
+WITH c AS (
+  SELECT *,
+    list_transform(list_filter(involved_companies, lambda x: coalesce(x.developer, false)
+                   AND coalesce(x.company.name, '') <> ''), lambda x: x.company.name) AS devs,
+    list_transform(list_filter(involved_companies, lambda x: coalesce(x.publisher, false)
+                   AND coalesce(x.company.name, '') <> ''), lambda x: x.company.name) AS pubs
+  FROM catalog_games
+)
+SELECT catalog_id, summary,
+       CASE WHEN coalesce(cover.image_id, '') <> ''
+            THEN 'https://images.igdb.com/igdb/image/upload/t_cover_big/' || cover.image_id || '.jpg' END AS cover_url,
+       CASE WHEN len(devs) > 0 THEN devs END AS developer,
+       CASE WHEN len(pubs) > 0 THEN pubs END AS publisher,
+       CASE WHEN first_release_date BETWEEN -62135596800 AND 253402300799
+            THEN CAST(make_timestamp(first_release_date * 1000000) AS DATE) END AS first_release_date,
+       aggregated_rating, aggregated_rating_count
+FROM c
+"""

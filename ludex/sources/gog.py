@@ -48,3 +48,32 @@ def stage_gog_library(payloads: DataFrame) -> DataFrame:
     """Products of an account that any of its usable owned lists names."""
     owned = owned_products_ever(payloads)
     return flatten_products(payloads).join(owned, ["account_id", "product_id"], "left_semi")
+
+
+# Independent DuckDB statement of flatten_products, used to check it.
+FLATTEN_PRODUCTS_SQL = r"""
+WITH l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id, request_key
+                                 ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM payloads
+    WHERE endpoint = 'product' AND status = 200 AND body IS NOT NULL
+      AND NOT regexp_full_match(body, '\s*') AND json_valid(body))
+  WHERE rn = 1
+), r AS (
+  SELECT account_id, fetched_at, payload_id,
+         json_extract_string(body, '$.id') AS product_id,
+         coalesce(json_extract_string(body, '$.title'), '') AS title,
+         coalesce(nullif(json_extract_string(body, '$.images.logo2x'), ''),
+                  nullif(json_extract_string(body, '$.images.logo'), '')) AS cover,
+         TRY_CAST(json_extract(body, '$.globalReleaseDate') AS BIGINT) AS released
+  FROM l
+), d AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id, product_id ORDER BY fetched_at DESC, payload_id DESC) AS k
+  FROM r WHERE product_id IS NOT NULL
+)
+SELECT account_id, product_id, title,
+       CASE WHEN starts_with(cover, '//') THEN 'https:' || cover ELSE cover END AS cover_url,
+       CASE WHEN released <> 0 THEN CAST(make_timestamp(released * 1000000) AS DATE) END AS release_date
+FROM d WHERE k = 1
+"""

@@ -205,3 +205,45 @@ def flatten_wishlist(payloads: DataFrame) -> DataFrame:
                     tcast("key", "int").alias("app_id"),
                     epoch_ts(vget("v", "$.added", "bigint")).alias("added_at"))
             .where(F.col("app_id").isNotNull()))
+
+
+# Independent DuckDB statements of the JSON flatteners above, used to check them. A usable JSON
+# payload: status 200, a body that is not blank and parses as JSON; the latest by (fetched_at, payload_id).
+_USABLE_LATEST_SQL = r"""
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id, request_key
+                                 ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM payloads
+    WHERE endpoint = '{endpoint}' AND status = 200 AND body IS NOT NULL
+      AND NOT regexp_full_match(body, '\s*') AND json_valid(body))
+  WHERE rn = 1
+"""
+
+FLATTEN_WISHLIST_SQL = r"""
+WITH l AS (""" + _USABLE_LATEST_SQL.format(endpoint="wishlist") + r"""),
+k AS (SELECT account_id, body, unnest(json_keys(body)) AS key FROM l),
+v AS (SELECT account_id, key,
+             TRY_CAST(json_extract(body, '$."' || key || '".added') AS BIGINT) AS added FROM k
+      WHERE regexp_full_match(key, '[0-9]+'))
+SELECT account_id, TRY_CAST(key AS INTEGER) AS app_id,
+       CASE WHEN added <> 0 THEN make_timestamp(added * 1000000) END AS added_at
+FROM v WHERE TRY_CAST(key AS INTEGER) IS NOT NULL
+"""
+
+SUMMARISE_ACHIEVEMENTS_SQL = r"""
+WITH l AS (""" + _USABLE_LATEST_SQL.format(endpoint="player_achievements") + r"""),
+a AS (SELECT account_id, request_key, json_extract(body, '$.playerstats.achievements') AS items
+      FROM l WHERE json_extract_string(body, '$.playerstats.success') = 'true'),
+e AS (SELECT account_id, request_key, json_array_length(items) AS total,
+             unnest(json_extract(items, '$[*]')) AS item
+      FROM a WHERE json_type(items) = 'ARRAY' AND json_array_length(items) > 0),
+f AS (SELECT account_id, request_key, total,
+             coalesce(TRY_CAST(json_extract_string(item, '$.achieved') AS DOUBLE) <> 0,
+                      json_extract_string(item, '$.achieved') = 'true', false) AS got
+      FROM e)
+SELECT account_id, TRY_CAST(request_key AS INTEGER) AS app_id,
+       count(*) FILTER (WHERE got)::INTEGER AS unlocked_count, any_value(total)::INTEGER AS total_count,
+       round(count(*) FILTER (WHERE got) / any_value(total) * 100.0, 2) AS completion_pct
+FROM f GROUP BY account_id, request_key
+HAVING TRY_CAST(request_key AS INTEGER) IS NOT NULL
+"""
