@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from ludex.functions.epoch import iso_utc
 from ludex.functions.text import summary_preview as preview_expr
-from ludex.plans import identity, profile, quality, sync, views
+from ludex.plans import identity, merges, profile, quality, sync, views
 from ludex.plans.model import Model
 from ludex.plans.registry import registry_rows
 from ludex.sources import catalog, gog, psn, steam, switch, xbox
 from ludex.sources import payloads as P
 from ludex.sources.tables import load_inputs
+from ludex.streaming import pref_stream, stage_upsert
 
 
 def _model(spark: SparkSession, root: str) -> Model:
@@ -408,3 +409,21 @@ def constraint_report(spark, root):
 
 def staging_profile(spark, root):
     return quality.staging_profile(_model(spark, root))
+
+
+# ---- user merges -----------------------------------------------------------------------------
+def apply_merge_requests(spark, root):
+    return merges.merge_outcomes(_model(spark, root))
+
+
+def merged_entries(spark, root):
+    return merges.merged_entries(_model(spark, root))
+
+
+# ---- streams ---------------------------------------------------------------------------------
+def stream_stage_upsert(spark, root):
+    return stage_upsert.stream_stage_upsert(spark, root)
+
+
+def stream_pref_events(spark, root):
+    return pref_stream.stream_pref_events(spark, _model(spark, root), root)
