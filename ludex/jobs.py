@@ -18,7 +18,9 @@ from ludex.plans.registry import registry_rows
 from ludex.sources import catalog, gog, psn, steam, switch, xbox
 from ludex.sources import payloads as P
 from ludex.sources.tables import load_inputs
+from ludex.operators.evolve import read_snapshots
 from ludex.streaming import pref_stream, stage_upsert
+from ludex.streaming.state import run_folder
 
 
 def _model(spark: SparkSession, root: str) -> Model:
@@ -427,3 +429,21 @@ def stream_stage_upsert(spark, root):
 
 def stream_pref_events(spark, root):
     return pref_stream.stream_pref_events(spark, _model(spark, root), root)
+
+
+# ---- schema evolution ------------------------------------------------------------------------
+# Library columns added after the first table version.
+LATER_LIBRARY_COLUMNS = ("purchased_at", "purchase_source", "first_played_at")
+
+
+def schema_evolution(spark, root):
+    """Library facts written as an old snapshot (without the later columns) and as a current one,
+    read back together in the current schema: old rows carry NULLs in the added columns."""
+    m = _model(spark, root)
+    library = m.library
+    run = run_folder(spark, "schema-evolution")
+    old = library.where(F.col("platform").isin("steam", "gog"))
+    new = library.where(~F.col("platform").isin("steam", "gog"))
+    old.drop(*LATER_LIBRARY_COLUMNS).write.parquet(f"{run}/library/v=1")
+    new.write.parquet(f"{run}/library/v=2")
+    return read_snapshots(spark, [f"{run}/library/v=1", f"{run}/library/v=2"], library.schema)
