@@ -100,7 +100,8 @@ def recommend_topk(model: Model, k: int = 10) -> DataFrame:
 
     Games with the same genre set score alike for every account, so accounts are scored
     against distinct genre sets first (accounts x sets, not accounts x games); only the
-    sets that can reach an account's top k are expanded to games.
+    sets that can reach an account's top k are expanded to games. Scores are rounded to six
+    decimals so that equal sums tie regardless of floating-point summation order.
     """
     games = (catalog_genres(model).groupBy("catalog_id")
              .agg(F.array_sort(F.collect_set("genre")).alias("genre_set"))
@@ -109,7 +110,7 @@ def recommend_topk(model: Model, k: int = 10) -> DataFrame:
         "set_id", F.explode("genre_set").alias("genre"))
     weights = preference_profile(model).select("account_id", "genre", F.col("weighted_minutes").alias("w"))
     set_scores = (weights.join(set_genres, "genre")
-                  .groupBy("account_id", "set_id").agg(F.sum("w").alias("score"))
+                  .groupBy("account_id", "set_id").agg(F.round(F.sum("w"), 6).alias("score"))
                   .where(F.col("score") > 0))
     owned = (model.entities.where(F.col("catalog_id").isNotNull()).select("account_id", "catalog_id").distinct())
     set_sizes = games.groupBy("set_id").agg(F.count(F.lit(1)).alias("n_games"))
