@@ -158,7 +158,9 @@ def library_facts(spark, root):
 
 
 def achievement_facts(spark, root):
-    return _model(spark, root).achievements
+    return _model(spark, root).achievements.select(
+        "account_id", "platform", "external_id", "unlocked_count", "total_count", "completion_pct",
+        "gamerscore_earned", "gamerscore_total")
 
 
 def genre_bridge(spark, root):
@@ -223,7 +225,8 @@ def cover_backfill(spark, root):
 
 
 def availability_worklist(spark, root):
-    return _model(spark, root).availability_worklist
+    return _model(spark, root).availability_worklist.select(
+        "account_id", "entity_title", "catalog_id", "target_platform")
 
 
 def check_availability(spark, root):
