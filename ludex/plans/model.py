@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from ludex.plans.platforms import AVAILABILITY_PAIRS, CATALOG_SOURCE, link_order
 from ludex.sources import catalog, gog, psn, steam, switch, xbox
+from ludex.sources.payloads import write_usable
 from ludex.sources.tables import Inputs
+from ludex.streaming.state import run_folder
 
 # Reference time of enrichment runs unless a job states another.
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -52,41 +54,48 @@ class Model:
         return df.checkpoint(eager=True) if self.materialize else df
 
     # ---- staging -------------------------------------------------------------------------
+    @cached_property
+    def usable(self) -> DataFrame:
+        """Usable payloads, checked once and (when materialising) written partitioned by endpoint."""
+        if not self.materialize:
+            return self.payloads
+        return write_usable(self.payloads, run_folder(self.payloads.sparkSession, "usable-payloads"))
+
     @cached_property
     def stg_steam_library(self) -> DataFrame:
-        return self._keep(steam.stage_steam_library(self.payloads))
+        return self._keep(steam.stage_steam_library(self.usable))
 
     @cached_property
     def stg_steam_app_details(self) -> DataFrame:
-        return self._keep(steam.flatten_app_details(self.payloads))
+        return self._keep(steam.flatten_app_details(self.usable))
 
     @cached_property
     def stg_steam_achievements(self) -> DataFrame:
-        return self._keep(steam.summarise_achievements(self.payloads))
+        return self._keep(steam.summarise_achievements(self.usable))
 
     @cached_property
     def stg_steam_achievement_details(self) -> DataFrame:
-        return self._keep(steam.achievement_details(self.payloads))
+        return self._keep(steam.achievement_details(self.usable))
 
     @cached_property
     def stg_steam_wishlist(self) -> DataFrame:
-        return self._keep(steam.flatten_wishlist(self.payloads))
+        return self._keep(steam.flatten_wishlist(self.usable))
 
     @cached_property
     def stg_gog_library(self) -> DataFrame:
-        return self._keep(gog.stage_gog_library(self.payloads))
+        return self._keep(gog.stage_gog_library(self.usable))
 
     @cached_property
     def stg_psn_library(self) -> DataFrame:
-        return self._keep(psn.flatten_trophy_titles(self.payloads))
+        return self._keep(psn.flatten_trophy_titles(self.usable))
 
     @cached_property
     def stg_switch_library(self) -> DataFrame:
-        return self._keep(switch.aggregate_play(self.payloads))
+        return self._keep(switch.aggregate_play(self.usable))
 
     @cached_property
     def stg_xbox_library(self) -> DataFrame:
-        return self._keep(xbox.stage_xbox_library(self.payloads))
+        return self._keep(xbox.stage_xbox_library(self.usable))
 
     # ---- promotion -----------------------------------------------------------------------
     def source_links(self, platform: str) -> DataFrame:
