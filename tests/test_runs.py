@@ -29,3 +29,32 @@ def test_rerun_is_idempotent_and_atomic(spark, data_root, tmp_path):
         commit_snapshot(spark, out, {"links": read_snapshot(spark, out, "links"), "broken": failing})
     assert current_version(spark, out) == 2
     assert read_snapshot(spark, out, "links").count() == counts["links"]
+
+
+def test_library_export_round_trip(spark, data_root, tmp_path):
+    import json
+
+    from ludex import jobs
+    from ludex.sources.sinks import write_library_json
+
+    root = os.path.join(data_root, "sf0.001")
+    rows = jobs.library_export(spark, root)
+    write_library_json(rows, str(tmp_path / "export"))
+    back = {}
+    for folder in os.listdir(tmp_path / "export"):
+        if not folder.startswith("account_id="):
+            continue
+        for f in os.listdir(tmp_path / "export" / folder):
+            if f.startswith("part-"):
+                text = (tmp_path / "export" / folder / f).read_text().strip()
+                if text:
+                    back[int(folder.split("=")[1])] = json.loads(text)
+    expected = {}
+    for r in rows.collect():
+        expected.setdefault(r.account_id, []).append(
+            {"name": r.name, "app_id": r.app_id, "playtime_mins": r.playtime_mins, "genres": list(r.genres),
+             "tags": list(r.tags), "cover_url": r.cover_url})
+    for acc in expected:
+        expected[acc].sort(key=lambda d: d["app_id"])
+        got = [{k: d.get(k) for k in expected[acc][0]} for d in back[acc]]
+        assert got == expected[acc]
