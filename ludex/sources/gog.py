@@ -77,3 +77,17 @@ SELECT account_id, product_id, title,
        CASE WHEN released <> 0 THEN CAST(make_timestamp(released * 1000000) AS DATE) END AS release_date
 FROM d WHERE k = 1
 """
+
+FLATTEN_OWNED_PRODUCTS_SQL = r"""
+WITH l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM payloads
+    WHERE endpoint = 'owned_products' AND status = 200 AND body IS NOT NULL
+      AND NOT regexp_full_match(body, '\s*') AND json_valid(body))
+  WHERE rn = 1
+)
+SELECT DISTINCT account_id, product_id
+FROM (SELECT account_id, unnest(json_extract_string(body, '$.owned[*]')) AS product_id FROM l)
+WHERE product_id IS NOT NULL
+"""

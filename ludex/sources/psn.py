@@ -39,3 +39,41 @@ def flatten_trophy_titles(payloads: DataFrame) -> DataFrame:
 
 
 
+
+
+# Independent DuckDB statement of flatten_trophy_titles, used to check it.
+FLATTEN_TROPHY_TITLES_SQL = r"""
+WITH l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id, request_key
+                                 ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM payloads
+    WHERE endpoint = 'trophy_titles' AND status = 200 AND body IS NOT NULL
+      AND NOT regexp_full_match(body, '\s*') AND json_valid(body))
+  WHERE rn = 1
+), t AS (
+  SELECT account_id, fetched_at, payload_id, items, unnest(range(1, len(items) + 1)) AS i
+  FROM (SELECT *, json_extract(body, '$.trophyTitles[*]') AS items FROM l)
+), r AS (
+  SELECT account_id, fetched_at, payload_id, i, items[i] AS e,
+         json_extract_string(items[i], '$.npCommunicationId') AS np FROM t
+), k AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id, np ORDER BY fetched_at DESC, payload_id DESC, i DESC) AS w
+  FROM r WHERE np IS NOT NULL
+)
+SELECT account_id, np AS np_communication_id,
+       json_extract_string(e, '$.trophyTitleName') AS title,
+       json_extract_string(e, '$.trophyTitleIconUrl') AS cover_url,
+       json_extract_string(e, '$.trophyTitlePlatform') AS platform,
+       NULL::VARCHAR AS acquisition_type,
+       coalesce(TRY_CAST(json_extract(e, '$.progress') AS INTEGER), 0) AS trophy_progress,
+       CASE WHEN json_type(e, '$.earnedTrophies') = 'OBJECT'
+            THEN coalesce(list_sum(list_transform(json_extract(e, '$.earnedTrophies.*'),
+                                                  lambda x: TRY_CAST(x AS INTEGER))), 0) ELSE 0 END::INTEGER
+         AS trophies_earned,
+       CASE WHEN json_type(e, '$.definedTrophies') = 'OBJECT'
+            THEN coalesce(list_sum(list_transform(json_extract(e, '$.definedTrophies.*'),
+                                                  lambda x: TRY_CAST(x AS INTEGER))), 0) ELSE 0 END::INTEGER
+         AS trophies_defined
+FROM k WHERE w = 1
+"""

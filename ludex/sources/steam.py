@@ -247,3 +247,27 @@ SELECT account_id, TRY_CAST(request_key AS INTEGER) AS app_id,
 FROM f GROUP BY account_id, request_key
 HAVING TRY_CAST(request_key AS INTEGER) IS NOT NULL
 """
+
+FLATTEN_OWNED_GAMES_SQL = r"""
+WITH u AS (
+  SELECT DISTINCT ON (payload_id) * FROM payloads
+  WHERE endpoint = 'owned_games' AND status = 200 AND body IS NOT NULL
+    AND NOT regexp_full_match(body, '\s*') AND json_valid(body)
+), g AS (
+  SELECT payload_id, account_id, json_extract(body, '$.response.games[*]') AS games FROM u
+), e AS (
+  SELECT payload_id, account_id, games, unnest(range(1, len(games) + 1)) AS i FROM g
+), f AS (
+  SELECT payload_id, account_id, i, games[i] AS x FROM e
+)
+SELECT payload_id, account_id, i::INTEGER AS ordinal,
+       TRY_CAST(json_extract(x, '$.appid') AS INTEGER) AS app_id,
+       coalesce(json_extract_string(x, '$.name'), '') AS name,
+       coalesce(TRY_CAST(json_extract(x, '$.playtime_forever') AS INTEGER), 0) AS playtime_forever_mins,
+       TRY_CAST(json_extract(x, '$.playtime_2weeks') AS INTEGER) AS playtime_2weeks_mins,
+       CASE WHEN TRY_CAST(json_extract(x, '$.rtime_last_played') AS BIGINT) <> 0
+            THEN make_timestamp(TRY_CAST(json_extract(x, '$.rtime_last_played') AS BIGINT) * 1000000)
+       END AS last_played_at
+FROM f
+WHERE TRY_CAST(json_extract(x, '$.appid') AS INTEGER) IS NOT NULL
+"""

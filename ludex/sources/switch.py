@@ -85,3 +85,31 @@ def aggregate_play(payloads: DataFrame) -> DataFrame:
     return (used.groupBy("account_id", "ns_uid")
             .agg(first.alias("_f"), F.sum("play_time_mins").cast("bigint").alias("play_time_mins"))
             .select("account_id", "ns_uid", "_f.title", "_f.image_url", "play_time_mins"))
+
+
+# Independent DuckDB statement of flatten_devices, used to check it.
+FLATTEN_DEVICES_SQL = r"""
+WITH l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM payloads
+    WHERE endpoint = 'devices' AND status = 200 AND body IS NOT NULL
+      AND NOT regexp_full_match(body, '\s*') AND json_valid(body))
+  WHERE rn = 1
+), lst AS (
+  SELECT account_id,
+         CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]')
+              WHEN json_extract(body, '$.items') IS NOT NULL THEN json_extract(body, '$.items[*]')
+              ELSE json_extract(body, '$.devices[*]') END AS items
+  FROM l
+), ids AS (
+  SELECT account_id,
+         list_filter(list_transform(items, lambda d: coalesce(nullif(json_extract_string(d, '$.deviceId'), ''),
+                                                              nullif(json_extract_string(d, '$.id'), ''))),
+                     lambda x: x IS NOT NULL) AS ids
+  FROM lst
+), n AS (
+  SELECT account_id, ids, unnest(range(1, len(ids) + 1)) AS i FROM ids
+)
+SELECT account_id, i::INTEGER AS ordinal, ids[i] AS device_id FROM n
+"""

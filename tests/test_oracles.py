@@ -9,8 +9,10 @@ from ludex.functions.text import SUMMARY_PREVIEW_SQL
 from ludex.plans.identity import CATALOG_VERSION_ROOTS_SQL
 from ludex.plans.sync import SYNC_DISPATCH_SQL
 from ludex.sources.catalog import CATALOG_METADATA_SQL
-from ludex.sources.gog import FLATTEN_PRODUCTS_SQL
-from ludex.sources.steam import FLATTEN_WISHLIST_SQL, SUMMARISE_ACHIEVEMENTS_SQL
+from ludex.sources.gog import FLATTEN_OWNED_PRODUCTS_SQL, FLATTEN_PRODUCTS_SQL
+from ludex.sources.psn import FLATTEN_TROPHY_TITLES_SQL
+from ludex.sources.steam import FLATTEN_OWNED_GAMES_SQL, FLATTEN_WISHLIST_SQL, SUMMARISE_ACHIEVEMENTS_SQL
+from ludex.sources.switch import FLATTEN_DEVICES_SQL
 from tests.compare import assert_same
 
 CASES = [
@@ -21,6 +23,10 @@ CASES = [
     ("flatten_wishlist", FLATTEN_WISHLIST_SQL, 6),
     ("summarise_achievements", SUMMARISE_ACHIEVEMENTS_SQL, 1),
     ("flatten_products", FLATTEN_PRODUCTS_SQL, 6),
+    ("flatten_owned_games", FLATTEN_OWNED_GAMES_SQL, 6),
+    ("flatten_trophy_titles", FLATTEN_TROPHY_TITLES_SQL, 6),
+    ("flatten_owned_products", FLATTEN_OWNED_PRODUCTS_SQL, 6),
+    ("flatten_devices", FLATTEN_DEVICES_SQL, 6),
 ]
 
 
