@@ -24,7 +24,7 @@ from ludex.streaming.state import run_folder
 
 
 def _model(spark: SparkSession, root: str) -> Model:
-    return Model(load_inputs(spark, root))
+    return Model(load_inputs(spark, root)).prepare()
 
 
 def _payloads(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ one canonical entity; ``links`` then carries the canonical title.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -53,6 +54,24 @@ class Model:
         """
         return df.checkpoint(eager=True) if self.materialize else df
 
+    # Staging tables every canonical table depends on; they are independent of each other.
+    CORE_STAGING = ("stg_steam_library", "stg_steam_app_details", "stg_steam_achievements", "stg_steam_wishlist",
+                    "stg_gog_library", "stg_psn_library", "stg_switch_library", "stg_xbox_library")
+
+    def prepare(self, max_parallel: int = 4) -> "Model":
+        """Materialise the core staging tables with their Spark jobs running side by side.
+
+        Each table is its own (small) job; submitting them from a few threads lets the
+        scheduler overlap them instead of running them back to back. No rows pass through
+        the driver.
+        """
+        if not self.materialize:
+            return self
+        self.usable  # one shared input: written once before the parallel wave
+        with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+            list(pool.map(lambda name: getattr(self, name), self.CORE_STAGING))
+        return self
+
     # ---- staging -------------------------------------------------------------------------
     @cached_property
     def usable(self) -> DataFrame:
