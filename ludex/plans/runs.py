@@ -32,7 +32,7 @@ def model_tables(model: Model) -> dict[str, DataFrame]:
         "stg_switch_library": model.stg_switch_library,
         "stg_xbox_library": model.stg_xbox_library,
         "stg_catalog_metadata": model.metadata,
-        "genres": genres.select("genre").distinct(),
+        "genres": genres.select(F.xxhash64("genre").alias("genre_id"), "genre").distinct(),
         "entities": entities,
         "links": links,
         "library": model.library,
@@ -43,18 +43,29 @@ def model_tables(model: Model) -> dict[str, DataFrame]:
         "user_prefs": model.prefs,
         "pref_rejects": model.pref_rejects,
         "match_conflicts": model.match_conflicts,
+        "run_report": run_report(model),
     }
 
 
-def match_report(model: Model) -> DataFrame:
-    """Counts of the catalogue pass: links matched, links not found, entities with conflicts."""
+def run_report(model: Model) -> DataFrame:
+    """Counts of one run as (metric, value) rows: catalogue matches, misses, conflicts, metadata
+    fetched, availability pairs checked, payloads and preference events rejected."""
     resolved = model.resolved
-    matched = resolved.agg(F.count_if(F.col("catalog_id").isNotNull()).alias("matched"),
-                           F.count_if(F.col("catalog_id").isNull()).alias("not_found"))
-    conflicts = model.match_conflicts.agg(F.count(F.lit(1)).alias("conflicts"))
-    one = F.lit(1)
-    return (matched.withColumn("_k", one).join(conflicts.withColumn("_k", one), "_k")
-            .select("matched", "not_found", "conflicts"))
+    parts = [
+        resolved.agg(F.lit("matched").alias("metric"), F.count_if(F.col("catalog_id").isNotNull()).alias("value")),
+        resolved.agg(F.lit("not_found").alias("metric"), F.count_if(F.col("catalog_id").isNull()).alias("value")),
+        model.match_conflicts.agg(F.lit("conflicts").alias("metric"), F.count(F.lit(1)).alias("value")),
+        model.metadata_worklist.agg(F.lit("metadata_fetched").alias("metric"), F.count(F.lit(1)).alias("value")),
+        model.availability_worklist.agg(F.lit("availability_checked").alias("metric"),
+                                        F.count(F.lit(1)).alias("value")),
+        payload_rejects(model.payloads).agg(F.lit("payloads_rejected").alias("metric"),
+                                            F.count(F.lit(1)).alias("value")),
+        model.pref_rejects.agg(F.lit("pref_events_rejected").alias("metric"), F.count(F.lit(1)).alias("value")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def run_full_sync(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> int:

@@ -62,3 +62,17 @@ def test_quiz_pairs_are_admissible(model):
         assert (p.account_id, p.entity_a) in low and (p.account_id, p.entity_b) in low
         per_account.setdefault(p.account_id, []).append(p.pair_no)
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 5 for v in per_account.values())
+
+
+def test_input_splits_agree_with_constraint_report(model):
+    from ludex.plans.quality import constraint_report, split_inputs
+
+    report = {(r.table_name, r.rule): r.violations for r in constraint_report(model).collect()}
+    splits = split_inputs(model)
+    assert splits["payloads"][1].count() == report[("payloads", "rejected")]
+    assert splits["catalog_games"][1].count() == report[("catalog_games", "missing_parent")]
+    assert splits["merge_requests"][1].count() == report[("merge_requests", "unknown_link")]
+    bad = report[("pref_events", "bad_value")] + report[("pref_events", "unknown_link")]
+    assert splits["pref_events"][1].count() == bad
+    valid, rejects = splits["payloads"]
+    assert valid.count() + rejects.count() == model.inputs.payloads.select("payload_id").distinct().count()

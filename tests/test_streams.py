@@ -43,3 +43,22 @@ def test_stream_pref_events_equals_batch(spark, data_root, tmp_path):
     _land_in_parts(model.inputs.pref_events, F.col("event_id").desc(), landed)
     streamed = pref_stream.stream_pref_events(spark, model, landed, glob="*.parquet")
     assert _rows(streamed) == _rows(model.prefs)
+
+
+def test_stream_resumes_after_stop(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.01")
+    payloads = load_inputs(spark, root).payloads
+    staged = str(tmp_path / "staged")
+    _land_in_parts(payloads, "landed_at", staged, parts=4)
+    landed = tmp_path / "landed"
+    landed.mkdir()
+    parts = sorted(os.listdir(staged))
+    dirs = (str(landed), str(tmp_path / "state"), str(tmp_path / "ckpt"))
+    for part in parts[:2]:
+        os.rename(os.path.join(staged, part), landed / part)
+    stage_upsert.start(spark, *dirs, glob="*.parquet").awaitTermination()
+    for part in parts[2:]:
+        os.rename(os.path.join(staged, part), landed / part)
+    stage_upsert.start(spark, *dirs, glob="*.parquet").awaitTermination()
+    streamed = stage_upsert.publish(read_latest(spark, str(tmp_path / "state"), stage_upsert.STATE_SCHEMA))
+    assert _rows(streamed) == _rows(steam.stage_steam_library(payloads))
