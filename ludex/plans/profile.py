@@ -13,6 +13,9 @@ from ludex.plans.views import ENTITY_KEY, entity_genres_tags, link_facts, list_v
 SUBSCRIPTION_SOURCES = ("subscription", "ps_plus", "game_pass", "gamepass", "PS_PLUS", "GAME_PASS")
 SUBSCRIPTION_WEIGHT = 0.5
 
+# Games of one genre set are joined to accounts in blocks of this many consecutive catalog ids.
+RANK_BLOCK = 32
+
 
 def _weight() -> Column:
     """Engagement weight of a library row: minutes x (1 + achievement percentage / 100)."""
@@ -125,8 +128,20 @@ def recommend_topk(model: Model, k: int = 10) -> DataFrame:
     sets = sets.withColumn("upto", F.sum("avail").over(by_score)).withColumn(
         "before", F.col("upto") - F.sum("avail").over(
             Window.partitionBy("account_id", "score")))
-    needed = sets.where(F.col("before") < k).select("account_id", "set_id", "score")
-    cands = (needed.join(games.select("set_id", "catalog_id"), "set_id")
+    # Inside a needed set every game scores alike, so at most its first (k + owned) games by
+    # catalog id can reach the account's top k. Games are numbered within their set and
+    # joined by (set, block of RANK_BLOCK numbers): an account touches only the blocks it needs,
+    # never every game of a large set.
+    needed = (sets.where(F.col("before") < k)
+              .select("account_id", "set_id", "score",
+                      (F.lit(k) + F.coalesce("n_owned", F.lit(0))).alias("need")))
+    numbered = (games.select("set_id", "catalog_id")
+                .withColumn("set_rank", F.row_number().over(Window.partitionBy("set_id").orderBy("catalog_id")))
+                .withColumn("block", F.floor((F.col("set_rank") - 1) / RANK_BLOCK)))
+    blocks = needed.withColumn("block", F.explode(F.sequence(F.lit(0), F.floor((F.col("need") - 1) / RANK_BLOCK))))
+    cands = (blocks.join(numbered, ["set_id", "block"])
+             .where(F.col("set_rank") <= F.col("need"))
+             .select("account_id", "catalog_id", "score")
              .join(owned, ["account_id", "catalog_id"], "left_anti"))
     ranked = cands.withColumn("rank", F.row_number().over(
         Window.partitionBy("account_id").orderBy(F.col("score").desc(), "catalog_id")))
