@@ -1,17 +1,20 @@
 """All-or-nothing publication of a set of tables.
 
 A run writes every table into a new version folder ``<root>/v=<n>/<table>``; only after all
-writes succeeded does it replace the small ``_CURRENT`` pointer file (written to a temporary
-name, then renamed). Readers follow the pointer, so they see either the previous version or
-the complete new one. A run that fails before the rename leaves the previous version live; a
-restarted run writes a fresh version, so partial output is never read and rows never double.
+writes succeeded does it create the marker ``<root>/_COMMITTED/<n>`` (written under a
+temporary name, then renamed, which is atomic). Readers take the highest committed version,
+so they see either the previous version or the complete new one. A run that fails before the
+marker leaves the previous version live; a restarted run writes a fresh version, so partial
+output is never read and rows never double. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+MARKERS = "_COMMITTED"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -20,48 +23,36 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """Version number the pointer names, or None before the first commit."""
-    fs, jvm = _fs(spark, root)
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{root}/{POINTER}")
-    if not fs.exists(pointer):
-        return None
-    stream = fs.open(pointer)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return int(reader.readLine().strip())
-    finally:
-        stream.close()
+def _numbers(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
+    fs, jvm = _fs(spark, folder)
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    if not fs.exists(base):
+        return []
+    out = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
+            out.append(int(name[len(prefix):]))
+    return out
 
 
-def _next_version(spark: SparkSession, root: str) -> int:
-    fs, jvm = _fs(spark, root)
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    taken = [0]
-    if fs.exists(base):
-        for status in fs.listStatus(base):
-            name = status.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit():
-                taken.append(int(name[2:]))
-    return max(taken) + 1
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """Highest committed version, or None before the first commit."""
+    done = _numbers(spark, f"{root}/{MARKERS}")
+    return max(done) if done else None
 
 
 def commit_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> int:
     """Write every table into a new version and publish it atomically; returns the version."""
-    version = _next_version(spark, root)
+    version = max(_numbers(spark, root, "v=") + [0]) + 1
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{root}/v={version}/{name}")
+        df.write.mode("errorifexists").parquet(f"{root}/v={version}/{name}")
     fs, jvm = _fs(spark, root)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{root}/{POINTER}.v{version}.tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(f"{version}\n", "utf-8"))
-    finally:
-        out.close()
-    final = jvm.org.apache.hadoop.fs.Path(f"{root}/{POINTER}")
-    if fs.exists(final):
-        fs.delete(final, False)
-    if not fs.rename(tmp, final):
+    path = jvm.org.apache.hadoop.fs.Path
+    fs.mkdirs(path(f"{root}/{MARKERS}"))
+    tmp = path(f"{root}/{MARKERS}/.{version}.{uuid.uuid4().hex}.tmp")
+    fs.create(tmp, False).close()
+    if not fs.rename(tmp, path(f"{root}/{MARKERS}/{version}")):
         raise RuntimeError(f"could not publish version {version} under {root}")
     return version
 

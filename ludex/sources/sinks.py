@@ -18,4 +18,4 @@ def write_library_json(library: DataFrame, path: str) -> None:
             .agg(F.to_json(F.transform(F.array_sort(F.collect_list(F.struct("app_id", F.struct(*EXPORT_FIELDS)
                                                                                  .alias("doc")))),
                                        lambda x: x["doc"])).alias("value")))
-    docs.write.mode("overwrite").partitionBy("account_id").text(path)
+    docs.write.mode("errorifexists").partitionBy("account_id").text(path)

@@ -7,6 +7,8 @@ Rejected events are written per micro-batch next to the state.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def stream_pref_events(spark: SparkSession, model: Model, source_dir: str,
         checked = check_events(batch.dropDuplicates(["event_id"]), targets)
         checked.where(F.col("reason").isNotNull()).select(
             "event_id", "account_id", "platform", "external_id", "field", "value", "ts", "reason"
-        ).write.mode("overwrite").parquet(f"{run}/rejects/batch={batch_id}")
+        ).write.parquet(f"{run}/rejects/batch={batch_id}.{uuid.uuid4().hex}")
         state = read_latest(spark, f"{run}/state", STATE_SCHEMA)
         write_version(merge_state(state, checked), f"{run}/state", batch_id)
 

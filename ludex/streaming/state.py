@@ -1,9 +1,10 @@
 """Versioned state folders written by streaming micro-batches.
 
-Each micro-batch writes the whole new state into ``<root>/v=<batch_id>``; a version counts
-once its write committed (the ``_SUCCESS`` marker exists). Readers take the highest committed
-version, so a batch's result becomes visible all at once, and a batch re-run after a failure
-simply rewrites its own version.
+Each micro-batch attempt writes the whole new state into ``<root>/v=<batch_id>.<attempt>``;
+a version counts once its write committed (the ``_SUCCESS`` marker exists). Readers take the
+committed folder of the highest batch id, so a batch's result becomes visible all at once. A
+batch re-run after a failure writes a new attempt folder beside the old one; both hold the
+same rows, because merging a batch into the state is idempotent. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
+def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(batch id, folder name) of every committed attempt, by batch id."""
     fs, base, jvm = _fs(spark, root)
     if not fs.exists(base):
         return []
@@ -27,7 +29,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     for status in fs.listStatus(base):
         name = status.getPath().getName()
         if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
+            out.append((int(name[2:].split(".")[0]), name))
     return sorted(out)
 
 
@@ -35,11 +37,11 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     versions = committed_versions(spark, root)
     if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/v={versions[-1]}")
+    return spark.read.schema(schema).parquet(f"{root}/{versions[-1][1]}")
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+    df.write.mode("errorifexists").parquet(f"{root}/v={batch_id}.{uuid.uuid4().hex}")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
