@@ -27,6 +27,11 @@ def _model(spark: SparkSession, root: str) -> Model:
     return Model(load_inputs(spark, root)).prepare()
 
 
+def _canonical(spark: SparkSession, root: str) -> Model:
+    """A model whose canonical tables are materialised up front (views, profiles, reports)."""
+    return Model(load_inputs(spark, root)).prepare(canonical=True)
+
+
 def _payloads(spark: SparkSession, root: str) -> DataFrame:
     return load_inputs(spark, root).payloads
 
@@ -268,35 +273,35 @@ LIST_COLS = ["account_id", "title", "platforms", "rating", "hidden", "playtime_m
 
 
 def grid_view(spark, root):
-    return views.grid_view(_model(spark, root))
+    return views.grid_view(_canonical(spark, root))
 
 
 def list_view(spark, root):
-    return views.list_view(_model(spark, root)).select(*LIST_COLS)
+    return views.list_view(_canonical(spark, root)).select(*LIST_COLS)
 
 
 def list_search(spark, root):
-    return views.list_view(_model(spark, root), q="lantern").select(*LIST_COLS)
+    return views.list_view(_canonical(spark, root), q="lantern").select(*LIST_COLS)
 
 
 def list_platform_columns(spark, root):
     cols = ("playtime_mins", "last_played_at", "playtime_2weeks", "release_date", "genres", "steam_categories",
             "achievement_pct", "achievements_count")
-    return views.list_view(_model(spark, root), platform="steam", columns=cols).drop("matched")
+    return views.list_view(_canonical(spark, root), platform="steam", columns=cols).drop("matched")
 
 
 def list_match_filter(spark, root):
-    return views.list_view(_model(spark, root)).select("account_id", "title", "platforms", "playtime_mins",
+    return views.list_view(_canonical(spark, root)).select("account_id", "title", "platforms", "playtime_mins",
                                                        "matched")
 
 
 def rating_filter(spark, root):
-    return views.list_view(_model(spark, root), platform="steam", rating="up").select(
+    return views.list_view(_canonical(spark, root), platform="steam", rating="up").select(
         "account_id", "title", "platforms", "rating", "playtime_mins")
 
 
 def search_any_sort(spark, root):
-    return profile.search_any_sort(_model(spark, root))
+    return profile.search_any_sort(_canonical(spark, root))
 
 
 def column_registry(spark, root):
@@ -309,7 +314,7 @@ def column_registry(spark, root):
 
 
 def enabled_sources_filter(spark, root):
-    m = _model(spark, root)
+    m = _canonical(spark, root)
     accounts = m.inputs.accounts.select("account_id", "enabled_sources")
     slugs = F.array(*[F.lit(s) for s in ("steam", "psn", "gog", "switch", "xbox")])
     enabled = (m.links.select("account_id").distinct()
@@ -322,11 +327,11 @@ def enabled_sources_filter(spark, root):
 
 
 def entity_platforms(spark, root):
-    return views.entity_platforms(_model(spark, root))
+    return views.entity_platforms(_canonical(spark, root))
 
 
 def platform_tabs(spark, root):
-    return views.platform_tabs(_model(spark, root))
+    return views.platform_tabs(_canonical(spark, root))
 
 
 def entity_source_details(spark, root):
@@ -334,7 +339,7 @@ def entity_source_details(spark, root):
 
 
 def entity_genres_tags(spark, root):
-    return views.entity_genres_tags(_model(spark, root))
+    return views.entity_genres_tags(_canonical(spark, root))
 
 
 def entity_availability(spark, root):
@@ -358,7 +363,7 @@ def content_filter(spark, root):
 
 
 def tag_and_genre_filter(spark, root):
-    return profile.tag_and_genre_filter(_model(spark, root))
+    return profile.tag_and_genre_filter(_canonical(spark, root))
 
 
 def multi_platform(spark, root):
@@ -366,23 +371,23 @@ def multi_platform(spark, root):
 
 
 def profile_totals(spark, root):
-    return profile.profile_totals(_model(spark, root))
+    return profile.profile_totals(_canonical(spark, root))
 
 
 def top_genres(spark, root):
-    return profile.top_genres(_model(spark, root))
+    return profile.top_genres(_canonical(spark, root))
 
 
 def preference_profile(spark, root):
-    return profile.preference_profile(_model(spark, root))
+    return profile.preference_profile(_canonical(spark, root))
 
 
 def engagement_depth(spark, root):
-    return profile.engagement_depth(_model(spark, root))
+    return profile.engagement_depth(_canonical(spark, root))
 
 
 def recommend_topk(spark, root):
-    return profile.recommend_topk(_model(spark, root))
+    return profile.recommend_topk(_canonical(spark, root))
 
 
 def wishlist_genres(spark, root):

@@ -58,18 +58,24 @@ class Model:
     CORE_STAGING = ("stg_steam_library", "stg_steam_app_details", "stg_steam_achievements", "stg_steam_wishlist",
                     "stg_gog_library", "stg_psn_library", "stg_switch_library", "stg_xbox_library")
 
-    def prepare(self, max_parallel: int = 4) -> "Model":
-        """Materialise the core staging tables with their Spark jobs running side by side.
+    # Canonical tables that depend only on the links and staging, not on each other.
+    CANONICAL = ("library", "achievements", "genres", "entities", "availability", "prefs")
 
-        Each table is its own (small) job; submitting them from a few threads lets the
-        scheduler overlap them instead of running them back to back. No rows pass through
-        the driver.
+    def prepare(self, canonical: bool = False, max_parallel: int = 4) -> "Model":
+        """Materialise tables in waves whose Spark jobs run side by side.
+
+        Each table is its own (small) job; submitting independent ones from a few threads lets
+        the scheduler overlap them instead of running them back to back. No rows pass through
+        the driver. With ``canonical`` the link tables and the canonical tables follow.
         """
         if not self.materialize:
             return self
         self.usable  # one shared input: written once before the parallel wave
         with ThreadPoolExecutor(max_workers=max_parallel) as pool:
             list(pool.map(lambda name: getattr(self, name), self.CORE_STAGING))
+            if canonical:
+                self.links
+                list(pool.map(lambda name: getattr(self, name), self.CANONICAL))
         return self
 
     # ---- staging -------------------------------------------------------------------------
