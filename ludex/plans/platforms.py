@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Platform ids and slugs of the model.
@@ -29,3 +29,8 @@ def run_rank(platform: Column) -> Column:
 def link_order() -> Column:
     """Sort key of links inside an account: sync order of the platform, then external id (binary)."""
     return F.struct(run_rank(F.col("platform")).alias("rank"), F.col("external_id").alias("ext"))
+
+
+def platforms_dim(spark) -> DataFrame:
+    """The platform dimension (id, slug) as a small DataFrame."""
+    return spark.createDataFrame(sorted((i, s) for s, i in PLATFORM_IDS.items()), "id int, slug string")
