@@ -76,3 +76,19 @@ def test_input_splits_agree_with_constraint_report(model):
     assert splits["pref_events"][1].count() == bad
     valid, rejects = splits["payloads"]
     assert valid.count() + rejects.count() == model.inputs.payloads.select("payload_id").distinct().count()
+
+
+def test_profile_matches_plain_counts(model):
+    from ludex.plans.quality import profile_table
+
+    table = model.stg_psn_library
+    rows = table.collect()
+    got = {r.column_name: r for r in profile_table("t", table).collect()}
+    for c in table.columns:
+        values = [r[c] for r in rows]
+        non_null = [v for v in values if v is not None]
+        assert got[c].n_rows == len(rows)
+        assert abs(got[c].null_pct - 100.0 * (len(values) - len(non_null)) / len(rows)) < 1e-9
+        assert got[c].n_distinct == len(set(non_null))
+        assert 0 < len(got[c].samples) <= 3 or not non_null
+        assert set(got[c].samples) <= {str(v) for v in non_null}
