@@ -15,6 +15,8 @@ SUBSCRIPTION_WEIGHT = 0.5
 
 # Games of one genre set are joined to accounts in blocks of this many consecutive catalog ids.
 RANK_BLOCK = 32
+# Slices a genre set's games are spread over before ranking them.
+SALT_SLICES = 64
 
 
 def _weight() -> Column:
@@ -135,8 +137,16 @@ def recommend_topk(model: Model, k: int = 10) -> DataFrame:
     needed = (sets.where(F.col("before") < k)
               .select("account_id", "set_id", "score",
                       (F.lit(k) + F.coalesce("n_owned", F.lit(0))).alias("need")))
-    numbered = (games.select("set_id", "catalog_id")
-                .withColumn("set_rank", F.row_number().over(Window.partitionBy("set_id").orderBy("catalog_id")))
+    # Only the first m games of a set are ever needed (m = the largest need of any account). They
+    # are found in two steps so that no task sorts a whole large set: the first m within each
+    # (set, salt) slice, then the first m among those few survivors.
+    most = needed.groupBy("set_id").agg(F.max("need").alias("m"))
+    local = (games.select("set_id", "catalog_id").join(most, "set_id")
+             .withColumn("salt", F.pmod(F.xxhash64("catalog_id"), F.lit(SALT_SLICES)))
+             .withColumn("r", F.row_number().over(Window.partitionBy("set_id", "salt").orderBy("catalog_id")))
+             .where(F.col("r") <= F.col("m")))
+    numbered = (local.withColumn("set_rank", F.row_number().over(Window.partitionBy("set_id").orderBy("catalog_id")))
+                .where(F.col("set_rank") <= F.col("m"))
                 .withColumn("block", F.floor((F.col("set_rank") - 1) / RANK_BLOCK)))
     blocks = needed.withColumn("block", F.explode(F.sequence(F.lit(0), F.floor((F.col("need") - 1) / RANK_BLOCK))))
     cands = (blocks.join(numbered, ["set_id", "block"])
