@@ -94,9 +94,9 @@ def write_usable(payloads: DataFrame, path: str) -> DataFrame:
     once remove them inside their own endpoint.
     """
     spark = payloads.sparkSession
-    (usable_payloads(payloads, dedupe=False).withColumn(CHECKED_MARK, F.lit(True))
-     .write.partitionBy("endpoint").parquet(path))
-    return spark.read.parquet(path)
+    checked = usable_payloads(payloads, dedupe=False).withColumn(CHECKED_MARK, F.lit(True))
+    checked.write.partitionBy("endpoint").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path)
 
 
 def latest_fetch(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
