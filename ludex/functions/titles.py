@@ -26,11 +26,14 @@ _SPACES = re.compile(r"\s+")
 
 
 def norm_text(s: str | None) -> str | None:
-    """NFKC, lower case, signs removed, other non letter/digit/space -> space, spaces collapsed."""
+    """Signs removed, NFKC, lower case, other non letter/digit/space -> space, spaces collapsed.
+
+    The signs go first: NFKC would otherwise turn the trademark sign into the letters "TM".
+    """
     if s is None:
         return None
-    s = unicodedata.normalize("NFKC", s).lower()
     s = "".join(c for c in s if c not in DROPPED_SIGNS)
+    s = unicodedata.normalize("NFKC", s).lower()
     s = "".join(c if (c.isalpha() or c.isdigit() or c.isspace()) else " " for c in s)
     return _SPACES.sub(" ", s).strip()
 

@@ -39,26 +39,32 @@ def normalised_title_match(model: Model) -> DataFrame:
         .when(F.col("main_id").isNotNull(), F.lit("main_title")).alias("matched_by"))
 
 
-def scored_match(model: Model, accept: float = 0.85, review: float = 0.6) -> DataFrame:
-    """Score catalogue candidates of still-unmatched links; accept, review or flag conflicts.
+def scored_match(model: Model, accept: float = 0.8, review: float = 0.6) -> DataFrame:
+    """Score catalogue candidates of links left unmatched by exact and normalised lookups."""
+    unmatched = normalised_title_match(model).where(F.col("catalog_id").isNull()).select(*LINK_KEY, "title")
+    return score_links(model, unmatched, accept, review)
+
 
-    Candidates share a blocking key (first two words of the normalised main title), so no link
-    is compared with the whole catalogue. score = 0.7 x title similarity (1 - edit distance /
-    longer length) + 0.15 if the release years agree + 0.15 if a publisher name appears in the
-    link's store title. The best candidate decides; two best with equal score are a conflict.
+def score_links(model: Model, links: DataFrame, accept: float = 0.8, review: float = 0.6) -> DataFrame:
+    """Score catalogue candidates of the given links (account, platform, external id, title).
+
+    Candidates are base catalogue entries sharing a blocking key (first two words of the
+    normalised main title), so no link is compared with the whole catalogue. score = 0.8 x title
+    similarity (1 - edit distance / longer length) + 0.1 if the release years agree + 0.1 if a
+    publisher name appears in the link's store title. The best candidate decides; two best with
+    equal score are a conflict.
     """
     def block(col):
         words = F.split(F.coalesce(col, F.lit("")), " ")
         return F.concat_ws(" ", F.slice(words, 1, 2))
 
-    unmatched = normalised_title_match(model).where(F.col("catalog_id").isNull()).select(*LINK_KEY, "title")
     gog_years = model.stg_gog_library.select(
         "account_id", F.lit("gog").alias("platform"), F.col("product_id").alias("external_id"),
         F.year("release_date").alias("link_year"))
-    links = (unmatched.join(gog_years, LINK_KEY, "left")
+    links = (links.join(gog_years, LINK_KEY, "left")
              .withColumn("norm", norm_title(F.col("title")))
              .withColumn("block", block(main_title(F.col("title")))))
-    meta = model.inputs.catalog_games.select(
+    meta = model.inputs.catalog_games.where(F.col("version_parent").isNull()).select(
         "catalog_id", "name", F.year(F.to_date(F.timestamp_seconds(
             F.when(F.col("first_release_date").between(-62135596800, 253402300799),
                    F.col("first_release_date"))))).alias("cat_year"),
@@ -73,7 +79,7 @@ def scored_match(model: Model, accept: float = 0.85, review: float = 0.6) -> Dat
     year_ok = F.coalesce(F.col("link_year") == F.col("cat_year"), F.lit(False)).cast("double")
     pub_ok = F.exists(F.coalesce("publishers", F.array().cast("array<string>")),
                       lambda p: F.contains(F.lower("title"), p)).cast("double")
-    scored = pairs.withColumn("score", 0.7 * similarity + 0.15 * year_ok + 0.15 * pub_ok)
+    scored = pairs.withColumn("score", 0.8 * similarity + 0.1 * year_ok + 0.1 * pub_ok)
     w = Window.partitionBy(*LINK_KEY).orderBy(F.col("score").desc(), "catalog_id")
     ranked = (scored.withColumn("rn", F.row_number().over(w))
               .withColumn("n_best", F.count(F.lit(1)).over(Window.partitionBy(*LINK_KEY, "score"))))
