@@ -209,3 +209,28 @@ SELECT run_id, account_id,
        full_refresh
 FROM t, k
 """
+
+
+def replace_platform_rows(current: DataFrame, rebuilt: DataFrame, targets: DataFrame) -> DataFrame:
+    """Rows of the targeted (account_id, platform) pairs replaced by rebuilt ones; all others untouched.
+
+    ``targets`` lists the (account_id, platform) pairs being refreshed; both tables carry those
+    two columns. Rows are removed with an anti join and the rebuilt rows of the same pairs are
+    added with a semi join, so a refresh never touches another store's or account's rows.
+    """
+    pairs = targets.select("account_id", "platform").distinct()
+    kept = current.join(pairs, ["account_id", "platform"], "left_anti")
+    fresh = rebuilt.join(pairs, ["account_id", "platform"], "left_semi")
+    return kept.unionByName(fresh.select(*current.columns))
+
+
+def refresh_links(inputs: Inputs, current_links: DataFrame, targets: DataFrame) -> DataFrame:
+    """Links after rebuilding the targeted (account, platform) pairs from payloads up to each cutoff.
+
+    ``targets``: (account_id, platform, requested_at). Payloads of a targeted pair fetched at or
+    before its cutoff are staged and promoted again; the other links stay as they are.
+    """
+    cut = (inputs.payloads.join(targets.withColumnRenamed("platform", "source"), ["account_id", "source"])
+           .where(F.col("fetched_at") <= F.col("requested_at")).drop("requested_at"))
+    rebuilt = Model(inputs.with_payloads(cut)).promoted_links.select(*current_links.columns)
+    return replace_platform_rows(current_links, rebuilt, targets)

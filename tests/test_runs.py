@@ -58,3 +58,21 @@ def test_library_export_round_trip(spark, data_root, tmp_path):
         expected[acc].sort(key=lambda d: d["app_id"])
         got = [{k: d.get(k) for k in expected[acc][0]} for d in back[acc]]
         assert got == expected[acc]
+
+
+def test_refresh_replaces_only_targeted_pairs(spark, data_root):
+    import datetime as dt
+
+    from ludex.plans.sync import refresh_links
+
+    inputs = load_inputs(spark, os.path.join(data_root, "sf0.01"))
+    current = Model(inputs).promoted_links.select("account_id", "platform", "external_id", "link_title")
+    acc = current.where(F.col("platform") == "steam").first().account_id
+    targets = spark.createDataFrame([(acc, "steam", dt.datetime(2000, 1, 1))],
+                                    "account_id long, platform string, requested_at timestamp")
+    after = refresh_links(inputs, current, targets)
+    untouched = current.where(~((F.col("account_id") == acc) & (F.col("platform") == "steam")))
+    assert sorted(map(tuple, after.collect())) == sorted(map(tuple, untouched.collect()))
+    same_day = targets.withColumn("requested_at", F.lit(dt.datetime(2030, 1, 1)))
+    assert sorted(map(tuple, refresh_links(inputs, current, same_day).collect())) == sorted(
+        map(tuple, current.collect()))
