@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.functions.epoch import iso_utc
+from ludex.functions.epoch import iso_utc, utc
 from ludex.functions.text import summary_preview as preview_expr
 from ludex.plans import identity, merges, profile, quality, sync, views
 from ludex.plans.model import Model
@@ -218,8 +218,7 @@ def metadata_enrichment(spark, root):
 
 def metadata_worklist(spark, root):
     inputs = load_inputs(spark, root)
-    first = Model(inputs.with_payloads(inputs.payloads.where(F.col("fetched_at") < F.lit("2025-01-01 00:00:00")
-                                                             .cast("timestamp"))))
+    first = Model(inputs.with_payloads(inputs.payloads.where(F.col("fetched_at") < F.lit(utc(2025, 1, 1)))))
     return Model(inputs, metadata_before=first.metadata).metadata_worklist
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludex.functions.epoch import epoch_date
 from ludex.functions.titles import main_title, norm_title
 from ludex.operators.closure import resolve_roots
 from ludex.plans.model import Model
@@ -65,9 +66,7 @@ def score_links(model: Model, links: DataFrame, accept: float = 0.8, review: flo
              .withColumn("norm", norm_title(F.col("title")))
              .withColumn("block", block(main_title(F.col("title")))))
     meta = model.inputs.catalog_games.where(F.col("version_parent").isNull()).select(
-        "catalog_id", "name", F.year(F.to_date(F.timestamp_seconds(
-            F.when(F.col("first_release_date").between(-62135596800, 253402300799),
-                   F.col("first_release_date"))))).alias("cat_year"),
+        "catalog_id", "name", F.year(epoch_date(F.col("first_release_date"), zero_is_null=False)).alias("cat_year"),
         F.transform(F.filter(F.coalesce("involved_companies", F.array()), lambda c: c["publisher"]),
                     lambda c: F.lower(c["company"]["name"])).alias("publishers"))
     cands = (meta.select("catalog_id", "cat_year", "publishers", norm_title(F.col("name")).alias("cnorm"),

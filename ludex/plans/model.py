@@ -18,14 +18,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludex.functions.epoch import utc
 from ludex.plans.platforms import AVAILABILITY_PAIRS, CATALOG_SOURCE, link_order
+from ludex.session import ensure_checkpoint_dir
 from ludex.sources import catalog, gog, psn, steam, switch, xbox
 from ludex.sources.payloads import write_usable
 from ludex.sources.tables import Inputs
 from ludex.streaming.state import run_folder
 
 # Reference time of enrichment runs unless a job states another.
-DEFAULT_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
+DEFAULT_AS_OF = utc(2026, 1, 1)
 AVAILABILITY_TTL_DAYS = 7
 
 LINK_COLS = ["account_id", "platform", "external_id", "link_title", "link_cover"]
@@ -43,6 +45,8 @@ class Model:
         self.as_of = as_of
         self.metadata_before = metadata_before
         self.availability_before = availability_before
+        if materialize:
+            ensure_checkpoint_dir(inputs.payloads.sparkSession)
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Materialise a table the rest of the run reads several times.
@@ -394,7 +398,7 @@ class Model:
         on_target = owned.select("account_id", "entity_title", F.col("platform").alias("target_platform"))
         wanted = wanted.join(on_target, ["account_id", "entity_title", "target_platform"], "left_anti")
         if self.availability_before is not None:
-            cutoff = F.lit(self.as_of) - F.expr(f"INTERVAL {AVAILABILITY_TTL_DAYS} DAYS")
+            cutoff = F.lit(self.as_of) - F.expr(f"INTERVAL {AVAILABILITY_TTL_DAYS * 24} HOURS")
             fresh = self.availability_before.where(F.col("checked_at") > cutoff).select(
                 "account_id", "entity_title", "target_platform")
             wanted = wanted.join(fresh, ["account_id", "entity_title", "target_platform"], "left_anti")

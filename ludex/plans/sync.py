@@ -146,7 +146,7 @@ def incremental_enrichment(inputs: Inputs, max_age_days: int = 30) -> DataFrame:
             .join(runs, "run_id")
             .join(last_detail, ["run_id", "app_key"], "left"))
     stale = F.col("last_fetch").isNull() | (
-        F.col("last_fetch") < F.col("requested_at") - F.expr(f"INTERVAL {max_age_days} DAYS"))
+        F.col("last_fetch") < F.col("requested_at") - F.expr(f"INTERVAL {max_age_days * 24} HOURS"))
     fetch = F.col("full_refresh") | stale
     counts = plan.groupBy("run_id").agg(F.count_if(fetch).alias("fetched"), F.count_if(~fetch).alias("skipped"))
     return (runs.join(counts, "run_id", "left")

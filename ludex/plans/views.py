@@ -132,7 +132,7 @@ def list_view(model: Model, platform: str | None = None, columns: tuple[str, ...
     if "release_date" in cols and platform == "gog":
         gog_dates = model.stg_gog_library.select(
             "account_id", F.lit("gog").alias("platform"), F.col("product_id").alias("external_id"),
-            F.date_format("release_date", "yyyy-MM-dd").alias("gog_release"))
+            F.col("release_date").cast("string").alias("gog_release"))
         facts = facts.join(gog_dates, LINK_KEY, "left")
     exprs = {
         "playtime_mins": F.max("playtime_mins").cast("bigint"),
@@ -209,7 +209,7 @@ def entity_source_details(model: Model) -> DataFrame:
         null_str.alias("psn_platform"), null_int.alias("trophy_progress"))
     gog_rows = model.stg_gog_library.select(
         "account_id", F.lit("gog").alias("platform"), F.col("product_id").alias("external_id"),
-        null_int.alias("playtime_2weeks"), F.date_format("release_date", "yyyy-MM-dd").alias("release_date"),
+        null_int.alias("playtime_2weeks"), F.col("release_date").cast("string").alias("release_date"),
         null_arr.alias("categories"), null_str.alias("psn_platform"), null_int.alias("trophy_progress"))
     psn_rows = model.stg_psn_library.select(
         "account_id", F.lit("psn").alias("platform"), F.col("np_communication_id").alias("external_id"),
