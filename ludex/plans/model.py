@@ -30,7 +30,6 @@ from ludex.streaming.state import run_folder
 DEFAULT_AS_OF = utc(2026, 1, 1)
 AVAILABILITY_TTL_DAYS = 7
 
-LINK_COLS = ["account_id", "platform", "external_id", "link_title", "link_cover"]
 
 
 class Model:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludex.sources.payloads import json_doc, latest_usable, vget
+from ludex.sources.payloads import json_doc, latest_usable
 
 
 def _non_empty(*values: Column) -> Column:
