@@ -64,7 +64,7 @@ class Model:
     # Canonical tables that depend only on the links and staging, not on each other.
     CANONICAL = ("library", "achievements", "genres", "entities", "availability", "prefs")
 
-    def prepare(self, canonical: bool = False, max_parallel: int = 4) -> "Model":
+    def prepare(self, canonical: bool = False, max_parallel: int = 8) -> "Model":
         """Materialise tables in waves whose Spark jobs run side by side.
 
         Each table is its own (small) job; submitting independent ones from a few threads lets
