@@ -1,4 +1,4 @@
-"""Staging semantics on small hand-built payloads, including odd rows."""
+"""Staging semantics on small hand-built payloads (made up for the tests), including odd rows."""
 
 import json
 
