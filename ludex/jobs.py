@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions.epoch import iso_utc, utc
 from ludex.functions.text import summary_preview as preview_expr
-from ludex.plans import identity, merges, profile, quality, sync, views
+from ludex.plans import identity, merges, profile, quality, runs, sync, views
 from ludex.plans.model import Model
 from ludex.plans.registry import registry_rows
 from ludex.sources import catalog, gog, psn, steam, switch, xbox
@@ -454,3 +454,9 @@ def schema_evolution(spark, root):
     old.drop(*LATER_LIBRARY_COLUMNS).write.parquet(f"{run}/library/v=1")
     new.write.parquet(f"{run}/library/v=2")
     return read_snapshots(spark, [f"{run}/library/v=1", f"{run}/library/v=2"], library.schema)
+
+
+def run_report(spark, root):
+    """Counts of one full run: catalogue matches, misses, conflicts, metadata fetched, pairs checked,
+    payloads and preference events rejected."""
+    return runs.run_report(_model(spark, root))
