@@ -76,3 +76,20 @@ def test_refresh_replaces_only_targeted_pairs(spark, data_root):
     same_day = targets.withColumn("requested_at", F.lit(dt.datetime(2030, 1, 1)))
     assert sorted(map(tuple, refresh_links(inputs, current, same_day).collect())) == sorted(
         map(tuple, current.collect()))
+
+
+def test_views_from_published_snapshot(spark, data_root, tmp_path):
+    from ludex.plans import profile, views
+    from ludex.plans.published import PublishedModel
+
+    root = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "model")
+    run_full_sync(spark, root, out)
+    built, published = Model(load_inputs(spark, root)), PublishedModel(spark, out)
+
+    def rows(df):
+        return sorted(repr(tuple(r)) for r in df.collect())
+
+    assert rows(views.grid_view(published)) == rows(views.grid_view(built))
+    assert rows(views.list_view(published)) == rows(views.list_view(built))
+    assert rows(profile.top_genres(published)) == rows(profile.top_genres(built))
