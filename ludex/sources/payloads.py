@@ -56,11 +56,16 @@ def reject_reason(status: Column, endpoint: Column, body: Column) -> Column:
 
 
 def payload_rejects(payloads: DataFrame) -> DataFrame:
-    """Quarantine: one row per distinct rejected payload with its first reason."""
-    return (distinct_payloads(payloads)
+    """Quarantine: one row per distinct rejected payload with its first reason.
+
+    Copies are equal, so they get equal reasons: they are removed after the rows are narrowed
+    to four columns, and only rejected rows are shuffled, never the bodies.
+    """
+    return (payloads
             .select("payload_id", "account_id", "endpoint",
                     reject_reason(F.col("status"), F.col("endpoint"), F.col("body")).alias("reason"))
-            .where(F.col("reason").isNotNull()))
+            .where(F.col("reason").isNotNull())
+            .dropDuplicates(["payload_id"]))
 
 
 # Marks a payload table whose rows were already checked (see ``write_usable``).

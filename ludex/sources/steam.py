@@ -23,13 +23,17 @@ LIBRARY_COLS = ["payload_id", "account_id", "ordinal", "app_id", "name",
                 "playtime_forever_mins", "playtime_2weeks_mins", "last_played_at"]
 
 
-def flatten_owned_games(payloads: DataFrame) -> DataFrame:
-    """One row per listed game of every usable owned_games fetch (ordinal = 1-based position)."""
-    games = (usable_payloads(payloads, ("owned_games",))
+def flatten_owned_games(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One row per listed game of every usable owned_games fetch (ordinal = 1-based position).
+
+    Landed copies of a fetch are removed on the flattened rows (not on the bodies) when
+    ``dedupe``; order-based upserts over these rows do not need it.
+    """
+    games = (usable_payloads(payloads, ("owned_games",), dedupe=False)
              .select("payload_id", "account_id", "fetched_at",
                      F.posexplode(vget(json_doc(F.col("body")), "$.response.games", "array<variant>"))
                      .alias("pos", "g")))
-    return (games
+    rows = (games
             .select("payload_id", "account_id", "fetched_at",
                     (F.col("pos") + 1).cast("int").alias("ordinal"),
                     vget("g", "$.appid", "int").alias("app_id"),
@@ -38,6 +42,7 @@ def flatten_owned_games(payloads: DataFrame) -> DataFrame:
                     vget("g", "$.playtime_2weeks", "int").alias("playtime_2weeks_mins"),
                     epoch_ts(vget("g", "$.rtime_last_played", "bigint")).alias("last_played_at"))
             .where(F.col("app_id").isNotNull()))
+    return rows.dropDuplicates(["payload_id", "ordinal"]) if dedupe else rows
 
 
 def _hours_to_minutes(text):
@@ -45,15 +50,15 @@ def _hours_to_minutes(text):
     return F.coalesce(tcast(hours * F.lit(60.0), "int"), F.lit(0))
 
 
-def flatten_games_xml(payloads: DataFrame) -> DataFrame:
+def flatten_games_xml(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per <game> of every usable games_xml fetch; hours text becomes whole minutes."""
-    games = (usable_payloads(payloads, ("games_xml",))
+    games = (usable_payloads(payloads, ("games_xml",), dedupe=False)
              .select("payload_id", "account_id", "fetched_at",
                      F.posexplode(parse_games_xml(F.col("body")).getField("games").getField("game"))
                      .alias("pos", "g")))
     app_text = F.trim(F.col("g.appID"))
     two_weeks = _hours_to_minutes(F.col("g.hoursLast2Weeks"))
-    return (games
+    rows = (games
             .where((F.coalesce(app_text, F.lit("")) != "") & (F.coalesce(F.trim(F.col("g.name")), F.lit("")) != ""))
             .select("payload_id", "account_id", "fetched_at",
                     (F.col("pos") + 1).cast("int").alias("ordinal"),
@@ -63,12 +68,13 @@ def flatten_games_xml(payloads: DataFrame) -> DataFrame:
                     F.when(two_weeks != 0, two_weeks).alias("playtime_2weeks_mins"),
                     F.lit(None).cast("timestamp").alias("last_played_at"))
             .where(F.col("app_id").isNotNull()))
+    return rows.dropDuplicates(["payload_id", "ordinal"]) if dedupe else rows
 
 
 def library_rows(payloads: DataFrame) -> DataFrame:
     """Owned-games rows of each account: the JSON list when any fetch of it lists games, else the XML list."""
-    json_rows = flatten_owned_games(payloads)
-    xml_rows = flatten_games_xml(payloads)
+    json_rows = flatten_owned_games(payloads, dedupe=False)
+    xml_rows = flatten_games_xml(payloads, dedupe=False)
     json_accounts = json_rows.select("account_id").distinct()
     fallback = xml_rows.join(json_accounts, "account_id", "left_anti")
     return (json_rows.withColumn("endpoint", F.lit("owned_games"))

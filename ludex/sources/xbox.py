@@ -14,7 +14,8 @@ HISTORY_COLS = ["title", "last_played", "achievements_earned", "achievements_tot
 
 def title_rows(payloads: DataFrame) -> DataFrame:
     """Every title element of every usable title_history fetch, with its position."""
-    items = (usable_payloads(payloads, ("title_history",))
+    # Copies of a fetch need no removal here: both users below keep one row per key by max_by.
+    items = (usable_payloads(payloads, ("title_history",), dedupe=False)
              .select("payload_id", "account_id", "fetched_at",
                      F.posexplode(vget(json_doc(F.col("body")), "$.titles", "array<variant>")).alias("pos", "t")))
     return (items.select("payload_id", "account_id", "fetched_at", "pos",
