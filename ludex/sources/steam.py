@@ -277,3 +277,30 @@ SELECT payload_id, account_id, i::INTEGER AS ordinal,
 FROM f
 WHERE TRY_CAST(json_extract(x, '$.appid') AS INTEGER) IS NOT NULL
 """
+
+FLATTEN_APP_DETAILS_SQL = r"""
+WITH l AS (""" + _USABLE_LATEST_SQL.format(endpoint="app_details") + r"""),
+k AS (SELECT account_id, fetched_at, payload_id, body, unnest(json_keys(body)) AS key FROM l
+      WHERE json_type(body) = 'OBJECT'),
+e AS (SELECT account_id, fetched_at, payload_id, key, json_extract(body, '$."' || key || '"') AS entry FROM k),
+d AS (SELECT account_id, fetched_at, payload_id, TRY_CAST(key AS INTEGER) AS app_id,
+             json_extract(entry, '$.data') AS data FROM e
+      WHERE json_extract_string(entry, '$.success') = 'true' AND json_type(entry, '$.data') = 'OBJECT'),
+r AS (SELECT account_id, app_id, fetched_at, payload_id,
+             json_extract_string(data, '$.name') AS name,
+             coalesce(list_filter(list_transform(json_extract(data, '$.genres[*]'),
+                                                 lambda g: json_extract_string(g, '$.description')),
+                                  lambda x: x IS NOT NULL), []::VARCHAR[]) AS genres,
+             coalesce(list_filter(list_transform(json_extract(data, '$.categories[*]'),
+                                                 lambda g: json_extract_string(g, '$.description')),
+                                  lambda x: x IS NOT NULL), []::VARCHAR[]) AS categories,
+             coalesce(json_extract_string(data, '$.content_descriptors.ids[*]'), []::VARCHAR[])
+               AS content_descriptors,
+             []::VARCHAR[] AS tags,
+             json_extract_string(data, '$.header_image') AS header_image,
+             json_extract_string(data, '$.release_date.date') AS release_date,
+             row_number() OVER (PARTITION BY account_id, app_id ORDER BY fetched_at DESC, payload_id DESC) AS w
+      FROM d WHERE app_id IS NOT NULL)
+SELECT account_id, app_id, name, genres, categories, content_descriptors, tags, header_image, release_date
+FROM r WHERE w = 1
+"""

@@ -11,7 +11,12 @@ from ludex.plans.sync import SYNC_DISPATCH_SQL
 from ludex.sources.catalog import CATALOG_METADATA_SQL
 from ludex.sources.gog import FLATTEN_OWNED_PRODUCTS_SQL, FLATTEN_PRODUCTS_SQL
 from ludex.sources.psn import FLATTEN_TROPHY_TITLES_SQL
-from ludex.sources.steam import FLATTEN_OWNED_GAMES_SQL, FLATTEN_WISHLIST_SQL, SUMMARISE_ACHIEVEMENTS_SQL
+from ludex.sources.steam import (
+    FLATTEN_APP_DETAILS_SQL,
+    FLATTEN_OWNED_GAMES_SQL,
+    FLATTEN_WISHLIST_SQL,
+    SUMMARISE_ACHIEVEMENTS_SQL,
+)
 from ludex.sources.switch import FLATTEN_DEVICES_SQL
 from tests.compare import assert_same
 
@@ -27,6 +32,7 @@ CASES = [
     ("flatten_trophy_titles", FLATTEN_TROPHY_TITLES_SQL, 6),
     ("flatten_owned_products", FLATTEN_OWNED_PRODUCTS_SQL, 6),
     ("flatten_devices", FLATTEN_DEVICES_SQL, 6),
+    ("flatten_app_details", FLATTEN_APP_DETAILS_SQL, 6),
 ]
 
 
