@@ -39,10 +39,19 @@ def get_session(master: str | None = None, app_name: str = "ludex",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, setting a fresh local one only when none is configured."""
+    """Return the shared folder for checkpoints and run tables.
+
+    That is ``spark.checkpoint.dir``, else the folder set earlier with ``setCheckpointDir``. Only a
+    ``local[...]`` master, whose executor is the driver itself, may fall back to a fresh local folder;
+    on a cluster each executor would write to its own disk, so a missing setting is an error there.
+    """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="ludex-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    if context.getCheckpointDir() is None:
+        if not configured:
+            if context.master != "local" and not context.master.startswith("local["):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            configured = tempfile.mkdtemp(prefix="ludex-ckpt-")
+            spark.conf.set("spark.checkpoint.dir", configured)
+        context.setCheckpointDir(configured)
+    return configured or context.getCheckpointDir()
