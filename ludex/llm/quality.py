@@ -64,7 +64,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     return [math.log((target.get(b, 0) + 1) / n_target * n_raw / (raw.get(b, 0) + 1)) for b in range(BUCKETS)]
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.3, least_words: int = 50) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.08, least_words: int = 50) -> DataFrame:
     """Add the counts n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words, then base_failed, ratio and kept.
 
     A document fails if it has under least_words words or if over half of them lie in repeated
