@@ -14,6 +14,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludex.llm.columns import small_batches
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters of a text, and bytes of one match of the pattern, that are encoded in one go.
@@ -107,6 +109,7 @@ def encoder_of(rank_file: bytes) -> TreeEncoder:
 
 def _shared_ranks(docs: DataFrame, ranks_path: str | None):
     """The vocabulary file, read by the driver and sent to the executors; its size doesn't depend on the corpus."""
+    small_batches(docs)
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as f:
         return docs.sparkSession.sparkContext.broadcast(f.read())

@@ -15,6 +15,17 @@ WORD = f"[^{BLANK}]+"
 CELL_BITS = 14
 
 
+#: Rows that go to a Python worker at a time. Texts can be long, so the usual 10,000 would fill its memory.
+ROWS_PER_BATCH = 500
+
+
+def small_batches(df: DataFrame) -> None:
+    """Let the session send ROWS_PER_BATCH rows to Python workers at a time, at most."""
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= ROWS_PER_BATCH:
+        conf.set(name, ROWS_PER_BATCH)
+
+
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludex.llm.columns import small_batches
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
 
@@ -152,6 +154,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     digits or words for the signs. Spans are sorted by kind as in KINDS, then by start. A null or empty
     text has none. Other columns and repeated rows stay as they are.
     """
+    small_batches(docs)
+
     @F.pandas_udf("array<struct<kind:string,start:int,end:int,plain:boolean>>")
     def spans(texts: pd.Series) -> pd.Series:
         return pd.Series([_all_spans(t or "") for t in texts], dtype="object")
@@ -168,6 +172,8 @@ def _all_spans(text: str) -> list[dict]:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Replace every span found by its kind in angle brackets; overlapping spans become one, named by the first."""
+    small_batches(docs)
+
     @F.pandas_udf("string")
     def masked(texts: pd.Series) -> pd.Series:
         return pd.Series([None if t is None else _mask(t) for t in texts], dtype="object")

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludex.llm.columns import small_batches
 from ludex.llm.components import connected_components
 from ludex.session import ensure_checkpoint_dir
 
@@ -119,6 +120,8 @@ def near_duplicates(docs: DataFrame, words_each: int = 3, radius: int = 3) -> Da
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
+    small_batches(docs)
+
     @F.pandas_udf("long")
     def prints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, words_each) for t in texts], dtype="int64")

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludex.llm.columns import small_batches
 from ludex.session import ensure_checkpoint_dir
 
 #: Names of groups that may be mentioned neutrally; "people" stands for no group in particular.
@@ -79,6 +80,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, n_features:
     so. Without any label every score is 0.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    small_batches(docs)
     chosen = (labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     texts = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -114,6 +116,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, n_features:
 
 def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
     """Add toxicity, from 0 to 1, of each whole text; null counts as empty."""
+    small_batches(docs)
+
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(t or "") for t in texts], dtype="float64")

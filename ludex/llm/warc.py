@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludex.llm.columns import small_batches
 from ludex.session import ensure_checkpoint_dir
 
 #: Bytes of records after which a frame ends.
@@ -120,6 +121,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
     Rows without page_id can't be looked up and are an error.
     """
     ensure_checkpoint_dir(pages.sparkSession)
+    small_batches(pages)
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     told = pages.select("page_id", "url", payload.alias("payload")).withColumn("sha1", F.sha1("payload"))
     first = told.groupBy("sha1").agg(F.min("page_id").alias("first")).withColumnRenamed("sha1", "of")
