@@ -42,15 +42,15 @@ def running_start(df: DataFrame, group: list[str], order: str, value: Column, ou
     are added up first, then only rows of one cell are sorted together, so that no group, however
     large, meets in one task. Nulls in the group columns form a group.
     """
-    df = df.withColumn("__cell", F.shiftrightunsigned(F.col(order), 64 - CELL_BITS)).withColumn("__value", value)
-    before = (Window.partitionBy(*group).orderBy("__cell")
+    # One struct, as its null fields compare equal: sums and rows can then be joined where they lie.
+    df = df.withColumn("__group", F.struct(*group)).withColumn("__cell", F.shiftrightunsigned(F.col(order), 64 - CELL_BITS)).withColumn("__value", value)
+    before = (Window.partitionBy("__group").orderBy("__cell")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow - 1))
-    keys = [*group, "__cell"]
+    keys = ["__group", "__cell"]
     cells = (df.groupBy(*keys).agg(F.sum("__value").alias("__total"))
              .withColumn("__offset", F.coalesce(F.sum("__total").over(before), F.lit(0)))
-             .select(*[F.col(k).alias(f"__of_{k}") for k in keys], "__offset"))
+             .select(*keys, "__offset"))
     inside = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow - 1)
-    joined = df.withColumn("__inside", F.coalesce(F.sum("__value").over(inside), F.lit(0))).join(
-        cells, [F.col(k).eqNullSafe(F.col(f"__of_{k}")) for k in keys])
+    joined = df.withColumn("__inside", F.coalesce(F.sum("__value").over(inside), F.lit(0))).join(cells, keys)
     return (joined.withColumn(out, F.col("__offset") + F.col("__inside"))
-            .drop("__value", "__offset", "__inside", "__cell", *[f"__of_{k}" for k in keys]))
+            .drop("__value", "__offset", "__inside", *keys))
