@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from ludex.functions.epoch import iso_utc, utc
 from ludex.functions.text import summary_preview as preview_expr
-from ludex.plans import identity, merges, profile, quality, runs, sync, views
-from ludex.plans.model import Model
+from ludex.plans import identity, merges, profile, purchases, quality, runs, sync, views
+from ludex.plans.model import Model, join_entities
 from ludex.plans.registry import registry_rows
 from ludex.sources import catalog, gog, psn, steam, switch, xbox
 from ludex.sources import payloads as P
-from ludex.sources.tables import load_inputs
+from ludex.sources.tables import PURCHASES_SCHEMA, load_inputs, stream_source, table_path
 from ludex.operators.evolve import read_snapshots
 from ludex.streaming import pref_stream, stage_upsert
 from ludex.streaming.state import run_folder
@@ -154,7 +154,7 @@ def full_sync(spark, root):
 def promote_entities(spark, root):
     m = _model(spark, root)
     covers = m.promoted_entities.select("account_id", "entity_title", F.col("cover_url").alias("entity_cover"))
-    return m.promoted_links.join(covers, ["account_id", "entity_title"]).select(
+    return join_entities(m.promoted_links, covers).select(
         "account_id", "platform", "external_id", "entity_title", "entity_cover")
 
 
@@ -162,6 +162,11 @@ def library_facts(spark, root):
     return _model(spark, root).library
 
 
+def purchase_facts(spark, root):
+    records = spark.read.schema(PURCHASES_SCHEMA).parquet(table_path(root, "purchases"))
+    return purchases.purchase_facts(_model(spark, root).library, records)
+
+
 def achievement_facts(spark, root):
     return _model(spark, root).achievements.select(
         "account_id", "platform", "external_id", "unlocked_count", "total_count", "completion_pct",
@@ -425,6 +430,10 @@ def apply_merge_requests(spark, root):
     return merges.merge_outcomes(_model(spark, root))
 
 
+def duplicate_title_merge(spark, root):
+    return identity.duplicate_title_merge(_model(spark, root))
+
+
 def merged_entries(spark, root):
     return merges.merged_entries(_model(spark, root))
 
@@ -435,7 +444,7 @@ def stream_stage_upsert(spark, root):
 
 
 def stream_pref_events(spark, root):
-    return pref_stream.stream_pref_events(spark, _model(spark, root), root)
+    return pref_stream.stream_pref_events(spark, _model(spark, root), stream_source(root, "pref_events"))
 
 
 # ---- schema evolution ------------------------------------------------------------------------

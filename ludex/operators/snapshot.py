@@ -57,9 +57,9 @@ def commit_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame]
     return version
 
 
-def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A table of the published version."""
-    version = current_version(spark, root)
+def read_snapshot(spark: SparkSession, root: str, table: str, version: int | None = None) -> DataFrame:
+    """A table of the given version, or of the one published last."""
+    version = version or current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no published snapshot under {root}")
     return spark.read.parquet(f"{root}/v={version}/{table}")

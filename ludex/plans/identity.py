@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.epoch import epoch_date
@@ -46,49 +46,65 @@ def scored_match(model: Model, accept: float = 0.8, review: float = 0.6) -> Data
     return score_links(model, unmatched, accept, review)
 
 
+def similar_titles(links: DataFrame, entries: DataFrame, least: float) -> DataFrame:
+    """(norm, cnorm, similarity) of all distinct titles whose word sets overlap (Jaccard) by least or more.
+
+    Two such sets share a word among the rarest of each: all but least of its words, and one more. So
+    only titles that share one of these words are compared, and frequent words bring nobody together.
+    """
+    def words_of(df: DataFrame, title: str) -> DataFrame:
+        return df.where(F.col(title) != "").select(title).distinct().withColumn(
+            "words", F.array_distinct(F.split(title, " ")))
+
+    sides = [(words_of(links, "norm"), "norm"), (words_of(entries, "cnorm"), "cnorm")]
+    counts = sides[0][0].select("words").union(sides[1][0].select("words")).select(
+        F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+    def rare(df: DataFrame, title: str) -> DataFrame:
+        n_rare = F.size("words") - F.ceil(F.size("words") * least) + 1
+        ordered = (df.select(title, F.explode("words").alias("word")).join(counts, "word").groupBy(title)
+                   .agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("all")))
+        return ordered.join(df, title).select(
+            title, F.col("words").alias(f"{title}_words"),
+            F.explode(F.slice("all", F.lit(1), n_rare.cast("int"))).alias("x")).select(title, f"{title}_words", "x.word")
+
+    met = rare(*sides[0]).join(rare(*sides[1]), "word").drop("word").distinct()
+    shared = F.size(F.array_intersect("norm_words", "cnorm_words"))
+    similarity = shared / (F.size("norm_words") + F.size("cnorm_words") - shared)
+    return met.select("norm", "cnorm", similarity.alias("similarity")).where(F.col("similarity") >= least)
+
+
 def score_links(model: Model, links: DataFrame, accept: float = 0.8, review: float = 0.6) -> DataFrame:
     """Score catalogue candidates of the given links (account, platform, external id, title).
 
-    Candidates are base catalogue entries sharing a blocking key (first two words of the
-    normalised main title), so no link is compared with the whole catalogue. score = 0.8 x title
-    similarity (1 - edit distance / longer length) + 0.1 if the release years agree + 0.1 if a
-    publisher name appears in the link's store title. The best candidate decides; two best with
-    equal score are a conflict.
+    score = 0.8 x overlap of the titles' words + 0.1 if the release years agree + 0.1 if a publisher's name
+    appears in the link's store title. The best base catalogue entry decides; two best with equal score
+    are a conflict. Every link gets a row; without a candidate that could reach the review threshold
+    the catalogue id and the score are NULL and the link is rejected.
     """
-    def block(col):
-        words = F.split(F.coalesce(col, F.lit("")), " ")
-        return F.concat_ws(" ", F.slice(words, 1, 2))
-
     gog_years = model.stg_gog_library.select(
         "account_id", F.lit("gog").alias("platform"), F.col("product_id").alias("external_id"),
         F.year("release_date").alias("link_year"))
-    links = (links.join(gog_years, LINK_KEY, "left")
-             .withColumn("norm", norm_title(F.col("title")))
-             .withColumn("block", block(main_title(F.col("title")))))
-    meta = model.inputs.catalog_games.where(F.col("version_parent").isNull()).select(
-        "catalog_id", "name", F.year(epoch_date(F.col("first_release_date"), zero_is_null=False)).alias("cat_year"),
-        F.transform(F.filter(F.coalesce("involved_companies", F.array()), lambda c: c["publisher"]),
-                    lambda c: F.lower(c["company"]["name"])).alias("publishers"))
-    cands = (meta.select("catalog_id", "cat_year", "publishers", norm_title(F.col("name")).alias("cnorm"),
-                         block(main_title(F.col("name"))).alias("block"))
-             .where(F.col("block") != ""))
-    pairs = links.join(cands, "block")
-    longer = F.greatest(F.length("norm"), F.length("cnorm"), F.lit(1))
-    similarity = F.lit(1.0) - F.levenshtein("norm", "cnorm") / longer
+    links = links.join(gog_years, LINK_KEY, "left").withColumn("norm", norm_title(F.col("title")))
+    names = F.transform(F.filter(F.coalesce("involved_companies", F.array()), lambda c: c["publisher"]),
+                        lambda c: F.lower(F.trim(c["company"]["name"])))
+    entries = model.inputs.catalog_games.where(F.col("version_parent").isNull()).select(
+        "catalog_id", norm_title(F.col("name")).alias("cnorm"),
+        F.year(epoch_date(F.col("first_release_date"), zero_is_null=False)).alias("cat_year"),
+        F.filter(names, lambda name: F.length(name) > 0).alias("publishers"))
+    near = similar_titles(links, entries, (review - 0.2) / 0.8)
     year_ok = F.coalesce(F.col("link_year") == F.col("cat_year"), F.lit(False)).cast("double")
-    pub_ok = F.exists(F.coalesce("publishers", F.array().cast("array<string>")),
-                      lambda p: F.contains(F.lower("title"), p)).cast("double")
-    scored = pairs.withColumn("score", 0.8 * similarity + 0.1 * year_ok + 0.1 * pub_ok)
-    w = Window.partitionBy(*LINK_KEY).orderBy(F.col("score").desc(), "catalog_id")
-    ranked = (scored.withColumn("rn", F.row_number().over(w))
-              .withColumn("n_best", F.count(F.lit(1)).over(Window.partitionBy(*LINK_KEY, "score"))))
-    best = ranked.where(F.col("rn") == 1)
-    decision = (F.when(F.col("score") < review, F.lit("rejected"))
-                .when(F.col("n_best") > 1, F.lit("conflict"))
-                .when(F.col("score") >= accept, F.lit("accepted"))
+    pub_ok = F.coalesce(F.exists("publishers", lambda p: F.contains(F.lower("title"), p)), F.lit(False)).cast("double")
+    scored = (links.join(near, "norm").join(entries, "cnorm")
+              .select(*LINK_KEY, "catalog_id", (0.8 * F.col("similarity") + 0.1 * year_ok + 0.1 * pub_ok).alias("score")))
+    top = scored.groupBy(*LINK_KEY, "score").agg(F.min("catalog_id").alias("catalog_id"), F.count(F.lit(1)).alias("n"))
+    best = top.groupBy(*LINK_KEY).agg(F.max(F.struct("score", "catalog_id", "n")).alias("b"))
+    decision = (F.when(F.col("b").isNull() | (F.col("b.score") < review), F.lit("rejected"))
+                .when(F.col("b.n") > 1, F.lit("conflict"))
+                .when(F.col("b.score") >= accept, F.lit("accepted"))
                 .otherwise(F.lit("review")))
-    return best.select(*LINK_KEY, "title", "catalog_id", F.round("score", 4).alias("score"),
-                       decision.alias("decision"))
+    return links.join(best, LINK_KEY, "left").select(
+        *LINK_KEY, "title", "b.catalog_id", F.round("b.score", 4).alias("score"), decision.alias("decision"))
 
 
 def low_signal_entities(model: Model) -> DataFrame:
@@ -108,39 +124,55 @@ def low_signal_entities(model: Model) -> DataFrame:
         "account_id", "entity_title")
 
 
-def quiz_pairs(model: Model, n_pairs: int = 5, per_series: int = 5, series_limit: int = 6) -> DataFrame:
-    """Up to ``n_pairs`` pairs of low-signal entities per account, never two of one series.
+def quiz_pairs(model: Model, n_pairs: int = 5) -> DataFrame:
+    """min(n_pairs, all admissible pairs) pairs of low-signal entities per account, never two of one series."""
+    roots = catalog_version_roots(model.inputs.catalog_games).select("catalog_id", "root_id")
+    entities = (low_signal_entities(model).where(F.col("entity_title").isNotNull())
+                .join(model.entities.select("account_id", F.col("title").alias("entity_title"), "catalog_id"),
+                      ["account_id", "entity_title"], "left")
+                .join(roots, "catalog_id", "left")
+                .select("account_id", "entity_title", main_title(F.col("entity_title")).alias("series"), "root_id"))
+    return choose_pairs(entities, n_pairs)
+
+
+def choose_pairs(entities: DataFrame, n_pairs: int) -> DataFrame:
+    """Pairs of (account_id, entity_title, series, root_id) that share neither series nor root.
 
-    Pairs are only formed inside a bounded candidate set per account (the first
-    ``per_series`` titles of the first ``series_limit`` series), never over all pairs. That set
-    already holds min(n_pairs, all admissible pairs) pairs unless catalogue roots join
-    different main titles.
+    Every entity's partners are counted first: all but those of its series or root. Then the first
+    2 x n_pairs entities with a partner are joined with the account's others. As a pair holds two
+    entities, these give n_pairs pairs at least, or they are all there are.
     """
-    roots = catalog_version_roots(model.inputs.catalog_games).select("catalog_id", "root_id")
-    ents = (low_signal_entities(model)
-            .join(model.entities.select("account_id", F.col("title").alias("entity_title"), "catalog_id"),
-                  ["account_id", "entity_title"], "left")
-            .join(roots, "catalog_id", "left")
-            .withColumn("series", main_title(F.col("entity_title"))))
-    in_series = Window.partitionBy("account_id", "series").orderBy("entity_title")
-    ents = ents.withColumn("k", F.row_number().over(in_series)).where(F.col("k") <= per_series)
-    heads = (ents.groupBy("account_id", "series").agg(F.min("entity_title").alias("head"))
-             .withColumn("g", F.row_number().over(Window.partitionBy("account_id").orderBy("head", "series")))
-             .where(F.col("g") <= series_limit).select("account_id", "series"))
-    cand = ents.join(heads, ["account_id", "series"], "left_semi").select(
-        "account_id", "entity_title", "series", "root_id")
-    a = cand.select("account_id", F.col("entity_title").alias("entity_a"), F.col("series").alias("sa"),
-                    F.col("root_id").alias("ra"))
-    b = cand.select("account_id", F.col("entity_title").alias("entity_b"), F.col("series").alias("sb"),
-                    F.col("root_id").alias("rb"))
-    pairs = (a.join(b, "account_id")
-             .where((F.col("entity_a") < F.col("entity_b"))
-                    & ~F.col("sa").eqNullSafe(F.col("sb"))
-                    & ~F.coalesce(F.col("ra") == F.col("rb"), F.lit(False))))
-    ranked = pairs.withColumn("pair_no", F.row_number().over(
-        Window.partitionBy("account_id").orderBy("entity_a", "entity_b")))
-    return ranked.where(F.col("pair_no") <= n_pairs).select(
-        "account_id", F.col("pair_no").cast("int"), "entity_a", "entity_b")
+    def rows_with(*keys: str) -> Column:
+        return F.count(F.lit(1)).over(Window.partitionBy("account_id", *keys))
+
+    same_root = F.when(F.col("root_id").isNull(), 0).otherwise(rows_with("root_id") - rows_with("series", "root_id"))
+    partners = rows_with() - rows_with("series") - same_root
+    first = Window.partitionBy("account_id").orderBy("entity_title")
+    some = (entities.withColumn("partners", partners).where(F.col("partners") > 0)
+            .withColumn("n", F.row_number().over(first)).where(F.col("n") <= 2 * n_pairs)
+            .select("account_id", F.col("entity_title").alias("one"), F.col("series").alias("s"), F.col("root_id").alias("r")))
+    pairs = (some.join(entities, "account_id")
+             .where((F.col("series") != F.col("s")) & ~F.coalesce(F.col("root_id") == F.col("r"), F.lit(False)))
+             .select("account_id", F.least("one", "entity_title").alias("entity_a"),
+                     F.greatest("one", "entity_title").alias("entity_b")).distinct())
+    place = F.row_number().over(Window.partitionBy("account_id").orderBy("entity_a", "entity_b"))
+    return pairs.withColumn("pair_no", place).where(F.col("pair_no") <= n_pairs).select(
+        "account_id", "pair_no", "entity_a", "entity_b")
+
+
+def duplicate_title_merge(model: Model) -> DataFrame:
+    """Merge suggestions: entities of one account with equal normalised titles that lie on several stores.
+
+    The survivor is the entity with most links, then the one whose first link comes first.
+    """
+    per_title = (model.links.where(F.col("entity_title").isNotNull()).groupBy("account_id", "entity_title")
+                 .agg(F.count(F.lit(1)).alias("n"), F.min("order").alias("first"), F.collect_set("platform").alias("stores"))
+                 .withColumn("match_key", norm_title(F.col("entity_title"))).where(F.col("match_key") != ""))
+    stores = F.array_sort(F.array_distinct(F.flatten(F.collect_list("stores"))))
+    return (per_title.groupBy("account_id", "match_key")
+            .agg(F.array_sort(F.collect_list("entity_title")).alias("titles"), stores.alias("platforms"),
+                 F.min_by("entity_title", F.struct(-F.col("n"), F.col("first"))).alias("survivor"))
+            .where((F.size("titles") > 1) & (F.size("platforms") > 1)))
 
 
 # Independent DuckDB statement of catalog_version_roots (a recursive walk), used to check it.

@@ -32,6 +32,13 @@ AVAILABILITY_TTL_DAYS = 7
 
 
 
+def join_entities(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on account and exact entity title; links without a title share one entity per account."""
+    right = right.withColumnsRenamed({"account_id": "_account", "entity_title": "_title"})
+    same = (F.col("account_id") == F.col("_account")) & F.col("entity_title").eqNullSafe(F.col("_title"))
+    return left.join(right, same, how).drop("_account", "_title")
+
+
 class Model:
     """Lazily built tables of one run over ``inputs``."""
 
@@ -325,20 +332,21 @@ class Model:
         Entities of one account holding the same catalogue id fold into the one whose first
         link comes first. The fold is one groupBy per (account, catalog id): no chains form.
         """
-        ents = self.promoted_entities.join(self.entity_matches, ["account_id", "entity_title"], "left")
+        ents = join_entities(self.promoted_entities, self.entity_matches, "left")
         winners = (ents.where(F.col("catalog_id").isNotNull())
                    .groupBy("account_id", "catalog_id")
-                   .agg(F.min_by("entity_title", "first_order").alias("canonical_title")))
+                   .agg(F.min_by(F.struct("entity_title"), "first_order").alias("winner")))
         return self._keep((ents.join(winners, ["account_id", "catalog_id"], "left")
                 .select("account_id", "entity_title",
-                        F.coalesce("canonical_title", "entity_title").alias("canonical_title"),
+                        F.when(F.col("winner").isNotNull(), F.col("winner.entity_title"))
+                        .otherwise(F.col("entity_title")).alias("canonical_title"),
                         "catalog_id", "cover_url", "first_order")))
 
     @cached_property
     def links(self) -> DataFrame:
         """Every link with its canonical entity title and that entity's catalog id."""
         cmap = self.canonical_map.select("account_id", "entity_title", "canonical_title", "catalog_id")
-        return self._keep((self.promoted_links.join(cmap, ["account_id", "entity_title"])
+        return self._keep((join_entities(self.promoted_links, cmap)
                 .select("account_id", "platform", "external_id", "link_title", "link_cover",
                         F.col("canonical_title").alias("entity_title"), "catalog_id", "order")))
 
@@ -353,7 +361,7 @@ class Model:
     def genres(self) -> DataFrame:
         """Genre bridge moved onto canonical entities (merged entities' genres join the survivor)."""
         cmap = self.canonical_map.select("account_id", "entity_title", "canonical_title")
-        return self._keep((self.promoted_genres.join(cmap, ["account_id", "entity_title"])
+        return self._keep((join_entities(self.promoted_genres, cmap)
                 .select("account_id", F.col("canonical_title").alias("entity_title"), "genre")
                 .distinct()))
 

@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludex.operators.snapshot import read_snapshot
+from ludex.operators.snapshot import current_version, read_snapshot
 
 
 class PublishedModel:
@@ -20,9 +20,10 @@ class PublishedModel:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.version = current_version(spark, root)  # once, so that all tables are of one run
 
     def _table(self, name: str) -> DataFrame:
-        return read_snapshot(self.spark, self.root, name)
+        return read_snapshot(self.spark, self.root, name, self.version)
 
     @cached_property
     def links(self) -> DataFrame:

@@ -55,7 +55,7 @@ def run_report(model: Model) -> DataFrame:
         resolved.agg(F.lit("matched").alias("metric"), F.count_if(F.col("catalog_id").isNotNull()).alias("value")),
         resolved.agg(F.lit("not_found").alias("metric"), F.count_if(F.col("catalog_id").isNull()).alias("value")),
         model.match_conflicts.agg(F.lit("conflicts").alias("metric"), F.count(F.lit(1)).alias("value")),
-        model.metadata_worklist.agg(F.lit("metadata_fetched").alias("metric"), F.count(F.lit(1)).alias("value")),
+        model.metadata.join(model.metadata_worklist, "catalog_id", "left_semi").agg(F.lit("metadata_fetched").alias("metric"), F.count(F.lit(1)).alias("value")),
         model.availability_worklist.agg(F.lit("availability_checked").alias("metric"),
                                         F.count(F.lit(1)).alias("value")),
         payload_rejects(model.payloads).agg(F.lit("payloads_rejected").alias("metric"),

@@ -125,7 +125,7 @@ def list_view(model: Model, platform: str | None = None, columns: tuple[str, ...
     needs_psn = any(c in cols for c in ("psn_platform", "acquisition_type", "trophy_pct", "trophies_count"))
     needs_steam = any(c in cols for c in ("playtime_2weeks", "release_date", "steam_categories"))
     if needs_psn:
-        facts = facts.join(_trophy_progress(model).drop("acquisition_type"), LINK_KEY, "left")
+        facts = facts.join(_trophy_progress(model), LINK_KEY, "left")
     if needs_steam:
         facts = facts.join(_steam_stage_facts(model).drop("app_id"), LINK_KEY, "left").withColumn(
             "app_num", F.col("external_id").try_cast("int"))

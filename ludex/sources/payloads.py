@@ -43,8 +43,15 @@ def _is_blank(body: Column) -> Column:
 
 
 def _is_malformed(endpoint: Column, body: Column) -> Column:
-    xml_bad = parse_games_xml(body).getField("_corrupt_record").isNotNull() | ~F.trim(body).endswith(">")
-    json_bad = F.try_parse_json(body).isNull()
+    """Whether the body is anything but one whole document. The parsers stop at the end of a first
+    document, so it is put inside another one, where anything beside it shows."""
+    bare = F.regexp_replace(body, r"^\s*<\?xml[^>]*\?>", "")
+    outer = F.from_xml(F.concat(F.lit("<d>"), bare, F.lit("</d>")),
+                       "gamesList array<struct<steamID64: string>>, _VALUE string, _corrupt_record string", XML_OPTIONS)
+    xml_bad = (outer.getField("_corrupt_record").isNotNull() | (F.coalesce(F.size(outer.getField("gamesList")), F.lit(0)) != 1)
+               | (F.length(F.trim(F.coalesce(outer.getField("_VALUE"), F.lit("")))) > 0))
+    json_bad = (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNull()
+                | F.try_parse_json(F.concat(F.lit('{"d":'), body, F.lit("}"))).isNull())
     return F.when(endpoint.isin(*XML_ENDPOINTS), xml_bad).otherwise(json_bad)
 
 

@@ -43,10 +43,19 @@ SCHEMAS = {
 }
 
 
+PURCHASES_SCHEMA = ("purchase_id bigint, account_id bigint, platform string, external_id string, acquisition_type string, "
+                    "purchased_at timestamp, first_played_at timestamp")
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(root: str, name: str) -> str:
+    """Path pattern under which a stream finds a table, be it one file or a folder of part files."""
+    return table_path(root, name) + "*"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))

@@ -45,13 +45,16 @@ def publish(state: DataFrame) -> DataFrame:
                       F.greatest(F.col("r.ts"), F.col("h.ts")).alias("updated_at"))
 
 
-def stream_pref_events(spark: SparkSession, model: Model, source_dir: str,
-                       glob: str = "pref_events.parquet") -> DataFrame:
-    """Run the edit stream to the end of what has landed and return per-entity preferences."""
-    run = run_folder(spark, "pref-stream")
+def stream_pref_events(spark: SparkSession, model: Model, source: str, folder: str | None = None) -> DataFrame:
+    """Run the edit stream to the end of what has landed and return per-entity preferences.
+
+    source is a folder of files or a path pattern. State, checkpoint and rejects lie in folder; a later
+    run with the same folder goes on where the last one stopped.
+    """
+    run = folder or run_folder(spark, "pref-stream")
     targets = model.links.select("account_id", "platform", "external_id", "entity_title").checkpoint()
-    stream = (spark.readStream.schema(SCHEMAS["pref_events"]).option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", 1).parquet(source_dir))
+    stream = (spark.readStream.schema(SCHEMAS["pref_events"]).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", 1).parquet(source))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         checked = check_events(batch.dropDuplicates(["event_id"]), targets)

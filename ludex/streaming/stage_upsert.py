@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.sources import steam
-from ludex.sources.tables import SCHEMAS
+from ludex.sources.tables import SCHEMAS, stream_source
 from ludex.streaming.state import read_latest, run_folder, write_version
 
 STATE_SCHEMA = ("account_id bigint, app_id int, endpoint string, name string, "
@@ -51,11 +51,13 @@ def publish(state: DataFrame) -> DataFrame:
                     "last_played_at"))
 
 
-def start(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str, glob: str = "*.parquet",
-          max_files_per_trigger: int = 1):
-    """Start the stream over landed payload files; returns the StreamingQuery (trigger: available now)."""
-    stream = (spark.readStream.schema(SCHEMAS["payloads"]).option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+def start(spark: SparkSession, source: str, state_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1):
+    """Start the stream over landed payload files; returns the StreamingQuery (trigger: available now).
+
+    source is a folder of files, at any depth, or a pattern of files and folders.
+    """
+    stream = (spark.readStream.schema(SCHEMAS["payloads"]).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         state = read_latest(spark, state_dir, STATE_SCHEMA)
@@ -65,9 +67,9 @@ def start(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir:
             .trigger(availableNow=True).start())
 
 
-def stream_stage_upsert(spark: SparkSession, source_dir: str, glob: str = "payloads.parquet") -> DataFrame:
+def stream_stage_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Run the stream to the end of what has landed and return the published staged library."""
     run = run_folder(spark, "stage-upsert")
-    query = start(spark, source_dir, f"{run}/state", f"{run}/checkpoint", glob)
+    query = start(spark, stream_source(root, "payloads"), f"{run}/state", f"{run}/checkpoint")
     query.awaitTermination()
     return publish(read_latest(spark, f"{run}/state", STATE_SCHEMA))

@@ -30,7 +30,7 @@ def test_stream_stage_upsert_equals_batch(spark, data_root, tmp_path):
     payloads = load_inputs(spark, root).payloads
     landed = str(tmp_path / "landed")
     _land_in_parts(payloads, "landed_at", landed)
-    query = stage_upsert.start(spark, landed, str(tmp_path / "state"), str(tmp_path / "ckpt"), glob="*.parquet")
+    query = stage_upsert.start(spark, landed, str(tmp_path / "state"), str(tmp_path / "ckpt"))
     query.awaitTermination()
     streamed = stage_upsert.publish(read_latest(spark, str(tmp_path / "state"), stage_upsert.STATE_SCHEMA))
     assert _rows(streamed) == _rows(steam.stage_steam_library(payloads))
@@ -41,10 +41,17 @@ def test_stream_pref_events_equals_batch(spark, data_root, tmp_path):
     model = Model(load_inputs(spark, root))
     landed = str(tmp_path / "events")
     _land_in_parts(model.inputs.pref_events, F.col("event_id").desc(), landed)
-    streamed = pref_stream.stream_pref_events(spark, model, landed, glob="*.parquet")
+    streamed = pref_stream.stream_pref_events(spark, model, landed)
     assert _rows(streamed) == _rows(model.prefs)
 
 
+def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
+    payloads = load_inputs(spark, os.path.join(data_root, "sf0.001")).payloads
+    payloads.repartition(3).write.parquet(str(tmp_path / "payloads.parquet"))
+    expected = _rows(steam.stage_steam_library(payloads))
+    assert expected and _rows(stage_upsert.stream_stage_upsert(spark, str(tmp_path))) == expected
+
+
 def test_stream_resumes_after_stop(spark, data_root, tmp_path):
     root = os.path.join(data_root, "sf0.01")
     payloads = load_inputs(spark, root).payloads
@@ -56,9 +63,9 @@ def test_stream_resumes_after_stop(spark, data_root, tmp_path):
     dirs = (str(landed), str(tmp_path / "state"), str(tmp_path / "ckpt"))
     for part in parts[:2]:
         os.rename(os.path.join(staged, part), landed / part)
-    stage_upsert.start(spark, *dirs, glob="*.parquet").awaitTermination()
+    stage_upsert.start(spark, *dirs).awaitTermination()
     for part in parts[2:]:
         os.rename(os.path.join(staged, part), landed / part)
-    stage_upsert.start(spark, *dirs, glob="*.parquet").awaitTermination()
+    stage_upsert.start(spark, *dirs).awaitTermination()
     streamed = stage_upsert.publish(read_latest(spark, str(tmp_path / "state"), stage_upsert.STATE_SCHEMA))
     assert _rows(streamed) == _rows(steam.stage_steam_library(payloads))
