@@ -41,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encode every text; round_trip says whether its ids decode to the same bytes."""
-    same = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decode_ids(encode_texts(docs)).select("doc_id", "source", "lang", "ids", same.alias("round_trip"))
 
 

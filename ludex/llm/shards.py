@@ -112,7 +112,7 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int = 16, seed: int = 11) ->
 
 def shard_report(docs: DataFrame) -> DataFrame:
     """Shard and place of every document, with its size in bytes and a checksum of its text."""
-    text = F.encode(text_or_empty("text"), "UTF-8")
+    text = text_or_empty("text").cast("binary")
     return shuffle_into_shards(docs).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

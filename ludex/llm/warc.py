@@ -122,7 +122,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
     """
     ensure_checkpoint_dir(pages.sparkSession)
     small_batches(pages)
-    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+    payload = F.coalesce("html", F.lit("")).cast("binary")
     told = pages.select("page_id", "url", payload.alias("payload")).withColumn("sha1", F.sha1("payload"))
     first = told.groupBy("sha1").agg(F.min("page_id").alias("first")).withColumnRenamed("sha1", "of")
     linked = told.join(first, F.col("sha1") == F.col("of")).select(
