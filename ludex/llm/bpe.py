@@ -97,7 +97,7 @@ class TreeEncoder:
 
     def decode(self, ids: list[int]) -> bytes:
         if len(ids) <= LEAF:
-            return b"".join(map(self.token.__getitem__, ids))
+            return self.encoding.decode_bytes(ids)
         half = len(ids) // 2
         return self.decode(ids[:half]) + self.decode(ids[half:])
 
