@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import heapq
-import pickle
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -11,8 +10,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Entries of a page, vectors of a tree, and queries that search a tree in one task.
-PAGE, TREE, QUERIES = 64, 8192, 2048
+#: Entries of a page, vectors of a tree, and queries that search a tree in one task. Rows are copied least
+#: when the last two are equal.
+PAGE, TREE, QUERIES = 64, 16384, 16384
 #: Bounds are compared with this much room, so that rounding never drops a candidate.
 ROOM = 1e-6
 
@@ -95,45 +95,37 @@ def scaled(vector: Column, scale: int) -> Column:
     return F.when(vector.isNotNull() & ~odd, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _tree_of(group: pd.DataFrame) -> pd.DataFrame:
-    tree = MetricTree(group["vec_id"].to_numpy(), np.stack(group["vector"]))
-    return pd.DataFrame({"tree": group["tree"].iloc[:1], "size": group["size"].iloc[:1], "pages": [pickle.dumps(tree)]})
-
-
-def _block_of(group: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"block": group["block"].iloc[:1], "size": group["size"].iloc[:1],
-                         "queries": [pickle.dumps((group["vec_id"].to_numpy(), np.stack(group["vector"])))]})
-
-
 def highest_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query the k vectors with the highest inner products.
 
     Both tables hold vec_id and vector (whole numbers). A query's own vec_id is no candidate, ties go to
     the smaller vec_id, and vectors meet queries of their own length only. Null vectors and null ids take
     no part. Of repeated rows each is a candidate. The vectors are dealt by hash into trees of about TREE
-    rows, the queries into blocks, and each block searches each tree; only k rows a query leave a tree.
+    rows, the queries into blocks of about QUERIES, and each block meets each tree in a task of its own;
+    only k rows a query leave it.
     """
-    def dealt(df: DataFrame, name: str, most: int) -> DataFrame:
-        usable = df.filter("vector is not null and vec_id is not null")
+    def dealt(df: DataFrame, name: str, most: int) -> tuple[DataFrame, Column]:
+        """The usable rows with their part (name), and the list of all parts."""
+        usable = df.filter("vec_id is not null and size(vector) > 0")
         parts = max(1, -(-usable.count() // most))
-        return usable.select("vec_id", "vector", F.size("vector").alias("size"),
-                             F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias(name)), parts
+        return (usable.select("vec_id", "vector", F.size("vector").alias("size"),
+                              F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias(name)),
+                F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
 
-    rows, _ = dealt(vectors.filter(F.size("vector") > 0), "tree", TREE)
-    asked, n_blocks = dealt(queries, "block", QUERIES)
-    trees = rows.groupBy("tree", "size").applyInPandas(_tree_of, "tree long, size int, pages binary")
-    blocks = asked.groupBy("block", "size").applyInPandas(_block_of, "block long, size int, queries binary")
+    rows, trees = dealt(vectors, "tree", TREE)
+    asked, blocks = dealt(queries, "block", QUERIES)
 
-    def search(group: pd.DataFrame) -> pd.DataFrame:
+    def search(candidates: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for pages, packed in zip(group["pages"], group["queries"]):
-            tree = pickle.loads(pages)
-            for own, query in zip(*pickle.loads(packed)):
+        if len(candidates) and len(block):
+            tree = MetricTree(candidates["vec_id"].to_numpy(), np.stack(candidates["vector"]))
+            for own, query in zip(block["vec_id"], block["vector"]):
                 found += [(own, -i, score) for score, i in tree.search(query.astype(np.float64), own, k)]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"], dtype="int64")
 
-    met = (trees.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
-           .join(blocks, ["block", "size"]).groupBy("tree", "size", "block")
+    keys = ["tree", "block", "size"]
+    met = (rows.withColumn("block", F.explode(blocks)).groupBy(*keys)
+           .cogroup(asked.withColumn("tree", F.explode(trees)).groupBy(*keys))
            .applyInPandas(search, "query_id long, vec_id long, score long"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return met.withColumn("rank", place).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

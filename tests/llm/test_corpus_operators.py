@@ -87,6 +87,7 @@ def test_clean_text_and_odd_rows_hold_no_personal_data(docs, no_docs):
 
 def test_top_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "TREE", 150)
+    monkeypatch.setattr(topk, "QUERIES", 4)
     monkeypatch.setattr(topk, "PAGE", 8)
     rng = np.random.default_rng(0)
     vectors = [v.tolist() for v in rng.normal(0, 0.2, (400, 8))] + [[0.25] * 8] * 30
