@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 #: Entries of a page, vectors of a tree, and queries that search a tree in one task. Rows are copied least
 #: when the last two are equal.
-PAGE, TREE, QUERIES = 64, 16384, 16384
+PAGE, TREE, QUERIES = 256, 16384, 16384
 #: Bounds are compared with this much room, so that rounding never drops a candidate.
 ROOM = 1e-6
 
@@ -74,6 +74,9 @@ class MetricTree:
             if node.radii is None:
                 rows = node.entries[near]
                 scores = self.vectors[rows] @ query
+                if len(best) == k:
+                    better = scores >= best[0][0]
+                    rows, scores = rows[better], scores[better]
                 for score, i in zip(scores.astype(np.int64).tolist(), self.ids[rows].tolist()):
                     if i != own and (len(best) < k or (score, -i) > best[0]):
                         (heapq.heappush if len(best) < k else heapq.heapreplace)(best, (score, -i))
