@@ -163,7 +163,9 @@ def read_records(index: DataFrame) -> DataFrame:
                 yield pd.DataFrame([parse_record(content[a:a + n]) for a, n in zip(rows["start"], rows["length"])]).astype(
                     {"refers_to": "Int64"})
 
-    return (index.repartition("archive", "frame").sortWithinPartitions("archive", "frame").mapInPandas(
+    # A set number of tasks, as adaptive execution would join them by the size of the index, not of the records.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (index.repartition(tasks, "archive", "frame").sortWithinPartitions("archive", "frame").mapInPandas(
         read, "page_id long, record_type string, refers_to long, url string, payload binary, payload_bytes long, "
               "payload_digest string"))
 
