@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludex.llm.columns import small_batches
+from ludex.llm.columns import small_batches, text_or_empty
 from ludex.llm.components import connected_components
 from ludex.session import ensure_checkpoint_dir
 
@@ -110,16 +110,9 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
             .mapInPandas(_links_of_buckets(radius), "a long, b long").distinct())
 
 
-def near_duplicates(docs: DataFrame, words_each: int = 3, radius: int = 3) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every document.
-
-    Fingerprints that differ in radius bits at most are linked; component_id is the smallest doc_id that
-    can be reached over links. Only distinct fingerprints are compared, so copies cost nothing.
-    A null or blank text has fingerprint 0 and is linked like any other. Repeated rows each get their
-    row. Rows without doc_id get a fingerprint but no part in the links; their component_id is null.
-    """
+def _grouped(docs: DataFrame, words_each: int, radius: int) -> DataFrame:
+    """(doc_id, text_hash, print, group, component_id) for every document; group names a set of linked fingerprints."""
     ensure_checkpoint_dir(docs.sparkSession)
-
     small_batches(docs)
 
     @F.pandas_udf("long")
@@ -127,14 +120,32 @@ def near_duplicates(docs: DataFrame, words_each: int = 3, radius: int = 3) -> Da
         return pd.Series([fingerprint(t, words_each) for t in texts], dtype="int64")
 
     # Kept, because the texts are needed no more and the steps below read this several times.
-    printed = docs.select("doc_id", prints("text").alias("print")).checkpoint()
-    nodes = printed.filter("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("node"))
-    components = connected_components(fingerprint_links(nodes, radius))
-    classes = (nodes.join(components, "node", "left")
-               .select(F.col("print").alias("of"), F.coalesce("component", "node").alias("component")))
-    return printed.join(classes, F.col("print") == F.col("of"), "left").select(
-        "doc_id", hex_digits(F.col("print")).alias("fingerprint"),
-        F.when(F.col("doc_id").isNotNull(), F.col("component")).alias("component_id"))
+    printed = docs.select("doc_id", text_hash().alias("text_hash"), prints("text").alias("print")).checkpoint()
+    # A fingerprint is its own node: rows that share a doc_id by mistake aren't linked by it.
+    nodes = printed.filter("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("least"))
+    components = connected_components(fingerprint_links(nodes.select("print", F.col("print").alias("node")), radius))
+    grouped = nodes.join(components, F.col("print") == F.col("node"), "left").select(
+        F.col("print").alias("of"), "least", F.coalesce("component", "print").alias("group"))
+    smallest = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
+    return (printed.join(grouped.join(smallest, "group"), F.col("print") == F.col("of"), "left")
+            .select("doc_id", "text_hash", "print", "group",
+                    F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
+
+
+def text_hash() -> Column:
+    return F.xxhash64(text_or_empty("text"))
+
+
+def near_duplicates(docs: DataFrame, words_each: int = 3, radius: int = 3) -> DataFrame:
+    """(doc_id, fingerprint, component_id) for every document.
+
+    Fingerprints that differ in radius bits at most are linked; component_id is the smallest doc_id that
+    can be reached over links. Only distinct fingerprints are compared, so copies cost nothing.
+    A null or blank text has fingerprint 0 and is linked like any other. Repeated rows each get their
+    row. Rows without doc_id get a fingerprint but no part in the links; their component_id is null.
+    """
+    return _grouped(docs, words_each, radius).select(
+        "doc_id", hex_digits(F.col("print")).alias("fingerprint"), "component_id")
 
 
 def hex_digits(value: Column) -> Column:
@@ -144,8 +155,13 @@ def hex_digits(value: Column) -> Column:
 def keep_one_of_each(docs: DataFrame, words_each: int = 3, radius: int = 3) -> DataFrame:
     """The documents without near duplicates: of each group the one with the smallest doc_id.
 
-    Rows without doc_id stay as they are.
+    Different texts under one doc_id count as documents of their own; of repeated rows one stays. Rows
+    without doc_id stay as they are.
     """
-    kept = near_duplicates(docs, words_each, radius).filter("doc_id = component_id").select("doc_id")
-    return (docs.filter("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = (_grouped(docs, words_each, radius).filter("doc_id = component_id")
+            .groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+            .select("first.doc_id", F.col("first.text_hash").alias("__text_hash")))
+    keys = ["doc_id", "__text_hash"]
+    return (docs.filter("doc_id is not null").withColumn("__text_hash", text_hash())
+            .join(kept, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
             .unionByName(docs.filter("doc_id is null")))

@@ -130,14 +130,17 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
+def known_labels(labels: DataFrame) -> DataFrame:
+    return labels.filter(~held_out(F.col("doc_id")))
+
+
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score and verdict for every document, by a model that saw no held-out label."""
-    model = train(docs, labels.filter(~held_out(F.col("doc_id"))))
-    return score_toxicity(docs.select("doc_id", "text"), model).select(
+    return score_toxicity(docs.select("doc_id", "text"), train(docs, known_labels(labels))).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below threshold."""
-    return score_toxicity(docs, train(docs, labels)).filter(F.col("toxicity") < threshold).select(*docs.columns)
+    """The documents that score below threshold, by a model that saw no held-out label."""
+    return score_toxicity(docs, train(docs, known_labels(labels))).filter(F.col("toxicity") < threshold).select(*docs.columns)

@@ -267,6 +267,19 @@ def test_near_duplicates_equal_all_pairs(spark, docs, no_docs, texts):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_texts_sharing_an_id_are_documents_of_their_own(spark):
+    one, other = (" ".join(f"{w}{i}" for i in range(60)) for w in ("river", "stone"))
+    rows = [(1, one, 0), (1, other, 0), (1, other, 0), (2, one, 5), (3, other + " end", 5), (None, one, 1), (None, one, 1)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, print int")
+    kept = [(r.doc_id, r.text, r.print) for r in simhash.keep_one_of_each(df).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one, 0), (1, other, 0), (None, one, 1), (None, one, 1)]
+                                           + [(3, other + " end", 5)] * (simhash_distance(other, other + " end") > 3), key=str)
+
+
+def simhash_distance(a, b):
+    return (brute_fingerprint(a) ^ brute_fingerprint(b)).bit_count()
+
+
 def test_links_of_large_buckets_are_whole(spark, monkeypatch):
     """Chains of close fingerprints, with buckets that have to be split."""
     monkeypatch.setattr(simhash, "BLOCK", 8)
