@@ -17,7 +17,7 @@ from ludex.plans.model import Model, join_entities
 from ludex.plans.registry import registry_rows
 from ludex.sources import catalog, gog, psn, steam, switch, xbox
 from ludex.sources import payloads as P
-from ludex.sources.tables import PURCHASES_SCHEMA, load_inputs, stream_source, table_path
+from ludex.sources.tables import PURCHASES_SCHEMA, SCHEMAS, load_inputs, read_table, stream_source, table_path
 from ludex.operators.evolve import read_snapshots
 from ludex.streaming import pref_stream, stage_upsert
 from ludex.streaming.state import run_folder
@@ -438,6 +438,20 @@ def merged_entries(spark, root):
     return merges.merged_entries(_model(spark, root))
 
 
+def _all_merge_requests(spark, root):
+    """Single requests and those made in sessions."""
+    followups = spark.read.schema(SCHEMAS["merge_requests"]).parquet(table_path(root, "merge_followups"))
+    return read_table(spark, root, "merge_requests").unionByName(followups)
+
+
+def entity_header(spark, root):
+    return merges.entity_header(_canonical(spark, root), _all_merge_requests(spark, root))
+
+
+def merged_grid(spark, root):
+    return merges.merged_grid(_canonical(spark, root), _all_merge_requests(spark, root))
+
+
 # ---- streams ---------------------------------------------------------------------------------
 def stream_stage_upsert(spark, root):
     return stage_upsert.stream_stage_upsert(spark, root)

@@ -1,176 +1,207 @@
 """Users' merge and unmerge requests applied to the entity model in time order.
 
-A merge folds entity B into entity A (or A into B): the survivor is the entity with more
-links (ties: the earlier created one); the title is the trimmed preferred title when given,
-else the survivor's; cover and catalogue id are the survivor's, else the other's. Genres,
-availability and preferences of the discarded entity move to the survivor, whose own rows
-win; the discarded entity keeps its links and points at the survivor (merged_into). An
-unmerge clears merged_into only when it names the current parent. Requests naming an
-unknown link, or the same entity twice, are rejected with a reason.
-
-Requests of one account depend on each other, so round k applies the k-th request of every
-account at once, set-wise; the number of rounds is the largest request count of any account,
-not the number of requests. Each round's state is checkpointed.
+A request names two entries by a link each. A merge folds the topmost entry above one of them
+into that above the other: the survivor has more links of its own (ties: the earlier created
+one); its title is the trimmed preferred title when given, else its own; cover and catalogue
+id are its own, else the other's. Genres, availability and preferences move to the survivor,
+whose own rows win; the other entry keeps its links and points at the survivor (merged_into).
+An unmerge, naming the two sides in either order, undoes the merge that brought them together;
+what had moved stays with the survivor. Requests that name an unknown link, that merge an
+entry with itself or that unmerge entries which aren't merged are rejected with a reason.
+
+Only requests that touch the same entries depend on each other. They form the connected
+components of the graph with a link per request; each component is worked off by itself, so
+an account with very many requests is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from types import SimpleNamespace
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludex.operators.components import connected_components
 from ludex.plans.model import Model
+from ludex.plans.views import grid_view
+
+_FACTS = ("title", "cover_url", "catalog_id", "n_links", "rank", "ext")
+_RESULT = ("request_id long, reason string, survivor_id long, other_id long, entity_id long, title string, "
+           "cover_url string, catalog_id string, merged_into long, top_id long, holder_id long, place int")
 
 
 @dataclass
 class MergeState:
-    entities: DataFrame      # account_id, entity_id, title, cover_url, catalog_id, merged_into, first_order
-    links: DataFrame         # account_id, platform, external_id, entity_id
+    entities: DataFrame      # account_id, entity_id, entry, title, cover_url, catalog_id, merged_into, top_id
+    links: DataFrame         # account_id, platform, external_id, catalog_id, entity_id, top_id
     genres: DataFrame        # account_id, entity_id, genre
     availability: DataFrame  # account_id, entity_id, target_platform, available, external_id, checked_at
     prefs: DataFrame         # account_id, entity_id, rating, hidden, updated_at
     outcomes: DataFrame      # request_id, account_id, action, status, reason, survivor_id, other_id
 
 
-def initial_state(model: Model) -> MergeState:
-    eid = F.xxhash64("account_id", "title")
-    ents = model.entities.select("account_id", eid.alias("entity_id"), "title", "cover_url", "catalog_id",
-                                 F.lit(None).cast("bigint").alias("merged_into"), "first_order")
-    by_title = F.xxhash64("account_id", "entity_title")
-    spark = model.inputs.payloads.sparkSession
+def _work_off(requests: pd.DataFrame) -> pd.DataFrame:
+    """Apply requests that depend on each other: one row per request, then one per entry named."""
+    ordered = requests.sort_values(["requested_at", "request_id"]).astype(object)
+    rows = ordered.where(ordered.notna(), None).to_dict("records")
+    entries = {r[f"{side}_id"]: {c: r[f"{side}_{c}"] for c in _FACTS} for r in rows for side in "ab"}
+    parent: dict[int, tuple[int, int]] = {}  # entry -> (survivor, number of the merge)
+    held = {e: [e] for e in entries}  # whose genres, availability and preferences an entry has; the first win
+    out = []
+
+    def upwards(entry: int) -> list[int]:
+        line = [entry]
+        while line[-1] in parent:
+            line.append(parent[line[-1]][0])
+        return line
+
+    for number, r in enumerate(rows):
+        a, b = upwards(r["a_id"]), upwards(r["b_id"])
+        reason = survivor = other = None
+        if r["action"] == "merge" and a[-1] == b[-1]:
+            reason = "same_entity"
+        elif r["action"] == "merge":
+            survivor, other = sorted((a[-1], b[-1]), key=lambda e: (
+                -entries[e]["n_links"], entries[e]["rank"], entries[e]["ext"]))
+            kept, gone = entries[survivor], entries[other]
+            kept["title"] = (r["preferred_title"] or "").strip() or kept["title"]
+            for c in ("cover_url", "catalog_id"):
+                kept[c] = kept[c] or gone[c] or None
+            held[survivor] += held[other]
+            held[other] = []
+            parent[other] = survivor, number
+        elif r["action"] == "unmerge":
+            above_b = set(b)
+            shared = next((e for e in a if e in above_b), None)
+            below = [line[line.index(shared) - 1] for line in (a, b) if shared is not None and line[0] != shared]
+            if below:
+                other = max(below, key=lambda e: parent[e][1])
+                survivor = parent.pop(other)[0]
+            else:
+                reason = "not_merged"
+        else:
+            reason = "unknown_action"
+        out.append({"request_id": r["request_id"], "reason": reason, "survivor_id": survivor, "other_id": other})
+    for holder, owners in held.items():
+        for place, e in enumerate(owners):
+            facts = {c: entries[e][c] for c in ("title", "cover_url", "catalog_id")}
+            out.append({"entity_id": e, **facts, "merged_into": parent.get(e, (None,))[0], "top_id": upwards(e)[-1],
+                        "holder_id": holder, "place": place})
+    columns = [c.split()[0] for c in _RESULT.split(", ")]
+    return pd.DataFrame([[row.get(c) for c in columns] for row in out], columns=columns, dtype=object)
+
+
+def apply_merge_requests(model: Model, requests: DataFrame | None = None) -> MergeState:
+    """The entity model after all requests (default: the model's own), taken in (requested_at, request_id) order."""
+    requests = (model.inputs.merge_requests if requests is None else requests).dropDuplicates(["request_id"])
+    by_title = F.xxhash64("account_id", "entity_title").alias("entity_id")
+    links = model.links.select("account_id", "platform", "external_id", "catalog_id", "order", by_title)
+    named = links.groupBy("entity_id").agg(
+        F.count(F.lit(1)).alias("n_links"), F.min_by(F.concat_ws(":", "platform", "external_id"), "order").alias("entry"))
+    entities = model.entities.select(
+        "account_id", F.xxhash64("account_id", "title").alias("entity_id"), "title", "cover_url", "catalog_id",
+        F.col("first_order.rank").alias("rank"), F.col("first_order.ext").alias("ext")).join(named, "entity_id")
+
+    def side(s: str) -> DataFrame:
+        return links.select("account_id", F.col("platform").alias(f"{s}_platform"),
+                            F.col("external_id").alias(f"{s}_external_id"), F.col("entity_id").alias(f"{s}_id"))
+
+    def facts(s: str) -> DataFrame:
+        text = entities.withColumn("catalog_id", F.col("catalog_id").cast("string"))  # pandas has no nullable long
+        return text.select(F.col("entity_id").alias(f"{s}_id"), *[F.col(c).alias(f"{s}_{c}") for c in _FACTS])
+
+    asked = (requests.join(side("a"), ["account_id", "a_platform", "a_external_id"], "left")
+             .join(side("b"), ["account_id", "b_platform", "b_external_id"], "left")
+             .select("request_id", "account_id", "action", "preferred_title", "requested_at", "a_id", "b_id").checkpoint())
+    known = asked.where(F.col("a_id").isNotNull() & F.col("b_id").isNotNull())
+    groups = connected_components(known.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
+    done = (known.join(groups, F.col("a_id") == F.col("node"), "left")
+            .withColumn("component", F.coalesce("component", "a_id")).drop("node")
+            .join(facts("a"), "a_id").join(facts("b"), "b_id")
+            .groupBy("component").applyInPandas(_work_off, _RESULT).checkpoint())
+
+    decided = done.where(F.col("request_id").isNotNull()).select("request_id", "reason", "survivor_id", "other_id")
+    reason = F.when(F.col("a_id").isNull() | F.col("b_id").isNull(), F.lit("unknown_link")).otherwise(F.col("reason"))
+    outcomes = (asked.join(decided, "request_id", "left").withColumn("reason", reason)
+                .select("request_id", "account_id", "action",
+                        F.when(F.col("reason").isNull(), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
+                        "reason", "survivor_id", "other_id"))
+
+    touched = done.where(F.col("entity_id").isNotNull())
+    changed = touched.select("entity_id", "merged_into", "top_id", F.struct(
+        "title", "cover_url", F.col("catalog_id").cast("bigint").alias("catalog_id")).alias("new"))
+    entities = entities.join(changed, "entity_id", "left").select(
+        "account_id", "entity_id", "entry",
+        *[F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c)
+          for c in ("title", "cover_url", "catalog_id")],
+        "merged_into", F.coalesce("top_id", "entity_id").alias("top_id"))
+    links = links.drop("order").join(touched.select("entity_id", "top_id"), "entity_id", "left").withColumn(
+        "top_id", F.coalesce("top_id", "entity_id"))
+
+    def moved(table: DataFrame) -> DataFrame:
+        """Rows under the entry that holds them now; place tells which win."""
+        return (table.withColumn("entity_id", by_title).drop("entity_title")
+                .join(touched.select("entity_id", "holder_id", "place"), "entity_id", "left")
+                .withColumn("entity_id", F.coalesce("holder_id", "entity_id"))
+                .withColumn("place", F.coalesce("place", F.lit(0))).drop("holder_id"))
+
+    def first_of(table: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+        return (moved(table).groupBy("account_id", "entity_id", *keys)
+                .agg(F.min_by(F.struct(*columns), "place").alias("row")).select("account_id", "entity_id", *keys, "row.*"))
+
     return MergeState(
-        entities=ents,
-        links=model.links.select("account_id", "platform", "external_id", by_title.alias("entity_id")),
-        genres=model.genres.select("account_id", by_title.alias("entity_id"), "genre"),
-        availability=model.availability.select("account_id", by_title.alias("entity_id"), "target_platform",
-                                               "available", "external_id", "checked_at"),
-        prefs=model.prefs.select("account_id", by_title.alias("entity_id"), "rating", "hidden", "updated_at"),
-        outcomes=spark.createDataFrame([], "request_id bigint, account_id bigint, action string, status string, "
-                                           "reason string, survivor_id bigint, other_id bigint"),
-    )
-
-
-def _resolve(requests: DataFrame, state: MergeState) -> DataFrame:
-    links = state.links
-    a = links.select("account_id", F.col("platform").alias("a_platform"),
-                     F.col("external_id").alias("a_external_id"), F.col("entity_id").alias("a_id"))
-    b = links.select("account_id", F.col("platform").alias("b_platform"),
-                     F.col("external_id").alias("b_external_id"), F.col("entity_id").alias("b_id"))
-    return (requests.join(a, ["account_id", "a_platform", "a_external_id"], "left")
-            .join(b, ["account_id", "b_platform", "b_external_id"], "left"))
-
-
-def _apply_round(requests: DataFrame, state: MergeState) -> MergeState:
-    req = _resolve(requests, state)
-    ents = state.entities
-    counts = state.links.groupBy("account_id", "entity_id").agg(F.count(F.lit(1)).alias("n_links"))
-    info = ents.join(counts, ["account_id", "entity_id"], "left").select(
-        "account_id", "entity_id", "title", "cover_url", "catalog_id", "merged_into", "first_order",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
-
-    def side(prefix):
-        return info.select("account_id", *[F.col(c).alias(f"{prefix}_{c}") for c in info.columns[1:]])
-
-    ea = side("ea").withColumnRenamed("ea_entity_id", "a_id")
-    eb = side("eb").withColumnRenamed("eb_entity_id", "b_id")
-    req = req.join(ea, ["account_id", "a_id"], "left").join(eb, ["account_id", "b_id"], "left")
-    is_merge = F.col("action") == "merge"
-    reason = (F.when(F.col("a_id").isNull() | F.col("b_id").isNull(), F.lit("unknown_link"))
-              .when(~F.col("action").isin("merge", "unmerge"), F.lit("unknown_action"))
-              .when(is_merge & (F.col("a_id") == F.col("b_id")), F.lit("same_entity"))
-              .when(~is_merge & ~F.coalesce(F.col("ea_merged_into") == F.col("b_id"), F.lit(False)),
-                    F.lit("not_merged")))
-    a_wins = ((F.col("ea_n_links") > F.col("eb_n_links"))
-              | ((F.col("ea_n_links") == F.col("eb_n_links")) & (F.col("ea_first_order") <= F.col("eb_first_order"))))
-    req = req.withColumn("reason", reason).withColumn(
-        "survivor_id", F.when(is_merge, F.when(a_wins, F.col("a_id")).otherwise(F.col("b_id")))
-        .otherwise(F.col("b_id"))).withColumn(
-        "other_id", F.when(is_merge, F.when(a_wins, F.col("b_id")).otherwise(F.col("a_id")))
-        .otherwise(F.col("a_id")))
-
-    def pick(c):
-        return F.when(a_wins, F.col(f"ea_{c}")).otherwise(F.col(f"eb_{c}"))
-
-    def other(c):
-        return F.when(a_wins, F.col(f"eb_{c}")).otherwise(F.col(f"ea_{c}"))
-
-    preferred = F.regexp_replace(F.col("preferred_title"), r"^\s+|\s+$", "")
-    merges = (req.where(F.col("reason").isNull() & is_merge)
-              .select("account_id", "survivor_id", "other_id",
-                      F.coalesce(F.nullif(preferred, F.lit("")), pick("title")).alias("new_title"),
-                      F.coalesce(F.nullif(pick("cover_url"), F.lit("")), F.nullif(other("cover_url"), F.lit("")))
-                      .alias("new_cover"),
-                      F.coalesce(pick("catalog_id"), other("catalog_id")).alias("new_catalog")))
-    unmerges = req.where(F.col("reason").isNull() & ~is_merge).select("account_id", F.col("a_id").alias("child"))
-
-    key = ["account_id", "entity_id"]
-    surv = merges.select("account_id", F.col("survivor_id").alias("entity_id"), "new_title", "new_cover", "new_catalog")
-    disc = merges.select("account_id", F.col("other_id").alias("entity_id"), F.col("survivor_id").alias("parent"))
-    freed = unmerges.select("account_id", F.col("child").alias("entity_id"), F.lit(True).alias("freed"))
-    ents = (ents.join(surv, key, "left").join(disc, key, "left").join(freed, key, "left")
-            .select(*key,
-                    F.coalesce("new_title", "title").alias("title"),
-                    F.when(F.col("new_title").isNotNull(), F.col("new_cover")).otherwise(F.col("cover_url"))
-                    .alias("cover_url"),
-                    F.when(F.col("new_title").isNotNull(), F.col("new_catalog")).otherwise(F.col("catalog_id"))
-                    .alias("catalog_id"),
-                    F.when(F.col("freed"), F.lit(None).cast("bigint"))
-                    .otherwise(F.coalesce("parent", "merged_into")).alias("merged_into"),
-                    "first_order"))
-
-    moved = disc.select("account_id", "entity_id", "parent")
-
-    def move(df: DataFrame, extra_key: list[str]) -> DataFrame:
-        """Rows of discarded entities re-keyed to their survivor; the survivor's own rows win."""
-        re_keyed = (df.join(moved, key, "left")
-                    .withColumn("own", F.col("parent").isNull())
-                    .withColumn("entity_id", F.coalesce("parent", "entity_id")).drop("parent"))
-        w = Window.partitionBy(*key, *extra_key).orderBy(F.col("own").desc())
-        return re_keyed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "own")
-
-    genres = move(state.genres, ["genre"])
-    availability = move(state.availability, ["target_platform"])
-    prefs = move(state.prefs, [])
-    outcomes = state.outcomes.unionByName(req.select(
-        "request_id", "account_id", "action",
-        F.when(F.col("reason").isNull(), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
-        "reason", "survivor_id", "other_id"))
-    return MergeState(ents.checkpoint(), state.links, genres.checkpoint(), availability.checkpoint(),
-                      prefs.checkpoint(), outcomes.checkpoint())
-
-
-def apply_merge_requests(model: Model) -> MergeState:
-    """Apply every account's requests in (requested_at, request_id) order."""
-    ranked = model.inputs.merge_requests.withColumn("k", F.row_number().over(
-        Window.partitionBy("account_id").orderBy("requested_at", "request_id"))).checkpoint()
-    rounds = ranked.agg(F.max("k")).first()[0] or 0
-    state = initial_state(model)
-    for k in range(1, rounds + 1):
-        state = _apply_round(ranked.where(F.col("k") == k).drop("k"), state)
-    return state
+        entities=entities, links=links,
+        genres=moved(model.genres).select("account_id", "entity_id", "genre").distinct(),
+        availability=first_of(model.availability, ["target_platform"], ["available", "external_id", "checked_at"]),
+        prefs=first_of(model.prefs, [], ["rating", "hidden", "updated_at"]), outcomes=outcomes)
 
 
 def merge_outcomes(model: Model) -> DataFrame:
     """One row per request: applied or rejected with reason, and the survivor's resulting title."""
     state = apply_merge_requests(model)
-    titles = state.entities.select("account_id", F.col("entity_id").alias("survivor_id"),
-                                   F.col("title").alias("survivor_title"))
-    return (state.outcomes.join(titles, ["account_id", "survivor_id"], "left")
-            .select("request_id", "account_id", "action", "status", "reason",
-                    F.when(F.col("status") == "applied", F.col("survivor_title")).alias("survivor_title")))
+    titles = state.entities.select(F.col("entity_id").alias("survivor_id"), F.col("title").alias("survivor_title"))
+    return (state.outcomes.join(titles, "survivor_id", "left")
+            .select("request_id", "account_id", "action", "status", "reason", "survivor_title"))
 
 
 def merged_entries(model: Model) -> DataFrame:
-    """Per entity, the entries merged into it with their platforms."""
+    """Per free entity, all entries below it, merged directly or not, with their platforms."""
     state = apply_merge_requests(model)
-    ents = state.entities
-    parents = ents.select("account_id", F.col("entity_id").alias("merged_into"),
-                          F.col("title").alias("entity_title"))
-    child_platforms = state.links.groupBy("account_id", "entity_id").agg(
-        F.array_sort(F.collect_set("platform")).alias("platforms"))
-    return (ents.where(F.col("merged_into").isNotNull())
-            .join(child_platforms, ["account_id", "entity_id"], "left")
-            .join(parents, ["account_id", "merged_into"])
-            .select("account_id", "entity_title", F.col("title").alias("child_title"),
-                    F.coalesce("platforms", F.array().cast("array<string>")).alias("child_platforms")))
+    tops = state.entities.select(F.col("entity_id").alias("top_id"), F.col("title").alias("entity_title"))
+    platforms = state.links.groupBy("entity_id").agg(F.array_sort(F.collect_set("platform")).alias("child_platforms"))
+    return (state.entities.where(F.col("merged_into").isNotNull())
+            .join(platforms, "entity_id").join(tops, "top_id")
+            .select("account_id", "entity_title", F.col("title").alias("child_title"), "child_platforms"))
+
+
+def entity_header(model: Model, requests: DataFrame | None = None) -> DataFrame:
+    """Header of each free entity's detail page, with the links of all entries below it."""
+    state = apply_merge_requests(model, requests)
+    names = F.array_sort(F.collect_set(F.concat_ws(":", "platform", "external_id"))).alias("links")
+    links = state.links.groupBy(F.col("top_id").alias("entity_id")).agg(names)
+    return (state.entities.where(F.col("merged_into").isNull()).join(links, "entity_id")
+            .select("account_id", "entry", "title", "cover_url", "catalog_id", "links"))
+
+
+def merged_grid(model: Model, requests: DataFrame | None = None) -> DataFrame:
+    """The grid view after users' merges: every link counts for the topmost entry above its own.
+
+    entry names an entity by its first link, as titles may repeat after merges.
+    """
+    state = apply_merge_requests(model, requests)
+
+    def keyed(table: DataFrame, key: str = "entity_id", name: str = "entity_title") -> DataFrame:
+        """The view joins on titles; here ids stand in for them."""
+        return table.withColumn(name, F.col(key).cast("string"))
+
+    merged = SimpleNamespace(
+        links=keyed(state.links, "top_id"), library=model.library, achievements=model.achievements,
+        wishlist=model.wishlist, stg_psn_library=model.stg_psn_library, genres=keyed(state.genres),
+        availability=keyed(state.availability), prefs=keyed(state.prefs), entities=keyed(state.entities, name="title"))
+    grid = grid_view(merged).withColumnRenamed("title", "_id")
+    names = state.entities.select(F.col("entity_id").cast("string").alias("_id"), "entry", "title")
+    columns = [c for c in grid.columns if c not in ("account_id", "_id")]
+    return (grid.join(names, "_id").select("account_id", "entry", "title", *columns)
+            .orderBy(F.col("playtime_mins").desc_nulls_last(), "account_id", "entry"))

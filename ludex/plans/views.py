@@ -99,7 +99,7 @@ def grid_view(model: Model, show_hidden: bool = False, enabled: DataFrame | None
         F.coalesce("on_steam", F.lit(False)).alias("available_on_steam"),
         F.coalesce("on_gog", F.lit(False)).alias("available_on_gog"),
         "rating", hidden.alias("hidden"), F.col("catalog_id").isNotNull().alias("has_igdb"))
-        .orderBy("account_id", F.col("playtime_mins").desc_nulls_last(), "title"))
+        .orderBy(F.col("playtime_mins").desc_nulls_last(), "account_id", "title"))
 
 
 def _steam_stage_facts(model: Model) -> DataFrame:
@@ -178,7 +178,7 @@ def list_view(model: Model, platform: str | None = None, columns: tuple[str, ...
         out = out.where(F.col("rating") == rating)
     return (out.select("account_id", F.col("entity_title").alias("title"), "platforms", "rating",
                        hidden.alias("hidden"), *cols, F.col("catalog_id").isNotNull().alias("matched"))
-            .orderBy("account_id", F.lower("title"), "title"))
+            .orderBy(F.lower("title"), "title", "account_id"))
 
 
 # ---- detail parts ------------------------------------------------------------------------

@@ -1,56 +1,86 @@
-"""Merge and unmerge requests applied in rounds on a small made-up entity state."""
+"""Merge and unmerge requests on a small made-up entity model, and the laws of the merged views."""
 
 import datetime as dt
+import os
+from types import SimpleNamespace
 
-from pyspark.sql import functions as F
-
-from ludex.plans.merges import MergeState, _apply_round
-
-
-def _state(spark):
-    ents = spark.createDataFrame(
-        [(1, 10, "Alpha", None, None, (1, "a")), (1, 20, "alpha ", "c.jpg", 77, (2, "b")),
-         (1, 30, "Gamma", None, None, (3, "c"))],
-        "account_id long, entity_id long, title string, cover_url string, catalog_id long, "
-        "first_order struct<rank:int, ext:string>").withColumn("merged_into", F.lit(None).cast("bigint"))
-    links = spark.createDataFrame(
-        [(1, "steam", "1", 10), (1, "gog", "9", 10), (1, "psn", "P", 20), (1, "xbox", "X", 30)],
-        "account_id long, platform string, external_id string, entity_id long")
-    genres = spark.createDataFrame([(1, 10, "RPG"), (1, 20, "RPG"), (1, 20, "Indie")],
-                                   "account_id long, entity_id long, genre string")
-    avail = spark.createDataFrame([(1, 20, "gog", True, "g1", dt.datetime(2026, 1, 1))],
-                                  "account_id long, entity_id long, target_platform string, available boolean, "
-                                  "external_id string, checked_at timestamp")
-    prefs = spark.createDataFrame([(1, 20, "up", False, dt.datetime(2025, 1, 1))],
-                                  "account_id long, entity_id long, rating string, hidden boolean, updated_at timestamp")
-    outcomes = spark.createDataFrame([], "request_id bigint, account_id bigint, action string, status string, "
-                                         "reason string, survivor_id bigint, other_id bigint")
-    return MergeState(ents.select("account_id", "entity_id", "title", "cover_url", "catalog_id", "merged_into",
-                                  "first_order"), links, genres, avail, prefs, outcomes)
-
-
-def _request(spark, rid, action, a, b, preferred=None):
+from ludex import jobs
+from ludex.plans.merges import apply_merge_requests
+
+
+def _model(spark):
+    order = "struct<rank:int, ext:string>"
+    return SimpleNamespace(
+        entities=spark.createDataFrame(
+            [(1, "Alpha", None, None, (1, "1")), (1, "alpha ", "c.jpg", 77, (3, "P")), (1, "Gamma", None, None, (5, "X"))],
+            f"account_id long, title string, cover_url string, catalog_id long, first_order {order}"),
+        links=spark.createDataFrame(
+            [(1, "steam", "1", None, "Alpha", (1, "1")), (1, "gog", "9", None, "Alpha", (2, "9")),
+             (1, "psn", "P", 77, "alpha ", (3, "P")), (1, "xbox", "X", None, "Gamma", (5, "X"))],
+            f"account_id long, platform string, external_id string, catalog_id long, entity_title string, order {order}"),
+        genres=spark.createDataFrame([(1, "Alpha", "RPG"), (1, "alpha ", "RPG"), (1, "alpha ", "Indie")],
+                                     "account_id long, entity_title string, genre string"),
+        availability=spark.createDataFrame(
+            [(1, "alpha ", "gog", True, "g1", dt.datetime(2026, 1, 1))],
+            "account_id long, entity_title string, target_platform string, available boolean, external_id string, "
+            "checked_at timestamp"),
+        prefs=spark.createDataFrame(
+            [(1, "alpha ", "up", False, dt.datetime(2025, 1, 1))],
+            "account_id long, entity_title string, rating string, hidden boolean, updated_at timestamp"))
+
+
+def _requests(spark, *rows):
+    """Rows of (action, a, b, preferred title), a day apart."""
     return spark.createDataFrame(
-        [(rid, 1, action, a[0], a[1], b[0], b[1], preferred, dt.datetime(2025, 1, rid))],
+        [(i, 1, action, *a, *b, preferred, dt.datetime(2025, 1, i)) for i, (action, a, b, preferred) in enumerate(rows, 1)],
         "request_id long, account_id long, action string, a_platform string, a_external_id string, "
         "b_platform string, b_external_id string, preferred_title string, requested_at timestamp")
 
 
+ALPHA, OTHER, GAMMA = ("steam", "1"), ("psn", "P"), ("xbox", "X")
+MERGE = ("merge", OTHER, ALPHA, "  Alpha Prime ")
+
+
+def _entities(state):
+    rows = state.entities.collect()
+    names = {r.entity_id: r.entry for r in rows}
+    return {r.entry: r for r in rows}, names
+
+
 def test_merge_then_unmerge_and_rejects(spark):
-    s = _apply_round(_request(spark, 1, "merge", ("psn", "P"), ("steam", "1"), "  Alpha Prime "), _state(spark))
-    ents = {r.entity_id: r for r in s.entities.collect()}
-    assert ents[10].title == "Alpha Prime" and ents[10].cover_url == "c.jpg" and ents[10].catalog_id == 77
-    assert ents[20].merged_into == 10
-    assert sorted((r.entity_id, r.genre) for r in s.genres.collect()) == [(10, "Indie"), (10, "RPG")]
-    assert [(r.entity_id, r.target_platform) for r in s.availability.collect()] == [(10, "gog")]
-    assert [(r.entity_id, r.rating) for r in s.prefs.collect()] == [(10, "up")]
-
-    s = _apply_round(_request(spark, 2, "unmerge", ("psn", "P"), ("xbox", "X")), s)
-    s = _apply_round(_request(spark, 3, "unmerge", ("psn", "P"), ("steam", "1")), s)
-    s = _apply_round(_request(spark, 4, "merge", ("xbox", "X"), ("xbox", "X")), s)
-    s = _apply_round(_request(spark, 5, "merge", ("xbox", "nope"), ("steam", "1")), s)
-    ents = {r.entity_id: r for r in s.entities.collect()}
-    assert ents[20].merged_into is None
+    s = apply_merge_requests(_model(spark), _requests(spark, MERGE))
+    ents, names = _entities(s)
+    alpha = ents["steam:1"]
+    assert alpha.title == "Alpha Prime" and alpha.cover_url == "c.jpg" and alpha.catalog_id == 77
+    assert names[ents["psn:P"].merged_into] == "steam:1"
+    assert sorted((names[r.entity_id], r.genre) for r in s.genres.collect()) == [("steam:1", "Indie"), ("steam:1", "RPG")]
+    assert [(names[r.entity_id], r.target_platform) for r in s.availability.collect()] == [("steam:1", "gog")]
+    assert [(names[r.entity_id], r.rating) for r in s.prefs.collect()] == [("steam:1", "up")]
+
+    s = apply_merge_requests(_model(spark), _requests(
+        spark, MERGE, ("unmerge", OTHER, GAMMA, None), ("unmerge", OTHER, ALPHA, None), ("merge", GAMMA, GAMMA, None),
+        ("merge", ("xbox", "nope"), ALPHA, None)))
+    ents, _ = _entities(s)
+    assert ents["psn:P"].merged_into is None
     outcome = {r.request_id: (r.status, r.reason) for r in s.outcomes.collect()}
     assert outcome == {1: ("applied", None), 2: ("rejected", "not_merged"), 3: ("applied", None),
                        4: ("rejected", "same_entity"), 5: ("rejected", "unknown_link")}
+
+
+def test_requests_on_merged_entries_reach_the_topmost(spark):
+    chain = [MERGE, ("merge", GAMMA, OTHER, None)]
+    ents, names = _entities(apply_merge_requests(_model(spark), _requests(spark, *chain)))
+    assert names[ents["xbox:X"].merged_into] == "steam:1"
+    undone = _requests(spark, *chain, ("unmerge", OTHER, GAMMA, None))
+    ents, names = _entities(apply_merge_requests(_model(spark), undone))
+    assert ents["xbox:X"].merged_into is None and names[ents["psn:P"].merged_into] == "steam:1"
+
+
+def test_every_link_is_in_one_header(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    headers = jobs.entity_header(spark, root).collect()
+    listed = [(r.account_id, link) for r in headers for link in r.links]
+    links = jobs.full_sync(spark, root).select("account_id", "platform", "external_id").collect()
+    assert sorted(listed) == sorted((r.account_id, f"{r.platform}:{r.external_id}") for r in links)
+    grid = [(r.account_id, r.entry) for r in jobs.merged_grid(spark, root).collect()]
+    assert grid and len(grid) == len(set(grid)) and set(grid) <= {(r.account_id, r.entry) for r in headers}
