@@ -47,35 +47,37 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words_of(text), lambda w: F.xxhash64(w))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, sample: int) -> list[float]:
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket the log of its share in the trusted documents over its share in all, add-one smoothed.
 
-    All documents count for the corpus, and up to sample of those that trusted names, the ones with the
-    lowest hash of doc_id, for the target. The result has BUCKETS numbers, whatever the size of the corpus.
+    All documents count, and for the target all that trusted names. The result has BUCKETS numbers, whatever
+    the size of the corpus.
     """
-    def counts(some: DataFrame) -> dict[int, int]:
-        grams = some.select(F.explode(ngram_buckets(word_hashes(text_or_empty("text")))).alias("bucket"))
-        return {r.bucket: r["count"] for r in grams.groupBy("bucket").count().collect()}
-
-    raw = counts(docs)
-    chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    target = counts(docs.join(F.broadcast(chosen), "doc_id", "left_semi"))
-    n_raw, n_target = (sum(c.values()) + BUCKETS for c in (raw, target))
+    # Texts without id can't be trusted; they are spread by their content, as they would all meet in one task.
+    # The join is always of the same kind, so that costs grow evenly with the corpus.
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(0)
+    named = trusted.select("doc_id", F.lit(0).cast("long").alias("__spread"), F.lit(1).alias("__trusted")).distinct()
+    marked = docs.select("doc_id", "text", spread.alias("__spread")).join(
+        named.hint("shuffle_hash"), ["doc_id", "__spread"], "left")
+    grams = marked.select("__trusted", F.explode(ngram_buckets(word_hashes(text_or_empty("text")))).alias("bucket"))
+    counts = {r.bucket: (r.n, r.n_trusted) for r in grams.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.count("__trusted").alias("n_trusted")).collect()}
+    n_raw, n_target = (sum(c[k] for c in counts.values()) + BUCKETS for k in (0, 1))
     if n_target == BUCKETS:
         return [0.0] * BUCKETS
-    return [math.log((target.get(b, 0) + 1) / n_target * n_raw / (raw.get(b, 0) + 1)) for b in range(BUCKETS)]
+    both = (counts.get(b, (0, 0)) for b in range(BUCKETS))
+    return [math.log((target + 1) / n_target * n_raw / (raw + 1)) for raw, target in both]
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.08, least_words: int = 50,
-                  sample: int = 20_000) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.08, least_words: int = 50) -> DataFrame:
     """Add the counts n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words, then base_failed, ratio and kept.
 
     A document fails if it has under least_words words or if over half of them lie in repeated
     three-word windows. ratio is the mean log-likelihood ratio of its n-grams between the documents that
-    trusted names (doc_id; sample of them at most) and the whole corpus; documents below threshold are not
-    kept. Without trusted documents the ratio is 0. A null text counts as empty; repeated rows are judged each.
+    trusted names (doc_id) and the whole corpus; documents below threshold are not kept. Without trusted
+    documents the ratio is 0. A null text counts as empty; repeated rows are judged each.
     """
-    ratios = F.split(F.lit(",".join(f"{x:.5f}" for x in log_ratios(docs, trusted, sample))), ",").cast("array<double>")
+    ratios = F.split(F.lit(",".join(f"{x:.5f}" for x in log_ratios(docs, trusted))), ",").cast("array<double>")
     text = text_or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, BLANKS, "")) > 0)
     sums = F.aggregate(ngram_buckets(F.col("__hashes")), F.lit(0.0), lambda s, b: s + F.get(ratios, b))

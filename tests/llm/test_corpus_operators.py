@@ -200,6 +200,22 @@ def test_quality_tells_junk_from_prose(spark):
     assert kept == {i for i in range(200) if i % 4}
 
 
+def test_every_trusted_document_counts(spark):
+    """More trusted documents than any sample would hold, some named twice or without text or id."""
+    n = 45_000
+    df = spark.range(n).select(F.when(F.col("id") > 9, F.col("id")).alias("doc_id"),
+                               F.when(F.col("id") % 3 > 0, F.concat(F.lit("w"), F.col("id") % 5)).alias("text"))
+    trusted = df.filter("doc_id % 2 = 0 or doc_id is null").select("doc_id")
+    raw = Counter(f"w{i % 5}" for i in range(n) if i % 3)
+    target = Counter(f"w{i % 5}" for i in range(10, n, 2) if i % 3)
+    words = spark.createDataFrame([(w,) for w in raw], "text string")
+    places = {r.text: r.b[0] for r in words.select("text", quality.ngram_buckets(quality.word_hashes(F.col("text"))).alias("b")).collect()}
+    ratios = quality.log_ratios(df, trusted.union(trusted))
+    for w, bucket in places.items():
+        share = (target[w] + 1) / (target.total() + quality.BUCKETS)
+        assert ratios[bucket] == pytest.approx(np.log(share * (raw.total() + quality.BUCKETS) / (raw[w] + 1)), abs=1e-12)
+
+
 def test_token_ids_equal_the_library(monkeypatch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
         encoder = bpe.encoder_of(f.read())
