@@ -60,15 +60,18 @@ _WORD = "|".join(_DIGITS)
 #: Scripts and symbols with look-alikes of ASCII characters, and characters without width.
 _ODD = re.compile("[­Ͱ-ԯ٠-٩۰-۹​-―⁠-⁤﻿！-～\U0001d400-\U0001d7ff]")
 _UNSEEN = "­​-‏⁠-⁤﻿"
-#: What any disguise of at, dot, digits or plus has; most texts have none of it.
-_HINT = re.compile(rf"dot|[\[({{<]\s*+(?:at|\.)\s*+[\])}}>]|(?:{_WORD})[\s,-]++(?:{_WORD})|[0-9][oil][0-9]|[{_UNSEEN}]")
+#: What any disguise of at, dot, digits or plus has; most texts have none of it. A spelled digit by itself is none:
+#: in numbers and addresses the next digit, spelled or not, follows after signs that may separate them.
+_HINT = re.compile(rf"""dot | [\[({{<]\s*+(?:at|\.)\s*+[\])}}>] | \bplus[\s-]++(?:[0-9]|(?:{_WORD})\b)
+  | \b(?:{_WORD})\b[ ().,-]++(?:[0-9]|(?:{_WORD})\b) | [0-9][ ().,-]++(?:{_WORD})\b
+  | [0-9][oil][0-9] | [{_UNSEEN}]""", re.VERBOSE)
 _EDIT = re.compile(rf"""
     (?P<at>[\[({{<]\s*+at\s*+[\])}}>] | (?<=\s)at(?=\s++[a-z0-9-]++\s*+(?:[\[({{<]\s*+)?+dot\b))
   | (?P<dot>[\[({{<]\s*+(?:dot|\.)\s*+[\])}}>] | (?<=\s)dot(?=\s))
   | (?P<plus>\bplus(?=[\s-]++(?:[0-9]|(?:{_WORD})\b)))
   | (?P<digit>\b(?:{_WORD})\b)
   | (?P<zero>(?<=[0-9])o(?=[0-9])) | (?P<one>(?<=[0-9])[il](?=[0-9]))
-  | (?P<unseen>[{_UNSEEN}]+)""", re.VERBOSE | re.IGNORECASE)
+  | (?P<unseen>[{_UNSEEN}]+)""", re.VERBOSE)
 _SPOKEN = re.compile(r"[0-9](?:[ .,-]{0,3}[0-9]){8,14}(?![0-9])")
 
 
@@ -83,6 +86,11 @@ def ascii_likeness(text: str) -> str:
     return _ODD.sub(likeness, text)
 
 
+def small_letters(text: str) -> str:
+    """The text in lower case; places stay the same."""
+    return text.replace("İ", "I").lower()  # the only letter that would become two
+
+
 class Normalised:
     """A text with disguises undone, and the way back from its places to those of the source."""
 
@@ -101,7 +109,7 @@ class Normalised:
                 out.append(text)
                 length += len(text)
 
-        for m in _EDIT.finditer(seen):
+        for m in _EDIT.finditer(small_letters(seen)):
             start, end = m.span()
             kind = m.lastgroup
             left, right = start, end
@@ -113,7 +121,7 @@ class Normalised:
                     right += 1
             add(seen[done:left], done, left, False)
             to = {"at": "@", "dot": ".", "plus": "+", "zero": "0", "one": "1", "unseen": ""}.get(kind)
-            add(_DIGITS[m[0].lower()] if to is None else to, start, end, True)
+            add(_DIGITS[m[0]] if to is None else to, start, end, True)
             done = right
         add(seen[done:], done, len(seen), False)
         self.text = "".join(out)
@@ -133,7 +141,7 @@ class Normalised:
 
 def disguised_spans(text: str, plain: list[Span]) -> Iterator[Span]:
     """Data that shows only when disguises are undone, at its places in the source."""
-    if not _ODD.search(text) and not _HINT.search(text.lower()):
+    if not _ODD.search(text) and not _HINT.search(small_letters(text)):
         return
     normal = Normalised(text)
     found = list(plain_spans(normal.text))
@@ -195,7 +203,9 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     plain = F.filter("found", lambda s: s.plain)
-    counts = [F.size(F.filter(plain, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
     return find_personal_data(docs.select("doc_id", "text")).select(
-        "doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+        "doc_id", *map(count, KINDS), F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

@@ -72,6 +72,9 @@ def test_plain_personal_data_equals_the_patterns():
     ("call plus four nine one seven zero one two three four five six!", "phone",
      "plus four nine one seven zero one two three four five six"),
     ("card 4l11 1111 1111 1111", "card", "4l11 1111 1111 1111"),
+    ("call +49 30 five 123 4567 now", "phone", "+49 30 five 123 4567"),
+    ("call Plus 49 30 1234567 now", "phone", "Plus 49 30 1234567"),
+    ("host 10.0.Seven.1 is up", "ip", "10.0.Seven.1"),
 ])
 def test_disguised_personal_data_maps_to_its_source(text, kind, part):
     found = [(s["kind"], text[s["start"]:s["end"]], s["plain"]) for s in pii._all_spans(text)]
@@ -79,6 +82,30 @@ def test_disguised_personal_data_maps_to_its_source(text, kind, part):
     assert part not in pii._mask(text) and f"<{kind.upper()}>" in pii._mask(text)
 
 
+def test_no_disguise_is_passed_over(monkeypatch):
+    """Random texts made up for the test: the quick look for hints loses nothing that a full search finds."""
+    rng = random.Random(8)
+    parts = ["plus", "+", "49", "3", "Five", "one", "two", "seven", "1234567", "4111", "1111", "1o1", "dot", ".", "(.)", "at", "[at]",
+             "@", "ann", "example", "com", "ſix", "fıve", "İ", "(", ")", ",", "-", "\n", "\t", "is"]
+    texts = []
+    for _ in range(60_000):
+        some = rng.sample(parts, rng.randint(2, 6))
+        texts.append("".join(rng.choice(some) + rng.choice(["", " ", " ", "-", "."]) for _ in range(rng.randint(4, 20))))
+    quick = [pii._all_spans(t) for t in texts]
+    monkeypatch.setattr(pii, "_HINT", re.compile(""))
+    full = [pii._all_spans(t) for t in texts]
+    assert sum(not s["plain"] for spans in full for s in spans) > 1000
+    assert [(t, q, f) for t, q, f in zip(texts, quick, full) if q != f] == []
+
+
+def test_report_counts_plain_data_by_kind(spark):
+    """Addresses and numbers made up for the test."""
+    text = "a@example.com b@example.com 10.0.0.1 +49 30 1234567 and +49 30 five 123 4567"
+    row = pii.personal_data_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == (2, 1, 0, 1)
+    assert row.spans == "email:0:13,email:14:27,ip:28:36,phone:37:51,phone:56:76"
+
+
 def test_clean_text_and_odd_rows_hold_no_personal_data(docs, no_docs):
     assert all(r.n_email + r.n_ip + r.n_card + r.n_phone == 0 and r.spans == "" for r in pii.personal_data_report(docs).collect())
     assert pii.personal_data_report(no_docs).count() == 0
