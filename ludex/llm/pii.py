@@ -62,16 +62,19 @@ _ODD = re.compile("[­Ͱ-ԯ٠-٩۰-۹​-―⁠-⁤﻿！-～\U0001d400-\U0001d7
 _UNSEEN = "­​-‏⁠-⁤﻿"
 #: What any disguise of at, dot, digits or plus has; most texts have none of it. A spelled digit by itself is none:
 #: in numbers and addresses the next digit, spelled or not, follows after signs that may separate them.
-_HINT = re.compile(rf"""dot | [\[({{<]\s*+(?:at|\.)\s*+[\])}}>] | \bplus[\s-]++(?:[0-9]|(?:{_WORD})\b)
+_HINT = re.compile(rf"""dot | \sat\s++(?:[a-z0-9-]++\.)++[a-z]{{2}} | [\[({{<]\s*+(?:at|\.)\s*+[\])}}>] | \bplus[\s-]++(?:[0-9]|(?:{_WORD})\b)
   | \b(?:{_WORD})\b[ ().,-]++(?:[0-9]|(?:{_WORD})\b) | [0-9][ ().,-]++(?:{_WORD})\b
   | [0-9][oil][0-9] | [{_UNSEEN}]""", re.VERBOSE)
 _EDIT = re.compile(rf"""
-    (?P<at>[\[({{<]\s*+at\s*+[\])}}>] | (?<=\s)at(?=\s++[a-z0-9-]++\s*+(?:[\[({{<]\s*+)?+dot\b))
+    (?P<at>[\[({{<]\s*+at\s*+[\])}}>] | (?<=\s)at(?=\s++[a-z0-9-]++(?:\.[a-z0-9-]++)*+\s*+(?:[\[({{<]\s*+)?+dot\b))
+  | (?P<bare_at>(?<=\s)at(?=\s++(?:[a-z0-9-]++\.)++[a-z]{{2}}))
   | (?P<dot>[\[({{<]\s*+(?:dot|\.)\s*+[\])}}>] | (?<=\s)dot(?=\s))
   | (?P<plus>\bplus(?=[\s-]++(?:[0-9]|(?:{_WORD})\b)))
   | (?P<digit>\b(?:{_WORD})\b)
   | (?P<zero>(?<=[0-9])o(?=[0-9])) | (?P<one>(?<=[0-9])[il](?=[0-9]))
   | (?P<unseen>[{_UNSEEN}]+)""", re.VERBOSE)
+#: Ends in what can hardly be a plain word: a name with a digit, a sign or a spelled dot inside.
+_NAME = re.compile(r"[a-z][a-z-]*+(?=[._%+0-9]|\W+dot\W)(?:\W+dot\W+)?[a-z0-9._%+-]*(?<=[a-z0-9])\Z")
 _SPOKEN = re.compile(r"[0-9](?:[ .,-]{0,3}[0-9]){8,14}(?![0-9])")
 
 
@@ -109,9 +112,14 @@ class Normalised:
                 out.append(text)
                 length += len(text)
 
-        for m in _EDIT.finditer(small_letters(seen)):
+        small = small_letters(seen)
+        for m in _EDIT.finditer(small):
             start, end = m.span()
             kind = m.lastgroup
+            if kind == "bare_at":
+                if not _NAME.search(small[max(0, start - 80):start].rstrip()):
+                    continue
+                kind = "at"
             left, right = start, end
             if kind in ("at", "dot"):  # the blanks around go too
                 while left > done and seen[left - 1].isspace():
@@ -159,7 +167,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add found: an array of (kind, start, end, plain), in code points with the end exclusive.
 
     plain spans match a pattern as they stand; the others were disguised by look-alike letters, spelled
-    digits or words for the signs. Spans are sorted by kind as in KINDS, then by start. A null or empty
+    digits or words for the signs. Before a domain with real dots, "at" stands for the sign only after a name
+    with a digit, a sign or a spelled dot inside (ann.lee at example.com): after a plain word it can't be told
+    from "meet at example.com", and nothing is found. Spans are sorted by kind as in KINDS, then by start. A null or empty
     text has none. Other columns and repeated rows stay as they are.
     """
     small_batches(docs)

@@ -75,6 +75,9 @@ def test_plain_personal_data_equals_the_patterns():
     ("call +49 30 five 123 4567 now", "phone", "+49 30 five 123 4567"),
     ("call Plus 49 30 1234567 now", "phone", "Plus 49 30 1234567"),
     ("host 10.0.Seven.1 is up", "ip", "10.0.Seven.1"),
+    ("ask ann at mail.example dot com", "email", "ann at mail.example dot com"),
+    ("ask Ann.Lee at mail.example.com", "email", "Ann.Lee at mail.example.com"),
+    ("ask ann dot lee at example.com", "email", "ann dot lee at example.com"),
 ])
 def test_disguised_personal_data_maps_to_its_source(text, kind, part):
     found = [(s["kind"], text[s["start"]:s["end"]], s["plain"]) for s in pii._all_spans(text)]
@@ -82,11 +85,16 @@ def test_disguised_personal_data_maps_to_its_source(text, kind, part):
     assert part not in pii._mask(text) and f"<{kind.upper()}>" in pii._mask(text)
 
 
+def test_places_are_no_addresses():
+    for text in ("meet at example.com", "sign-up at example.com", "in 2019 at example.com", "shops etc. at example.com", "ann7 at 10.30"):
+        assert pii._all_spans(text) == []
+
+
 def test_no_disguise_is_passed_over(monkeypatch):
     """Random texts made up for the test: the quick look for hints loses nothing that a full search finds."""
     rng = random.Random(8)
     parts = ["plus", "+", "49", "3", "Five", "one", "two", "seven", "1234567", "4111", "1111", "1o1", "dot", ".", "(.)", "at", "[at]",
-             "@", "ann", "example", "com", "ſix", "fıve", "İ", "(", ")", ",", "-", "\n", "\t", "is"]
+             "@", "ann", "ann7", "example", "example.com", "com", "ſix", "fıve", "İ", "(", ")", ",", "-", "\n", "\t", "is"]
     texts = []
     for _ in range(60_000):
         some = rng.sample(parts, rng.randint(2, 6))
