@@ -75,8 +75,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, n_features:
     """Learn from labelled documents (labels: doc_id, toxic 0 or 1).
 
     At most sample labelled documents are used, those with the lowest hash of doc_id, and at most
-    n_features features, those whose occurrence tells the classes apart best. So what reaches the driver
-    is bounded. Null labels are left out, a document labelled twice counts as toxic if one label says
+    n_features features, those whose occurrence tells the classes apart best. Equal rows count once, and
+    different texts that share an id are documents of their own. So what reaches the driver is bounded. Null labels are left out, a document labelled twice counts as toxic if one label says
     so. Without any label every score is 0.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -84,7 +84,10 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, n_features:
     chosen = (labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     texts = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-             .join(F.broadcast(chosen), "doc_id").select("text", "toxic").checkpoint())  # sample rows at most
+             .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").distinct().checkpoint())
+    if texts.count() > sample:  # some share their ids
+        tasks = texts.rdd.getNumPartitions()
+        texts = texts.orderBy(F.xxhash64("doc_id", "text"), "doc_id", "text").limit(sample).repartition(tasks).checkpoint()
 
     @F.pandas_udf("array<string>")
     def found(rows: pd.Series) -> pd.Series:

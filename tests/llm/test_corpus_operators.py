@@ -187,6 +187,18 @@ def test_toxicity_on_held_out_rows(spark):
     assert [0 <= r.score <= 1 for r in toxicity.toxicity_report(odd, df.limit(0)).collect()] == [True] * 3
 
 
+def test_rows_that_share_an_id_do_not_weigh_on_the_fit(spark, monkeypatch):
+    fitted, fit = [], toxicity.fit_weights
+    monkeypatch.setattr(toxicity, "fit_weights", lambda rows, *more: fitted.append(len(rows)) or fit(rows, *more))
+    schema = "doc_id long, text string"
+    rows = [(i, prose(i, 20) + " idiot" * (i % 3 == 0)) for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(60)], "doc_id long, toxic int")
+    once, copied = (toxicity.train(spark.createDataFrame(r, schema), labels) for r in (rows, rows + rows[:1] * 500))
+    assert once.weights == copied.weights
+    toxicity.train(spark.createDataFrame(rows + [(1, prose(i, 20)) for i in range(100, 300)], schema), labels, sample=80)
+    assert fitted == [60, 60, 80]
+
+
 def test_mixture_meets_its_budgets(docs, no_docs, texts):
     rows = mixture.mixture_report(docs).collect()
     sizes, taken, target = Counter(), Counter(), {}
