@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludex.session import ensure_checkpoint_dir
+
 # A word is a run of characters other than ASCII white space.
 BLANK = r"\x20\x09-\x0D"
 WORD = f"[^{BLANK}]+"
@@ -26,6 +29,14 @@ def small_batches(df: DataFrame) -> None:
         conf.set(name, ROWS_PER_BATCH)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """df as a Parquet table in a fresh folder that all machines share, so that nothing before it runs again."""
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludex.llm import bpe, mixture, pii, quality, shards, simhash, topk, toxicity, warc
+from ludex.llm import alignment, bpe, copies, mixture, pii, quality, shards, simhash, topk, toxicity, warc, whitening
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -54,3 +54,18 @@ def token_ids(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The fingerprint of every document and the group of near duplicates that it belongs to."""
     return simhash.near_duplicates(_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The eight leading whitened components of every embedding."""
+    return whitening.whitened_vectors(_table(spark, root, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how common their pairs are."""
+    return alignment.alignment_report(_table(spark, root, "documents"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of equal texts that each document belongs to, and which document stays of it."""
+    return copies.copies_report(_table(spark, root, "documents"))
