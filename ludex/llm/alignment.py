@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import sentencepiece
-import tokenizers
-from pyspark.sql import DataFrame
+import tiktoken
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludex.llm.bpe import PATTERN
 from ludex.llm.columns import small_batches, text_or_empty, written
 
-#: Distinct pairs that a task adds up before it passes them on, and parts of all links that make a pair frequent.
-#: There can't be more frequent pairs than that, so their counts go to every task.
-PAIRS_HELD, FREQUENT = 1 << 20, 1 << 20
+#: Distinct words and pairs that a task remembers, and parts of all links that make a pair frequent. There can't be
+#: more frequent pairs than that, so their counts go to every task.
+WORDS_HELD, PAIRS_HELD, FREQUENT = 1 << 17, 1 << 20, 1 << 20
+
+# A text falls into words where a space follows a non-blank: no token of either side goes on over such a place.
+_WORD = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:[^\S ]\s*$)?|\s+")
 
 
 def byte_letters() -> dict[str, int]:
@@ -29,201 +36,221 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-@dataclass
 class Vocabularies:
     """Both tokenizers, the bytes of every token, and the id map: for an id of A the id of B with the same bytes, or -1."""
 
-    a: tokenizers.Tokenizer
-    b: sentencepiece.SentencePieceProcessor
-    a_bytes: list[bytes]
-    b_bytes: list[bytes]
-    same: np.ndarray
-    numbers: list[str]  # each id followed by a comma, then each by a bar, then each by a semicolon
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids of each text with a space before it. Texts that either tokenizer changes have none."""
-        spaced = [f" {t}" for t in texts]
-        for text, a, b in zip(spaced, self.a.encode_batch_fast(spaced, add_special_tokens=False), self.b.encode(texts, num_threads=1)):
-            raw, a = text.encode(), a.ids
-            kept = len(raw) > 1 and all(b"".join(map(table.__getitem__, ids)) == raw for table, ids in ((self.a_bytes, a), (self.b_bytes, b)))
-            yield (a, b) if kept else ([], [])
+    def __init__(self, a_file: str, b_file: bytes) -> None:
+        letters, b = byte_letters(), sentencepiece.SentencePieceProcessor(model_proto=b_file)
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in json.loads(a_file)["model"]["vocab"].items()
+                 if not token.startswith("<|")}
+        self.a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        pieces = [b.id_to_piece(i) for i in range(b.get_piece_size())]
+        if any(re.search("[^▁]▁", p) for p in pieces):
+            raise ValueError("pieces of the second vocabulary go on over a space")
+        self.b, self.width = b, len(pieces)
+        self.a_bytes = dict(zip(ranks.values(), ranks))
+        self.b_bytes = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.a_sizes = np.array([len(self.a_bytes.get(i, b"")) for i in range(max(self.a_bytes) + 1)])
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
+        # Spelled-out pieces come before single bytes, as the tokenizer takes these only where it has no piece.
+        ids = {self.b_bytes[i]: i for i in sorted(range(self.width), key=lambda i: (not b.is_byte(i), -i))
+               if not (b.is_control(i) or b.is_unknown(i))}
+        self.same = np.array([ids.get(self.a_bytes.get(i), -1) for i in range(len(self.a_sizes))])
+        #: Each number followed by a comma, then each by a bar, then each by a semicolon.
+        self.numbers = [f"{i}{sign}" for sign in ",|;" for i in range(max(self.width, len(self.a_sizes)))]
 
 
 @lru_cache(maxsize=2)
 def load_vocabularies(a_file: str, b_file: bytes) -> Vocabularies:
-    """From the contents of both files."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
-    a = tokenizers.Tokenizer.from_str(a_file)
-    a.encode_special_tokens = True
-    b = sentencepiece.SentencePieceProcessor(model_proto=b_file)
-    letters = byte_letters()
-    a_bytes = [bytes(letters[c] for c in a.id_to_token(i)) for i in range(a.get_vocab_size())]
-    pieces = [b.id_to_piece(i) for i in range(b.get_piece_size())]
-    b_bytes = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-    # Spelled-out pieces come before single bytes, as the tokenizer takes these only where it has no piece.
-    ids = {b_bytes[i]: i for i in sorted(range(len(pieces)), key=lambda i: (not b.is_byte(i), -i)) if not (b.is_control(i) or b.is_unknown(i))}
-    return Vocabularies(a, b, a_bytes, b_bytes, np.array([ids.get(x, -1) for x in a_bytes], np.int64),
-                        [f"{i}{sign}" for sign in ",|;" for i in range(max(len(a_bytes), len(b_bytes)))])
-
-
-class Overlaps:
-    """Where the tokens of many texts overlap. The texts are taken as one, since both sides end where a text ends."""
-
-    def __init__(self, vocabularies: Vocabularies, a: pd.Series, b: pd.Series) -> None:
-        v = vocabularies
-        join = lambda rows: np.concatenate([np.empty(0, np.int64), *rows]).astype(np.int64)
-        self.n_a, self.n_b, self.a, self.b = a.map(len).to_numpy(), b.map(len).to_numpy(), join(a), join(b)
-        a_end = np.cumsum(np.fromiter(map(len, v.a_bytes), np.int64)[self.a])
-        b_end = np.cumsum(np.fromiter(map(len, v.b_bytes), np.int64)[self.b])
-        # A link lies between any two neighbouring ends of tokens, a group between two common ones.
-        ends = np.union1d(a_end, b_end)
-        at_a, at_b = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
-        self.link_a, self.link_b = self.a[at_a], self.b[at_b]
-        common = a_end[np.searchsorted(a_end, b_end)] == b_end if len(b_end) else np.empty(0, bool)
-        self.group_ends = b_end[common]
-        self.a_group, self.b_group = np.searchsorted(self.group_ends, a_end), np.searchsorted(self.group_ends, b_end)
-        alone = np.bincount(self.a_group) + np.bincount(self.b_group) == 2 if len(ends) else np.empty(0, bool)
-        #: Links of groups with one token each. Its two ids are the ones that the id map puts together.
-        self.plain = alone[self.a_group[at_a]] & (v.same[self.link_a] == self.link_b)
-        text_ends = np.r_[0, a_end][np.cumsum(self.n_a)]
-        self.n_groups = np.diff(np.searchsorted(self.group_ends, text_ends, side="right"), prepend=0)
-        self.n_links = np.diff(np.searchsorted(ends, text_ends, side="right"), prepend=0)
-        self.text = np.repeat(np.arange(len(a)), self.n_links)
-
-    def spelled(self, numbers: list[str]) -> list[str]:
-        """The groups of each text as `a1,a2|b1;a3|b2`, from the numbers of the vocabularies."""
-        k, n = len(numbers) // 3, len(self.a) + len(self.b)
-        order = np.empty(n, np.int64)
-        last_a = np.diff(self.a_group, append=-1) != 0
-        last_b = np.diff(self.b_group, append=-1) != 0
-        order[np.arange(len(self.a)) + np.searchsorted(self.b_group, self.a_group)] = self.a + k * last_a
-        order[np.arange(len(self.b)) + np.searchsorted(self.a_group, self.b_group, side="right")] = self.b + 2 * k * last_b
-        words, ends = order.tolist(), np.cumsum(self.n_a + self.n_b)
-        return ["".join(map(numbers.__getitem__, words[end - n:end]))[:-1] for n, end in zip((self.n_a + self.n_b).tolist(), ends.tolist())]
-
-
-class Alignment:
-    """Documents encoded by both tokenizers, and what follows from that."""
-
-    def __init__(self, docs: DataFrame, a_path: str, b_path: str) -> None:
-        small_batches(docs)
-        context = docs.sparkSession.sparkContext
-        with open(a_path, encoding="utf-8") as a, open(b_path, "rb") as b:
-            self.files = context.broadcast((a.read(), b.read()))
-        self.width = load_vocabularies(*self.files.value).b.get_piece_size()
-        files = self.files
-
-        @F.pandas_udf("a array<int>, b array<int>")
-        def encode(texts: pd.Series) -> pd.DataFrame:
-            return pd.DataFrame(list(load_vocabularies(*files.value).encode(texts.tolist())), columns=["a", "b"])
-
-        #: (doc_id, row, a, b): row tells rows apart that share a doc_id.
-        self.tokens = written(docs.select("doc_id", encode(text_or_empty("text")).alias("ids")).select(
-            "doc_id", F.monotonically_increasing_id().alias("row"), "ids.a", "ids.b"), "tokens")
-
-    def groups(self) -> DataFrame:
-        """(doc_id, row, n_a, n_b, n_groups, n_links, groups): tokens of both sides between two common ends."""
-        files, numbers = self.files, ["n_a", "n_b", "n_groups", "n_links"]
-
-        @F.pandas_udf(f"{', '.join(f'{n} long' for n in numbers)}, groups string")
-        def measure(a: pd.Series, b: pd.Series) -> pd.DataFrame:
-            v = load_vocabularies(*files.value)
-            o = Overlaps(v, a, b)
-            return pd.DataFrame({n: getattr(o, n) for n in numbers} | {"groups": o.spelled(v.numbers)})
-
-        return self.tokens.select("doc_id", "row", measure("a", "b").alias("found")).select("doc_id", "row", "found.*")
-
-    def pair_counts(self) -> tuple[np.ndarray, DataFrame]:
-        """How many links hold each pair of ids: for pairs of the id map a count per id of A, where they stand alone
-        in their group; for all other links (pair, n), with pair = a * width + b."""
-        files, width = self.files, self.width
-
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            v = load_vocabularies(*files.value)
-            plain, held, size = np.zeros(len(v.a_bytes), np.int64), [], 0
-
-            def added_up() -> tuple[np.ndarray, np.ndarray]:
-                pairs, place = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
-                return pairs, np.bincount(place, np.concatenate([n for _, n in held]), len(pairs)).astype(np.int64)
-
-            for batch in batches:
-                o = Overlaps(v, batch["a"], batch["b"])
-                plain += np.bincount(o.link_a[o.plain], minlength=len(plain))
-                held.append(np.unique(o.link_a[~o.plain] * width + o.link_b[~o.plain], return_counts=True))
-                size += len(held[-1][0])
-                if size > 2 * PAIRS_HELD:
-                    held = [added_up()]
-                    size = len(held[0][0])
-                    if size > PAIRS_HELD:
-                        yield pd.DataFrame({"pair": held[0][0], "n": held[0][1]})
-                        held, size = [], 0
-            if held:
-                yield pd.DataFrame(dict(zip(("pair", "n"), added_up())))
-            yield pd.DataFrame({"a": np.flatnonzero(plain), "n": plain[plain > 0]})
-
-        def complete(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            return (b.reindex(columns=["a", "pair", "n"]).astype({"a": "Int64", "pair": "Int64"}) for b in run(batches))
-
-        tallies = written(self.tokens.select("a", "b").mapInPandas(complete, "a long, pair long, n long"), "pair-tallies")
-        plain = np.zeros(len(load_vocabularies(*files.value).a_bytes), np.int64)
-        for r in tallies.filter("a is not null").groupBy("a").agg(F.sum("n").alias("n")).collect():
-            plain[r.a] = r.n
-        return plain, tallies.filter("pair is not null").groupBy("pair").agg(F.sum("n").alias("n"))
-
-    def links(self) -> DataFrame:
-        """(row, n_best, count_sum) for rows with tokens: how many of a row's links hold the pair that is the most
-        frequent one of its B id, and the sum of the pairs' counts over its links."""
-        spark, files, width = self.tokens.sparkSession, self.files, self.width
-        plain, others = self.pair_counts()
-        same = load_vocabularies(*files.value).same
-        known = np.flatnonzero(plain)
-        mapped = spark.createDataFrame(pd.DataFrame({"pair": known * width + same[known], "n": plain[known]}), "pair long, n long")
-        pairs = written(mapped.union(others).groupBy("pair").agg(F.sum("n").alias("n")), "pair-counts")
-        highest = np.zeros(width, np.int64)
-        for r in pairs.groupBy(F.pmod("pair", F.lit(width)).alias("b")).agg(F.max("n").alias("n")).collect():
-            highest[r.b] = r.n
-        total = pairs.agg(F.sum("n")).first()[0] or 0
-        frequent = pairs.filter(F.col("n") * FREQUENT >= total).orderBy("pair").toPandas().to_numpy(np.int64).reshape(-1, 2)
-        shared = spark.sparkContext.broadcast((frequent[:, 0].copy(), frequent[:, 1].copy(), highest))
-
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            v = load_vocabularies(*files.value)
-            keys, counts, top = shared.value
-            for batch in batches:
-                o = Overlaps(v, batch["a"], batch["b"])
-                pair = o.link_a * width + o.link_b
-                place = np.minimum(np.searchsorted(keys, pair), max(len(keys) - 1, 0))
-                found = keys[place] == pair if len(keys) else np.zeros(len(pair), bool)
-                row, n = batch["row"].to_numpy(), np.where(found, counts[place], 0) if len(keys) else np.zeros(len(pair), np.int64)
-                sums, best = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-                np.add.at(sums, o.text, n)
-                np.add.at(best, o.text[found], (n == top[o.link_b])[found])
-                yield pd.DataFrame({"row": row, "n_best": best, "count_sum": sums})
-                rare = pd.DataFrame({"row": row[o.text[~found]], "pair": pair[~found]}).value_counts(sort=False)
-                yield rare.rename("times").reset_index()
-
-        def complete(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            columns = ["row", "n_best", "count_sum", "pair", "times"]
-            return (b.reindex(columns=columns).astype(dict.fromkeys(columns, "Int64")) for b in run(batches))
-
-        found = written(self.tokens.select("row", "a", "b").mapInPandas(
-            complete, "row long, n_best long, count_sum long, pair long, times long"), "links")
-        tops = spark.createDataFrame(pd.DataFrame({"b": range(width), "top": highest}), "b long, top long")
-        rare = (found.filter("pair is not null").select("row", "pair", "times").join(pairs, "pair")
-                .withColumn("b", F.pmod("pair", F.lit(width))).join(F.broadcast(tops), "b")
-                .select("row", F.when(F.col("n") == F.col("top"), F.col("times")).otherwise(0).alias("n_best"),
-                        (F.col("n") * F.col("times")).alias("count_sum")))
-        return (found.filter("pair is null").select("row", "n_best", "count_sum").union(rare)
-                .groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum")))
+    """From the contents of a tokenizers file (byte-level BPE) and of a sentencepiece model."""
+    return Vocabularies(a_file, b_file)
 
 
-def alignment_report(docs: DataFrame, a_path: str | None = None, b_path: str | None = None) -> DataFrame:
-    """For every document its tokens on both sides, its groups and links, and how common its links are.
+class Words:
+    """Each distinct word's tokens on both sides and where they overlap, worked out once.
+
+    n_a to n_links and groups have an entry a word; pair has one a link, in the order of the words.
+    """
 
-    Null and empty texts, and texts that a tokenizer changes, have no tokens. Repeated rows each count.
+    def __init__(self, vocabularies: Vocabularies) -> None:
+        self.v, self.number = vocabularies, {}
+        self.n_a = self.n_b = self.n_groups = self.n_links = self.pair = np.empty(0, np.int64)
+        self.plain, self.groups = np.empty(0, bool), []
+
+    def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words of all texts, and the text that each is of. Texts that are empty or hold a
+        word that B changes have none. A, which works on bytes, changes nothing."""
+        split = [_WORD.findall(f" {t}") if t else [] for t in texts]
+        self._add({w for words in split for w in words}.difference(self.number))
+        numbers = np.fromiter((self.number[w] for words in split for w in words), np.int64)
+        of_text = np.repeat(np.arange(len(split)), [len(words) for words in split])
+        kept = np.ones(len(split), bool)
+        kept[of_text[numbers < 0]] = False
+        return numbers[kept[of_text]], of_text[kept[of_text]]
+
+    def _add(self, new: set[str]) -> None:
+        v, words, b_ids = self.v, [], []
+        # Words with a blank at the end come last, since they can't be encoded along with others.
+        ordered = sorted(new, key=lambda w: w[-1].isspace())
+        for word, ids in zip(ordered, v.b.encode([w[1:] for w in ordered], num_threads=1) if ordered else []):
+            ids = ids or [v.b.piece_to_id("▁")]  # the library gives nothing for an empty text
+            if b"".join(map(v.b_bytes.__getitem__, ids)) == word.encode():
+                words.append(word)
+                b_ids.append(ids)
+            else:
+                self.number[word] = -1
+        if not words:
+            return
+        first = len(self.groups)
+        self.number.update(zip(words, range(first, first + len(words))))
+        firm = sum(not w[-1].isspace() for w in words)
+        a = np.array(v.a.encode_ordinary("".join(words[:firm])) + [i for w in words[firm:] for i in v.a.encode_ordinary(w)])
+        b = np.fromiter(chain.from_iterable(b_ids), np.int64)
+        # All words are taken as one text, since both sides end where a word ends. A link lies between any two
+        # neighbouring ends of tokens, a group between two common ones.
+        a_end, b_end = np.cumsum(v.a_sizes[a]), np.cumsum(v.b_sizes[b])
+        word_end = b_end[np.cumsum([len(ids) for ids in b_ids]) - 1]
+        ends = np.sort(np.r_[a_end, b_end], kind="stable")
+        twice = np.diff(ends, append=-1) == 0
+        ends, common = ends[~twice], ends[twice]
+        at_a, at_b = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
+        a_group, b_group = np.searchsorted(common, a_end), np.searchsorted(common, b_end)
+        alone = np.bincount(a_group) + np.bincount(b_group) == 2
+        n_a, n_b, n_groups, n_links = (np.diff(np.searchsorted(x, word_end, side="right"), prepend=0) for x in (a_end, b_end, common, ends))
+        found = {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "pair": a[at_a] * v.width + b[at_b],
+                 # In a group with one token each, its two ids are the ones that the id map puts together.
+                 "plain": alone[a_group[at_a]] & (v.same[a[at_a]] == b[at_b])}
+        for name, values in found.items():
+            setattr(self, name, np.concatenate([getattr(self, name), values]))
+        k, order = len(v.numbers) // 3, np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = a + k * (np.diff(a_group, append=-1) != 0)
+        order[np.arange(len(b)) + np.searchsorted(a_group, b_group, side="right")] = b + 2 * k * (np.diff(b_group, append=-1) != 0)
+        signs, last = order.tolist(), np.cumsum(n_a + n_b).tolist()
+        self.groups += ["".join(map(v.numbers.__getitem__, signs[a:b])) for a, b in zip([0, *last], last)]
+
+
+COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
+
+
+def token_links(docs: DataFrame, files: Broadcast) -> DataFrame:
+    """Add __tokens: the counts of each text, its groups spelled as `a1,a2|b1;a3|b2`, and its links. A link by the id
+    map, between tokens that stand alone in their group, is an id of A (in plain); any other is a pair (in others),
+    a * size of B's vocabulary + b."""
+    @F.pandas_udf(f"{', '.join(f'{n} long' for n in COUNTS)}, groups string, plain array<int>, others array<long>")
+    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        v = load_vocabularies(*files.value)
+        words = Words(v)
+        for texts in batches:
+            numbers, of_text = words.of(texts.tolist())
+            found = {name: np.bincount(of_text, getattr(words, name)[numbers], len(texts)).astype(np.int64) for name in COUNTS}
+            starts = np.searchsorted(of_text, np.arange(len(texts) + 1)).tolist()
+            said = list(map(words.groups.__getitem__, numbers.tolist()))
+            found["groups"] = ["".join(said[a:b])[:-1] for a, b in zip(starts, starts[1:])]
+            links = words.n_links[numbers]
+            place = np.repeat(np.cumsum(words.n_links)[numbers] - np.cumsum(links), links) + np.arange(links.sum())
+            pair, plain, of_text = words.pair[place], words.plain[place], np.repeat(of_text, links)
+            for name, values, texts_of in (("plain", pair[plain] // v.width, of_text[plain]), ("others", pair[~plain], of_text[~plain])):
+                found[name] = np.split(values, np.searchsorted(texts_of, np.arange(1, len(texts))))
+            yield pd.DataFrame(found)
+            if len(words.number) > WORDS_HELD:
+                words = Words(v)
+
+    return docs.withColumn("__tokens", measure(text_or_empty("text")))
+
+
+def _in_columns(frames: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Fill up frames that have some of the columns, all of them whole numbers."""
+    return (f.reindex(columns=columns).astype("Int64") for f in frames)
+
+
+def pair_counts(links: DataFrame, ids: int) -> tuple[np.ndarray, DataFrame]:
+    """How often each link occurs: those of the id map as an array over the ids of A, others as a table (pair, n).
+
+    Each task adds up the first in an array of its own, so that only the others are shuffled by pair."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        plain, held, size = np.zeros(ids, np.int64), [], 0
+
+        def added_up() -> pd.DataFrame:
+            return pd.concat(held).groupby("pair", as_index=False).sum()
+
+        for batch in batches:
+            plain += np.bincount(np.concatenate(batch["plain"].to_numpy()), minlength=ids)
+            pairs, n = np.unique(np.concatenate(batch["others"].to_numpy()), return_counts=True)
+            held.append(pd.DataFrame({"pair": pairs, "n": n}))
+            size += len(pairs)
+            if size > 2 * PAIRS_HELD:
+                held = [added_up()]
+                size = len(held[0])
+                if size > PAIRS_HELD:
+                    yield held[0]
+                    held, size = [], 0
+        if held:
+            yield added_up()
+        yield pd.DataFrame({"a": np.flatnonzero(plain), "n": plain[plain > 0]})
+
+    tallies = written(links.select("plain", "others").mapInPandas(
+        lambda batches: _in_columns(run(batches), ["a", "pair", "n"]), "a long, pair long, n long"), "pair-tallies")
+    plain = np.zeros(ids, np.int64)
+    for r in tallies.filter("a is not null").groupBy("a").agg(F.sum("n").alias("n")).collect():
+        plain[r.a] = r.n
+    return plain, tallies.filter("pair is not null").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+def align_tokens(docs: DataFrame, a_path: str, b_path: str, keep: Callable[[Column], Column] = lambda groups: groups) -> DataFrame:
+    """(doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups) for every document.
+
+    groups spells the ids between any two common ends as `a1,a2|b1;a3|b2,b3`; keep says what to keep of it. A link
+    is a token of A and one of B that share bytes. n_best counts links whose pair is the most frequent one of its B
+    id in all documents, count_sum adds up the frequencies of a document's links. Null and empty texts, and texts
+    that a tokenizer changes, have no tokens. Repeated rows each count.
     """
+    small_batches(docs)
+    spark = docs.sparkSession
+    with open(a_path, encoding="utf-8") as a, open(b_path, "rb") as b:
+        files = spark.sparkContext.broadcast((a.read(), b.read()))
+    v = load_vocabularies(*files.value)
+    width, same = v.width, v.same
+    links = written(token_links(docs.select("doc_id", "text"), files).select(
+        "doc_id", F.monotonically_increasing_id().alias("row"), *[f"__tokens.{n}" for n in COUNTS],
+        keep(F.col("__tokens.groups")).alias("groups"), "__tokens.plain", "__tokens.others"), "links")
+
+    plain, others = pair_counts(links, len(same))
+    known = np.flatnonzero(plain)
+    mapped = spark.createDataFrame(pd.DataFrame({"pair": known * width + same[known], "n": plain[known]}), "pair long, n long")
+    pairs = written(mapped.withColumn("mapped", F.lit(True)).unionByName(others.withColumn("mapped", F.lit(False)))
+                    .groupBy("pair").agg(F.sum("n").alias("n"), F.max("mapped").alias("mapped")), "pair-counts")
+    highest = np.zeros(width, np.int64)
+    for r in pairs.groupBy(F.pmod("pair", F.lit(width)).alias("b")).agg(F.max("n").alias("n")).collect():
+        highest[r.b] = r.n
+    for r in pairs.filter("mapped").collect():  # one an id of A at most
+        plain[r.pair // width] = r.n
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    frequent = pairs.filter(F.col("n") * FREQUENT >= total).select("pair", "n").orderBy("pair").toPandas().to_numpy(np.int64)
+    shared = spark.sparkContext.broadcast((plain, plain == highest[same], np.r_[frequent[:, 0], np.iinfo(np.int64).max],
+                                           np.r_[frequent[:, 1], 0], highest))
+
+    @F.pandas_udf("n_best long, count_sum long, rare array<long>")
+    def score(plain: pd.Series, others: pd.Series) -> pd.DataFrame:
+        by_id, is_best, keys, counts, top = shared.value
+        found = []
+        for a, pair in zip(plain, others):
+            place = np.searchsorted(keys, pair)
+            known, n = keys[place] == pair, counts[place]
+            found.append((is_best[a].sum() + (n == top[pair % width])[known].sum(), by_id[a].sum() + n[known].sum(), pair[~known]))
+        return pd.DataFrame(found, columns=["n_best", "count_sum", "rare"])
+
+    scored = written(links.withColumn("s", score("plain", "others")).select("doc_id", "row", *COUNTS, "groups", "s.*"), "scores")
+    tops = spark.createDataFrame(pd.DataFrame({"b": range(width), "top": highest}), "b long, top long")
+    rare = (scored.select("row", F.explode("rare").alias("pair")).join(pairs, "pair")
+            .join(F.broadcast(tops), F.pmod("pair", F.lit(width)) == F.col("b"))
+            .groupBy("row").agg(F.count_if(F.col("n") == F.col("top")).alias("more_best"), F.sum("n").alias("more_count")))
+    return scored.join(rare, "row", "left").select(
+        "doc_id", *COUNTS, (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
+        (F.col("count_sum") + F.coalesce("more_count", F.lit(0))).alias("count_sum"), "groups")
+
+
+def alignment_report(docs: DataFrame, a_path: str | None = None, b_path: str | None = None) -> DataFrame:
+    """align_tokens with a checksum of the groups, which is empty where there are none."""
     folder = os.environ.get("TOKENIZER_DIR", "")
-    aligned = Alignment(docs, a_path or os.path.join(folder, "byte_bpe_50k.json"), b_path or os.path.join(folder, "piece_bpe_32k.model"))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return (aligned.groups().withColumn("groups_sha256", digest).drop("groups").join(aligned.links(), "row")
-            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
+    return align_tokens(docs, a_path or os.path.join(folder, "byte_bpe_50k.json"), b_path or os.path.join(folder, "piece_bpe_32k.model"),
+                        lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))).withColumnRenamed("groups", "groups_sha256")

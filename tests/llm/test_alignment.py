@@ -63,13 +63,14 @@ def texts():
     rng = random.Random(1)
     words = "river Übergang çà 12,345 <|endoftext|> <s> the of stone's 中文字 🙂 aaaa -- \t x<0x41>".split(" ")
     return [" ".join(rng.choice(words) for _ in range(rng.randint(1, 60))) for _ in range(120)] + [
-        None, "", " ", "  two  blanks ", "ﬁ ligature", "▁", "\n\n", "same text", "same text", " ".join(words * 3000)]
+        None, "", " ", "  two  blanks ", "ﬁ ligature", "▁", "\n\n", "same text", "same text", "a  \n  b \t\tc", "\n a ", "a\n", "a \x1c b\xa0 c\u3000d \u2028 e", " ".join(words * 3000)]
 
 
-@pytest.mark.parametrize("parts, held", [(1 << 20, 1 << 20), (40, 1), (1, 5)])
+@pytest.mark.parametrize("parts, held", [(1 << 20, 1 << 20), (40, 1), (1, 50)])
 def test_report_equals_the_walk(spark, texts, monkeypatch, parts, held):
-    """With many, some and no pairs frequent, and with tasks that pass pairs on early."""
+    """With many, some and no pairs frequent, and with tasks that forget words and pass pairs on early."""
     monkeypatch.setattr(alignment, "FREQUENT", parts)
+    monkeypatch.setattr(alignment, "WORDS_HELD", held)
     monkeypatch.setattr(alignment, "PAIRS_HELD", held)
     docs = spark.createDataFrame([(i, t, "mine", 0) for i, t in enumerate(texts)], "doc_id long, text string, a string, row int")
     assert sorted(map(tuple, alignment.alignment_report(docs.repartition(3)).collect())) == sorted(walked(enumerate(texts)))
