@@ -12,24 +12,25 @@ from pyspark.sql import functions as F
 
 from ludex.functions.epoch import iso_utc, utc
 from ludex.functions.text import summary_preview as preview_expr
-from ludex.plans import identity, merges, profile, purchases, quality, runs, sync, views
+from ludex.plans import identity, incremental, merges, profile, purchases, quality, runs, selected, sync, views
 from ludex.plans.model import Model, join_entities
 from ludex.plans.registry import registry_rows
 from ludex.sources import catalog, gog, psn, steam, switch, xbox
 from ludex.sources import payloads as P
 from ludex.sources.tables import PURCHASES_SCHEMA, SCHEMAS, load_inputs, read_table, stream_source, table_path
 from ludex.operators.evolve import read_snapshots
+from ludex.operators.snapshot import commit_snapshot, read_snapshot
 from ludex.streaming import pref_stream, stage_upsert
 from ludex.streaming.state import run_folder
 
 
 def _model(spark: SparkSession, root: str) -> Model:
-    return Model(load_inputs(spark, root)).prepare()
+    return Model(load_inputs(spark, root))
 
 
 def _canonical(spark: SparkSession, root: str) -> Model:
     """A model whose canonical tables are materialised up front (views, profiles, reports)."""
-    return Model(load_inputs(spark, root)).prepare(canonical=True)
+    return Model(load_inputs(spark, root)).prepare()
 
 
 def _payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -188,12 +189,28 @@ def stable_entity_ids(spark, root):
                         F.xxhash64("account_id", "entity_title").alias("entity_id"))
 
 
+def incremental_sync(spark, root):
+    """Publish the library of what landed before 2025, add all later payloads as one update, and tell per link
+    what that changed."""
+    inputs, out = load_inputs(spark, root), run_folder(spark, "incremental-sync")
+    first = incremental.sync_landed(inputs, out, before=utc(2025, 1, 1))
+    return incremental.link_changes(spark, out, first, incremental.sync_landed(inputs, out))
+
+
 def incremental_enrichment(spark, root):
     return sync.incremental_enrichment(load_inputs(spark, root))
 
 
 def source_refresh(spark, root):
-    return sync.source_refresh(load_inputs(spark, root))
+    return selected.source_refresh(load_inputs(spark, root))
+
+
+def selected_sync(spark, root):
+    """Library rows after every sync request ran the sources that it names; the tables are published together."""
+    out = run_folder(spark, "selected-sync")
+    tables = selected.selected_tables(load_inputs(spark, root))
+    commit_snapshot(spark, out, tables)
+    return selected.library_after({name: read_snapshot(spark, out, name) for name in tables})
 
 
 # ---- catalogue matching and enrichment -------------------------------------------------------

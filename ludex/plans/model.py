@@ -13,25 +13,22 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.functions.epoch import utc
-from ludex.plans.platforms import AVAILABILITY_PAIRS, CATALOG_SOURCE, link_order
+from ludex.plans.platforms import AVAILABILITY_PAIRS, CATALOG_SOURCE, RUN_ORDER, link_order
 from ludex.session import ensure_checkpoint_dir
 from ludex.sources import catalog, gog, psn, steam, switch, xbox
-from ludex.sources.payloads import write_usable
 from ludex.sources.tables import Inputs
-from ludex.streaming.state import run_folder
 
 # Reference time of enrichment runs unless a job states another.
 DEFAULT_AS_OF = utc(2026, 1, 1)
 AVAILABILITY_TTL_DAYS = 7
 
 
-
 def join_entities(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join on account and exact entity title; links without a title share one entity per account."""
     right = right.withColumnsRenamed({"account_id": "_account", "entity_title": "_title"})
@@ -44,7 +41,9 @@ class Model:
 
     def __init__(self, inputs: Inputs, as_of: dt.datetime = DEFAULT_AS_OF,
                  metadata_before: DataFrame | None = None, availability_before: DataFrame | None = None,
-                 materialize: bool = True):
+                 materialize: bool = True, staging: dict[str, DataFrame] | None = None):
+        """``staging`` gives staging tables by name; those not given are built from the payloads."""
+        vars(self).update(staging or {})
         self.inputs = inputs
         self.materialize = materialize
         self.payloads = inputs.payloads
@@ -64,73 +63,63 @@ class Model:
         """
         return df.checkpoint(eager=True) if self.materialize else df
 
-    # Staging tables every canonical table depends on; they are independent of each other.
-    CORE_STAGING = ("stg_steam_library", "stg_steam_app_details", "stg_steam_achievements", "stg_steam_wishlist",
-                    "stg_gog_library", "stg_psn_library", "stg_switch_library", "stg_xbox_library")
+    # Staging tables that list the links of the stores; they are independent of each other.
+    LINK_STAGING = ("stg_steam_library", "stg_steam_app_details", "stg_gog_library", "stg_psn_library",
+                    "stg_switch_library", "stg_xbox_library")
 
     # Canonical tables that depend only on the links and staging, not on each other.
     CANONICAL = ("library", "achievements", "genres", "entities", "availability", "prefs")
 
-    def prepare(self, canonical: bool = False, max_parallel: int = 8) -> "Model":
-        """Materialise tables in waves whose Spark jobs run side by side.
-
-        Each table is its own (small) job; submitting independent ones from a few threads lets
-        the scheduler overlap them instead of running them back to back. No rows pass through
-        the driver. With ``canonical`` the link tables and the canonical tables follow.
-        """
-        if not self.materialize:
-            return self
-        self.usable  # one shared input: written once before the parallel wave
-        with ThreadPoolExecutor(max_workers=max_parallel) as pool:
-            list(pool.map(lambda name: getattr(self, name), self.CORE_STAGING))
-            if canonical:
-                self.links
-                list(pool.map(lambda name: getattr(self, name), self.CANONICAL))
+    def _side_by_side(self, names: tuple[str, ...]) -> None:
+        """Materialise independent tables from a few threads, so that the scheduler overlaps their small
+        jobs. No rows pass through the driver."""
+        if self.materialize:
+            with ThreadPoolExecutor(max_workers=8) as pool:
+                list(pool.map(lambda name: getattr(self, name), names))
+
+    def prepare(self) -> "Model":
+        """Materialise the canonical tables side by side, for views that read most of them."""
+        self.links
+        self._side_by_side(self.CANONICAL)
         return self
 
     # ---- staging -------------------------------------------------------------------------
-    @cached_property
-    def usable(self) -> DataFrame:
-        """Usable payloads, checked once and (when materialising) written partitioned by endpoint."""
-        if not self.materialize:
-            return self.payloads
-        return write_usable(self.payloads, run_folder(self.payloads.sparkSession, "usable-payloads"))
-
+    # Each table reads only its own endpoints, when something first asks for it.
     @cached_property
     def stg_steam_library(self) -> DataFrame:
-        return self._keep(steam.stage_steam_library(self.usable))
+        return self._keep(steam.stage_steam_library(self.payloads))
 
     @cached_property
     def stg_steam_app_details(self) -> DataFrame:
-        return self._keep(steam.flatten_app_details(self.usable))
+        return self._keep(steam.flatten_app_details(self.payloads))
 
     @cached_property
     def stg_steam_achievements(self) -> DataFrame:
-        return self._keep(steam.summarise_achievements(self.usable))
+        return self._keep(steam.summarise_achievements(self.payloads))
 
     @cached_property
     def stg_steam_achievement_details(self) -> DataFrame:
-        return self._keep(steam.achievement_details(self.usable))
+        return self._keep(steam.achievement_details(self.payloads))
 
     @cached_property
     def stg_steam_wishlist(self) -> DataFrame:
-        return self._keep(steam.flatten_wishlist(self.usable))
+        return self._keep(steam.flatten_wishlist(self.payloads))
 
     @cached_property
     def stg_gog_library(self) -> DataFrame:
-        return self._keep(gog.stage_gog_library(self.usable))
+        return self._keep(gog.stage_gog_library(self.payloads))
 
     @cached_property
     def stg_psn_library(self) -> DataFrame:
-        return self._keep(psn.flatten_trophy_titles(self.usable))
+        return self._keep(psn.flatten_trophy_titles(self.payloads))
 
     @cached_property
     def stg_switch_library(self) -> DataFrame:
-        return self._keep(switch.aggregate_play(self.usable))
+        return self._keep(switch.aggregate_play(self.payloads))
 
     @cached_property
     def stg_xbox_library(self) -> DataFrame:
-        return self._keep(xbox.stage_xbox_library(self.usable))
+        return self._keep(xbox.stage_xbox_library(self.payloads))
 
     # ---- promotion -----------------------------------------------------------------------
     def source_links(self, platform: str) -> DataFrame:
@@ -166,11 +155,13 @@ class Model:
     @cached_property
     def promoted_links(self) -> DataFrame:
         """One link per staged key of every store, before catalogue merges."""
-        frames = [self.source_links(p) for p in ("steam", "gog", "psn", "switch", "xbox")]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return self._keep(out.withColumn("entity_title", F.col("link_title")).withColumn("order", link_order()))
+        self._side_by_side(self.LINK_STAGING)
+        return self._keep(reduce(DataFrame.unionByName, map(self.promoted_links_of, RUN_ORDER)))
+
+    def promoted_links_of(self, platform: str) -> DataFrame:
+        """The promoted links of one store, from its own staging tables."""
+        return (self.source_links(platform).withColumn("entity_title", F.col("link_title"))
+                .withColumn("order", link_order()))
 
     @cached_property
     def promoted_entities(self) -> DataFrame:
@@ -216,11 +207,9 @@ class Model:
     @cached_property
     def library(self) -> DataFrame:
         """One library fact per link."""
-        frames = [self.library_by_platform(p) for p in ("steam", "gog", "psn", "switch", "xbox")]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return self._keep(out)
+        self._side_by_side(("stg_steam_library", "stg_gog_library", "stg_psn_library", "stg_switch_library",
+                            "stg_xbox_library"))
+        return self._keep(reduce(DataFrame.unionByName, map(self.library_by_platform, RUN_ORDER)))
 
     @cached_property
     def achievements(self) -> DataFrame:
@@ -255,8 +244,7 @@ class Model:
         """(account, entity title, genre) from the app details of each steam link, before merges."""
         details = self.stg_steam_app_details.select(
             "account_id", F.col("app_id").cast("string").alias("external_id"), "genres")
-        steam_links = self.promoted_links.where(F.col("platform") == "steam").select(
-            "account_id", "external_id", "entity_title")
+        steam_links = self.promoted_links_of("steam").select("account_id", "external_id", "entity_title")
         return (steam_links.join(details, ["account_id", "external_id"])
                 .select("account_id", "entity_title", F.explode("genres").alias("genre"))
                 .distinct())
@@ -264,7 +252,7 @@ class Model:
     @cached_property
     def wishlist(self) -> DataFrame:
         """Staged wishlist entries whose app is a linked steam app of the account."""
-        steam_links = self.promoted_links.where(F.col("platform") == "steam").select("account_id", "external_id")
+        steam_links = self.promoted_links_of("steam").select("account_id", "external_id")
         return (self.stg_steam_wishlist
                 .select("account_id", F.col("app_id").cast("string").alias("external_id"), "added_at")
                 .join(steam_links, ["account_id", "external_id"], "left_semi"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludex.operators.fold import fold_at
 from ludex.plans.model import Model
 from ludex.sources import steam
-from ludex.sources.payloads import usable_payloads
+from ludex.sources.payloads import fetch_order, usable_payloads
 from ludex.sources.tables import Inputs
 
 # Source tokens of a sync request, in the order their steps run (catalogue passes last).
@@ -42,8 +43,7 @@ def _links_of(model: Model, platform: str) -> DataFrame:
 
 
 def _promoted_links_of(model: Model, platform: str) -> DataFrame:
-    return model.promoted_links.where(F.col("platform") == platform).select(
-        "account_id", "external_id", F.col("entity_title").alias("title"))
+    return model.promoted_links_of(platform).select("account_id", "external_id", F.col("entity_title").alias("title"))
 
 
 def sync_steam(model: Model) -> DataFrame:
@@ -118,37 +118,31 @@ def full_sync(model: Model) -> DataFrame:
     return model.links.select("account_id", "platform", "external_id", "entity_title", "catalog_id")
 
 
-def _runs_with_steps(inputs: Inputs) -> DataFrame:
+def runs_with_steps(inputs: Inputs) -> DataFrame:
+    """sync_dispatch with the time of each request."""
     return sync_dispatch(inputs.sync_requests).join(
         inputs.sync_requests.select("run_id", "requested_at"), "run_id")
 
 
 def incremental_enrichment(inputs: Inputs, max_age_days: int = 30) -> DataFrame:
-    """Per steam sync request: how many owned apps need their details fetched, how many are skipped."""
-    runs = (_runs_with_steps(inputs)
+    """Per steam sync request: how many owned apps need their details fetched, how many are skipped.
+
+    Owned apps and the last fetch of their details are folded at the time of each request.
+    """
+    runs = (runs_with_steps(inputs)
             .where(F.array_contains("steps", "steam") | F.array_contains("steps", "steam:library"))
             .select("run_id", "account_id", "requested_at", "full_refresh"))
-    payloads = inputs.payloads
-    json_rows = steam.flatten_owned_games(payloads).select("account_id", "fetched_at", "app_id")
-    xml_rows = steam.flatten_games_xml(payloads).select("account_id", "fetched_at", "app_id")
-    json_seen = (runs.join(json_rows, "account_id").where(F.col("fetched_at") <= F.col("requested_at"))
-                 .select("run_id", "app_id"))
-    json_runs = json_seen.select("run_id").distinct()
-    xml_seen = (runs.join(xml_rows, "account_id").where(F.col("fetched_at") <= F.col("requested_at"))
-                .select("run_id", "app_id")
-                .join(json_runs, "run_id", "left_anti"))
-    owned = json_seen.unionByName(xml_seen).distinct()
-    details = (usable_payloads(payloads, ("app_details",), dedupe=False)
-               .select("account_id", F.col("request_key").alias("app_key"), "fetched_at"))
-    last_detail = (runs.join(details, "account_id").where(F.col("fetched_at") <= F.col("requested_at"))
-                   .groupBy("run_id", "app_key").agg(F.max("fetched_at").alias("last_fetch")))
-    plan = (owned.withColumn("app_key", F.col("app_id").cast("string"))
-            .join(runs, "run_id")
-            .join(last_detail, ["run_id", "app_key"], "left"))
-    stale = F.col("last_fetch").isNull() | (
-        F.col("last_fetch") < F.col("requested_at") - F.expr(f"INTERVAL {max_age_days * 24} HOURS"))
-    fetch = F.col("full_refresh") | stale
-    counts = plan.groupBy("run_id").agg(F.count_if(fetch).alias("fetched"), F.count_if(~fetch).alias("skipped"))
+    moments = runs.select("account_id", F.col("run_id").alias("moment"), F.col("requested_at").alias("at"))
+    games = fold_at(steam.game_rows(inputs.payloads), moments).withColumnRenamed("moment", "account_id")
+    owned = steam.used_games(games).select(F.col("account_id").alias("run_id"), F.col("app_id").cast("string").alias("app_key"))
+    fetches = usable_payloads(inputs.payloads, ("app_details",), dedupe=False).select(
+        "account_id", F.col("request_key").alias("app_key"), F.struct(fetch_order().alias("order")).alias("last"))
+    last_fetch = fold_at(fetches, moments).select(
+        F.col("moment").alias("run_id"), "app_key", F.col("last.order.fetched_at").alias("last_fetch"))
+    oldest = F.col("requested_at") - F.expr(f"INTERVAL {max_age_days * 24} HOURS")
+    fetch = F.col("full_refresh") | F.col("last_fetch").isNull() | (F.col("last_fetch") < oldest)
+    counts = (owned.join(last_fetch, ["run_id", "app_key"], "left").join(runs.drop("account_id"), "run_id")
+              .groupBy("run_id").agg(F.count_if(fetch).alias("fetched"), F.count_if(~fetch).alias("skipped")))
     return (runs.join(counts, "run_id", "left")
             .select("run_id", "account_id", F.coalesce("fetched", F.lit(0)).cast("bigint").alias("fetched"),
                     F.coalesce("skipped", F.lit(0)).cast("bigint").alias("skipped")))
@@ -156,7 +150,7 @@ def incremental_enrichment(inputs: Inputs, max_age_days: int = 30) -> DataFrame:
 
 def refresh_runs(inputs: Inputs) -> DataFrame:
     """(run_id, account_id, requested_at, platform) for each store a full-refresh request rebuilds."""
-    runs = _runs_with_steps(inputs).where(F.col("full_refresh"))
+    runs = runs_with_steps(inputs).where(F.col("full_refresh"))
     platform = F.when(F.col("step").startswith("steam"), F.lit("steam")).otherwise(F.col("step"))
     return (runs.select("run_id", "account_id", "requested_at", F.explode("steps").alias("step"))
             .where(F.col("step") != "igdb")
@@ -164,31 +158,6 @@ def refresh_runs(inputs: Inputs) -> DataFrame:
             .distinct())
 
 
-def source_refresh(inputs: Inputs) -> DataFrame:
-    """Links and achievement rows of each refreshed store rebuilt from payloads up to the request.
-
-    Each request's payload window is replayed as its own pseudo-account (keyed by run_id), so
-    one model run rebuilds every request at once.
-    """
-    targets = refresh_runs(inputs)
-    windows = targets.select("run_id", "account_id", "requested_at", "platform")
-    replay = (inputs.payloads.join(windows, (inputs.payloads["account_id"] == windows["account_id"])
-                                   & (inputs.payloads["source"] == windows["platform"]))
-              .where(F.col("fetched_at") <= F.col("requested_at"))
-              .select(F.col("payload_id"), F.col("run_id").alias("account_id"), "source", "endpoint",
-                      "request_key", "fetched_at", "landed_at", "status", "body"))
-    model = Model(inputs.with_payloads(replay))
-    links = model.promoted_links.groupBy(F.col("account_id").alias("run_id"), "platform").agg(
-        F.count(F.lit(1)).alias("n_links"))
-    achs = model.achievements.groupBy(F.col("account_id").alias("run_id"), "platform").agg(
-        F.count(F.lit(1)).alias("n_achievements"))
-    return (targets.select("run_id", "platform")
-            .join(links, ["run_id", "platform"], "left")
-            .join(achs, ["run_id", "platform"], "left")
-            .select("run_id", "platform", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-                    F.coalesce("n_achievements", F.lit(0)).cast("bigint").alias("n_achievements")))
-
-
 # Independent DuckDB statement of sync_dispatch, used to check it.
 SYNC_DISPATCH_SQL = r"""
 WITH t AS (
@@ -209,28 +178,3 @@ SELECT run_id, account_id,
        full_refresh
 FROM t, k
 """
-
-
-def replace_platform_rows(current: DataFrame, rebuilt: DataFrame, targets: DataFrame) -> DataFrame:
-    """Rows of the targeted (account_id, platform) pairs replaced by rebuilt ones; all others untouched.
-
-    ``targets`` lists the (account_id, platform) pairs being refreshed; both tables carry those
-    two columns. Rows are removed with an anti join and the rebuilt rows of the same pairs are
-    added with a semi join, so a refresh never touches another store's or account's rows.
-    """
-    pairs = targets.select("account_id", "platform").distinct()
-    kept = current.join(pairs, ["account_id", "platform"], "left_anti")
-    fresh = rebuilt.join(pairs, ["account_id", "platform"], "left_semi")
-    return kept.unionByName(fresh.select(*current.columns))
-
-
-def refresh_links(inputs: Inputs, current_links: DataFrame, targets: DataFrame) -> DataFrame:
-    """Links after rebuilding the targeted (account, platform) pairs from payloads up to each cutoff.
-
-    ``targets``: (account_id, platform, requested_at). Payloads of a targeted pair fetched at or
-    before its cutoff are staged and promoted again; the other links stay as they are.
-    """
-    cut = (inputs.payloads.join(targets.withColumnRenamed("platform", "source"), ["account_id", "source"])
-           .where(F.col("fetched_at") <= F.col("requested_at")).drop("requested_at"))
-    rebuilt = Model(inputs.with_payloads(cut)).promoted_links.select(*current_links.columns)
-    return replace_platform_rows(current_links, rebuilt, targets)

@@ -6,48 +6,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.functions.epoch import epoch_date
-from ludex.sources.payloads import json_doc, latest_fetch, latest_usable, usable_payloads, vget
+from ludex.operators.fold import fold
+from ludex.sources.payloads import documents, latest_fetch, vget
 
 
-def _owned(df: DataFrame) -> DataFrame:
-    return (df.select("account_id", F.explode(vget(json_doc(F.col("body")), "$.owned", "array<string>"))
-                      .alias("product_id"))
+def owned_rows(payloads: DataFrame) -> DataFrame:
+    """Product ids of every usable owned_products fetch, to be folded per (account, product)."""
+    return (documents(payloads, "owned_products")
+            .select("account_id", "order", F.explode(vget("doc", "$.owned", "array<string>")).alias("product_id"))
             .where(F.col("product_id").isNotNull())
-            .distinct())
+            .select("account_id", "product_id", F.struct("order").alias("last")))
 
 
 def flatten_owned_products(payloads: DataFrame) -> DataFrame:
     """Distinct owned product ids (decimal text) of each account's latest usable list."""
-    return _owned(latest_usable(payloads, "owned_products", keys=("account_id",)))
+    lists = documents(payloads, "owned_products").select("account_id", F.struct(
+        "order", vget("doc", "$.owned", "array<string>").alias("owned")).alias("last"))
+    return (fold(lists).select("account_id", F.explode("last.owned").alias("product_id"))
+            .where(F.col("product_id").isNotNull()).distinct())
 
 
-def owned_products_ever(payloads: DataFrame) -> DataFrame:
-    """Distinct product ids listed by any usable owned_products fetch of each account."""
-    return _owned(usable_payloads(payloads, ("owned_products",), dedupe=False))
-
-
-def flatten_products(payloads: DataFrame) -> DataFrame:
-    """Staged gog rows from the latest usable product fetch per (account, product)."""
-    doc = (latest_usable(payloads, "product")
-           .select("account_id", "payload_id", "fetched_at", json_doc(F.col("body")).alias("doc")))
+def product_rows(payloads: DataFrame) -> DataFrame:
+    """Product documents of every usable fetch, to be folded per (account, request key)."""
     logo2x = F.nullif(vget("doc", "$.images.logo2x", "string"), F.lit(""))
     logo = F.nullif(vget("doc", "$.images.logo", "string"), F.lit(""))
     cover = F.coalesce(logo2x, logo)
-    rows = (doc.select("account_id", "payload_id", "fetched_at",
-                       vget("doc", "$.id", "string").alias("product_id"),
-                       F.coalesce(vget("doc", "$.title", "string"), F.lit("")).alias("title"),
-                       F.when(cover.startswith("//"), F.concat(F.lit("https:"), cover)).otherwise(cover)
-                       .alias("cover_url"),
-                       epoch_date(vget("doc", "$.globalReleaseDate", "bigint")).alias("release_date"))
-            .where(F.col("product_id").isNotNull()))
-    return latest_fetch(rows, ["account_id", "product_id"],
+    return documents(payloads, "product").select("account_id", "request_key", F.struct(
+        "order", vget("doc", "$.id", "string").alias("product_id"),
+        F.coalesce(vget("doc", "$.title", "string"), F.lit("")).alias("title"),
+        F.when(cover.startswith("//"), F.concat(F.lit("https:"), cover)).otherwise(cover).alias("cover_url"),
+        epoch_date(vget("doc", "$.globalReleaseDate", "bigint")).alias("release_date")).alias("last"))
+
+
+def stage_products(products: DataFrame) -> DataFrame:
+    """Staged gog rows from folded products: per (account, product) the last fetch."""
+    rows = products.select("account_id", "last.*").select("account_id", "order.*", "product_id", "title", "cover_url", "release_date")
+    return latest_fetch(rows.where(F.col("product_id").isNotNull()), ["account_id", "product_id"],
                         ["title", "cover_url", "release_date", "payload_id", "fetched_at"])
 
 
+def flatten_products(payloads: DataFrame) -> DataFrame:
+    """Staged gog rows from the latest usable product fetch per (account, product)."""
+    return stage_products(fold(product_rows(payloads)))
+
+
+def stage_library(products: DataFrame, owned: DataFrame) -> DataFrame:
+    """Products of an account that any of its usable owned lists names, from folded rows of both."""
+    return stage_products(products).join(owned.select("account_id", "product_id"), ["account_id", "product_id"], "left_semi")
+
+
 def stage_gog_library(payloads: DataFrame) -> DataFrame:
-    """Products of an account that any of its usable owned lists names."""
-    owned = owned_products_ever(payloads)
-    return flatten_products(payloads).join(owned, ["account_id", "product_id"], "left_semi")
+    return stage_library(fold(product_rows(payloads)), fold(owned_rows(payloads)))
 
 
 # Independent DuckDB statement of flatten_products, used to check it.

@@ -75,42 +75,22 @@ def payload_rejects(payloads: DataFrame) -> DataFrame:
             .dropDuplicates(["payload_id"]))
 
 
-# Marks a payload table whose rows were already checked (see ``write_usable``).
-CHECKED_MARK = "_checked"
-
-
 def usable_payloads(payloads: DataFrame, endpoints: tuple[str, ...] | None = None,
                     dedupe: bool = True) -> DataFrame:
     """Payloads staging may read, optionally limited to some endpoints.
 
-    Filters on endpoint, status and body go first so that they reach the parquet scan (and
-    prune endpoint partitions of a table written by ``write_usable``); the well-formedness
-    check parses only what is left, and is skipped for an already checked table.
+    Filters on endpoint, status and body go first so that they reach the parquet scan; of a table
+    that is partitioned by endpoint only the wanted partitions are read. The well-formedness check
+    parses only what is left.
     """
     df = payloads
     if endpoints is not None:
         df = df.where(F.col("endpoint").isin(*endpoints))
-    if CHECKED_MARK not in df.columns:
-        df = df.where((F.col("status") == 200) & F.col("body").isNotNull())
-        df = df.where(reject_reason(F.col("status"), F.col("endpoint"), F.col("body")).isNull())
-    else:
-        df = df.drop(CHECKED_MARK)
+    df = df.where((F.col("status") == 200) & F.col("body").isNotNull())
+    df = df.where(reject_reason(F.col("status"), F.col("endpoint"), F.col("body")).isNull())
     return distinct_payloads(df) if dedupe else df
 
 
-def write_usable(payloads: DataFrame, path: str) -> DataFrame:
-    """Check every payload once and write the usable ones partitioned by endpoint.
-
-    Later staging steps read only their endpoint's partition instead of scanning (and
-    checking) the whole landed table again. Copies are kept; steps that need each fetch
-    once remove them inside their own endpoint.
-    """
-    spark = payloads.sparkSession
-    checked = usable_payloads(payloads, dedupe=False).withColumn(CHECKED_MARK, F.lit(True))
-    checked.write.partitionBy("endpoint").parquet(path)
-    return spark.read.schema(checked.schema).parquet(path)
-
-
 def latest_fetch(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     """Per key, the columns of the last row in fetch order.
 
@@ -137,6 +117,12 @@ def latest_payloads(payloads: DataFrame) -> DataFrame:
         "account_id", "endpoint", "request_key", "payload_id", "fetched_at", "source")
 
 
+def documents(payloads: DataFrame, endpoint: str) -> DataFrame:
+    """(account_id, request_key, order, doc) of every usable JSON fetch of one endpoint; copies are equal."""
+    return usable_payloads(payloads, (endpoint,), dedupe=False).select(
+        "account_id", "request_key", fetch_order().alias("order"), json_doc(F.col("body")).alias("doc"))
+
+
 def json_doc(body: Column) -> Column:
     """Body parsed once into a variant; later fields are read with typed ``try_variant_get``."""
     return F.try_parse_json(body)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludex.sources.payloads import json_doc, latest_usable, vget
+from ludex.operators.fold import fold
+from ludex.sources.payloads import documents, vget
 
 
 def _tier_sum(item: Column, path: str) -> Column:
@@ -14,31 +15,38 @@ def _tier_sum(item: Column, path: str) -> Column:
     return F.coalesce(total, F.lit(0)).cast("int")
 
 
-def flatten_trophy_titles(payloads: DataFrame) -> DataFrame:
-    """One staged row per (account, communication id) over the latest fetch of every page."""
-    pages = latest_usable(payloads, "trophy_titles")
-    items = pages.select("account_id", "payload_id", "fetched_at",
-                         F.posexplode(vget(json_doc(F.col("body")), "$.trophyTitles", "array<variant>"))
-                         .alias("pos", "t"))
-    rows = (items.select("account_id", "payload_id", "fetched_at", "pos",
-                         vget("t", "$.npCommunicationId", "string").alias("np_communication_id"),
-                         vget("t", "$.trophyTitleName", "string").alias("title"),
-                         vget("t", "$.trophyTitleIconUrl", "string").alias("cover_url"),
-                         vget("t", "$.trophyTitlePlatform", "string").alias("platform"),
-                         F.lit(None).cast("string").alias("acquisition_type"),
-                         F.coalesce(vget("t", "$.progress", "int"), F.lit(0)).alias("trophy_progress"),
-                         _tier_sum(F.col("t"), "$.earnedTrophies").alias("trophies_earned"),
-                         _tier_sum(F.col("t"), "$.definedTrophies").alias("trophies_defined"))
-            .where(F.col("np_communication_id").isNotNull()))
-    order = F.struct("fetched_at", "payload_id", "pos")
+def page_rows(payloads: DataFrame) -> DataFrame:
+    """Trophy-title pages of every usable fetch, to be folded per (account, page)."""
+    def title(t: Column, pos: Column) -> Column:
+        def text(name: str) -> Column:
+            return F.try_variant_get(t, f"$.{name}", "string")
+
+        return F.struct(pos.alias("pos"), text("npCommunicationId").alias("np_communication_id"),
+                        text("trophyTitleName").alias("title"), text("trophyTitleIconUrl").alias("cover_url"),
+                        text("trophyTitlePlatform").alias("platform"),
+                        F.lit(None).cast("string").alias("acquisition_type"),
+                        F.coalesce(F.try_variant_get(t, "$.progress", "int"), F.lit(0)).alias("trophy_progress"),
+                        _tier_sum(t, "$.earnedTrophies").alias("trophies_earned"),
+                        _tier_sum(t, "$.definedTrophies").alias("trophies_defined"))
+
+    titles = F.transform(vget("doc", "$.trophyTitles", "array<variant>"), title)
+    return documents(payloads, "trophy_titles").select("account_id", "request_key", F.struct(
+        "order", F.filter(titles, lambda t: t["np_communication_id"].isNotNull()).alias("titles")).alias("last"))
+
+
+def stage_titles(pages: DataFrame) -> DataFrame:
+    """One staged row per (account, communication id) from folded pages."""
     cols = ["title", "cover_url", "platform", "acquisition_type", "trophy_progress",
             "trophies_earned", "trophies_defined"]
-    return (rows.groupBy("account_id", "np_communication_id")
-            .agg(F.max_by(F.struct(*cols), order).alias("_w"))
-            .select("account_id", "np_communication_id", *[F.col(f"_w.{c}").alias(c) for c in cols]))
-
+    return (pages.select("account_id", "last.order", F.explode("last.titles").alias("t"))
+            .select("account_id", "t.np_communication_id", F.struct(F.struct("order", "t.pos").alias("order"),
+                                                                    *[F.col(f"t.{c}") for c in cols]).alias("last"))
+            .transform(fold).select("account_id", "np_communication_id", *[f"last.{c}" for c in cols]))
 
 
+def flatten_trophy_titles(payloads: DataFrame) -> DataFrame:
+    """One staged row per (account, communication id) over the latest fetch of every page."""
+    return stage_titles(fold(page_rows(payloads)))
 
 
 # Independent DuckDB statement of flatten_trophy_titles, used to check it.

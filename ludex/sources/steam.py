@@ -5,12 +5,14 @@ Each function takes the landed payload table and returns staging rows; nothing i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.functions.casts import tcast
 from ludex.functions.epoch import epoch_ts
+from ludex.operators.fold import fold
 from ludex.sources.payloads import (
+    documents,
     json_doc,
     latest_fetch,
     latest_usable,
@@ -71,91 +73,113 @@ def flatten_games_xml(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     return rows.dropDuplicates(["payload_id", "ordinal"]) if dedupe else rows
 
 
-def library_rows(payloads: DataFrame) -> DataFrame:
-    """Owned-games rows of each account: the JSON list when any fetch of it lists games, else the XML list."""
-    json_rows = flatten_owned_games(payloads, dedupe=False)
-    xml_rows = flatten_games_xml(payloads, dedupe=False)
-    json_accounts = json_rows.select("account_id").distinct()
-    fallback = xml_rows.join(json_accounts, "account_id", "left_anti")
-    return (json_rows.withColumn("endpoint", F.lit("owned_games"))
-            .unionByName(fallback.withColumn("endpoint", F.lit("games_xml"))))
+def game_rows(payloads: DataFrame) -> DataFrame:
+    """Listed games of every usable fetch, JSON and XML, to be folded per (account, endpoint, app)."""
+    rows = (flatten_owned_games(payloads, dedupe=False).withColumn("endpoint", F.lit("owned_games"))
+            .unionByName(flatten_games_xml(payloads, dedupe=False).withColumn("endpoint", F.lit("games_xml"))))
+    order = F.struct("fetched_at", "payload_id", "ordinal").alias("order")
+    return rows.select("account_id", "endpoint", "app_id", F.struct(order, "name").alias("first"),
+                       F.struct(order, "playtime_forever_mins", "playtime_2weeks_mins", "last_played_at").alias("last"))
+
+
+def used_games(games: DataFrame) -> DataFrame:
+    """Folded games of the list that counts: the JSON one where it ever lists games, else the XML one.
+
+    After folding an account has one row per game, so that no account is large here, however often it was fetched.
+    """
+    listed = games.where(F.col("endpoint") == "owned_games")
+    accounts = listed.select("account_id").distinct()
+    return listed.unionByName(games.where(F.col("endpoint") == "games_xml").join(accounts, "account_id", "left_anti"))
 
 
 def owned_games_fallback(payloads: DataFrame) -> DataFrame:
     """Per account with a usable game-list fetch: which list is used and how many apps it names."""
     accounts = (usable_payloads(payloads, ("owned_games", "games_xml"), dedupe=False)
                 .select("account_id").distinct())
-    rows = library_rows(payloads)
-    used = rows.groupBy("account_id").agg(F.first("endpoint").alias("used_endpoint"),
-                                          F.count_distinct("app_id").alias("n_apps"))
+    used = used_games(fold(game_rows(payloads))).groupBy("account_id").agg(
+        F.first("endpoint").alias("used_endpoint"), F.count(F.lit(1)).alias("n_apps"))
     return (accounts.join(used, "account_id", "left")
             .select("account_id",
                     F.coalesce("used_endpoint", F.lit("games_xml")).alias("used_endpoint"),
                     F.coalesce("n_apps", F.lit(0)).cast("bigint").alias("n_apps")))
 
 
+def stage_games(games: DataFrame) -> DataFrame:
+    """One row per (account, app) from folded games: the name of the first fetch, the play columns of the last."""
+    return used_games(games).select("account_id", "app_id", "first.name", "last.playtime_forever_mins",
+                                    "last.playtime_2weeks_mins", "last.last_played_at")
+
+
 def stage_steam_library(payloads: DataFrame) -> DataFrame:
     """Upsert every fetch into one row per (account, app) in fetch order.
 
     name is insert-only (first fetch holding the key, first position in it); the play
-    columns follow the last fetch holding the key (last position), NULLs included. Both
-    picks are ``min_by``/``max_by`` aggregates, which combine map-side.
+    columns follow the last fetch holding the key (last position), NULLs included.
     """
-    rows = library_rows(payloads)
-    order = F.struct("fetched_at", "payload_id", "ordinal")
-    latest = F.max_by(F.struct("playtime_forever_mins", "playtime_2weeks_mins", "last_played_at"), order)
-    return (rows.groupBy("account_id", "app_id")
-            .agg(F.min_by("name", order).alias("name"), latest.alias("_u"))
-            .select("account_id", "app_id", "name", "_u.playtime_forever_mins",
-                    "_u.playtime_2weeks_mins", "_u.last_played_at"))
+    return stage_games(fold(game_rows(payloads)))
 
 
-def flatten_app_details(payloads: DataFrame) -> DataFrame:
-    """Staged app details from the latest usable app_details fetch per (account, request key)."""
-    entries = (latest_usable(payloads, "app_details")
-               .select("account_id", "payload_id", "fetched_at",
-                       F.explode(vget(json_doc(F.col("body")), "$", "map<string,variant>")).alias("key", "e")))
-    data = vget("e", "$.data", "variant")
-
-    def texts(path: str):
-        items = F.transform(vget(data, path, "array<variant>"),
+def detail_rows(payloads: DataFrame) -> DataFrame:
+    """App details of every usable fetch, to be folded per (account, request key). A fetch without success has none."""
+    def texts(data: Column, path: str) -> Column:
+        items = F.transform(F.try_variant_get(data, path, "array<variant>"),
                             lambda x: F.try_variant_get(x, "$.description", "string"))
         return F.coalesce(F.filter(items, lambda x: x.isNotNull()), F.array().cast("array<string>"))
 
-    rows = (entries
-            .where((vget("e", "$.success", "boolean") == F.lit(True))
-                   & vget(data, "$", "map<string,variant>").isNotNull())
-            .select("account_id", "payload_id", "fetched_at",
-                    tcast("key", "int").alias("app_id"),
-                    vget(data, "$.name", "string").alias("name"),
-                    texts("$.genres").alias("genres"),
-                    texts("$.categories").alias("categories"),
-                    F.coalesce(vget(data, "$.content_descriptors.ids", "array<string>"),
-                               F.array().cast("array<string>")).alias("content_descriptors"),
-                    F.array().cast("array<string>").alias("tags"),
-                    vget(data, "$.header_image", "string").alias("header_image"),
-                    vget(data, "$.release_date.date", "string").alias("release_date"))
-            .where(F.col("app_id").isNotNull()))
+    def details(entry: Column) -> Column:
+        data = F.try_variant_get(entry["value"], "$.data", "variant")
+        usable = ((F.try_variant_get(entry["value"], "$.success", "boolean") == F.lit(True))
+                  & F.try_variant_get(data, "$", "map<string,variant>").isNotNull())
+        return F.struct(F.when(usable, tcast(entry["key"], "int")).alias("app_id"),
+                        F.try_variant_get(data, "$.name", "string").alias("name"),
+                        texts(data, "$.genres").alias("genres"),
+                        texts(data, "$.categories").alias("categories"),
+                        F.coalesce(F.try_variant_get(data, "$.content_descriptors.ids", "array<string>"),
+                                   F.array().cast("array<string>")).alias("content_descriptors"),
+                        F.array().cast("array<string>").alias("tags"),
+                        F.try_variant_get(data, "$.header_image", "string").alias("header_image"),
+                        F.try_variant_get(data, "$.release_date.date", "string").alias("release_date"))
+
+    apps = F.transform(F.map_entries(vget("doc", "$", "map<string,variant>")), details)
+    return documents(payloads, "app_details").select(
+        "account_id", "request_key", F.struct("order", F.filter(apps, lambda a: a["app_id"].isNotNull()).alias("apps")).alias("last"))
+
+
+def stage_details(details: DataFrame) -> DataFrame:
+    """Staged app details from folded ones: per (account, app) those of the last fetch."""
+    rows = details.select("account_id", "last.order.*", F.explode("last.apps").alias("app")).select(
+        "account_id", "payload_id", "fetched_at", "app.*")
     cols = ["name", "genres", "categories", "content_descriptors", "tags", "header_image",
             "release_date", "payload_id", "fetched_at"]
     return latest_fetch(rows, ["account_id", "app_id"], cols)
 
 
-def summarise_achievements(payloads: DataFrame) -> DataFrame:
-    """Unlocked/total/percentage per (account, app) from the latest usable player list."""
-    doc = (latest_usable(payloads, "player_achievements")
-           .select("account_id", "request_key", json_doc(F.col("body")).alias("doc")))
+def flatten_app_details(payloads: DataFrame) -> DataFrame:
+    """Staged app details from the latest usable app_details fetch per (account, request key)."""
+    return stage_details(fold(detail_rows(payloads)))
+
+
+def achievement_rows(payloads: DataFrame) -> DataFrame:
+    """Achievement counts of every usable player list, to be folded per (account, request key); NULL without success."""
     items = vget("doc", "$.playerstats.achievements", "array<variant>")
     unlocked = F.size(F.filter(items, lambda x: F.coalesce(F.try_variant_get(x, "$.achieved", "boolean"),
                                                            F.lit(False))))
-    total = F.size(items)
-    return (doc.where((vget("doc", "$.playerstats.success", "boolean") == F.lit(True)) & (F.size(items) > 0))
-            .select("account_id",
-                    tcast("request_key", "int").alias("app_id"),
-                    unlocked.cast("int").alias("unlocked_count"),
-                    total.cast("int").alias("total_count"),
-                    F.round(unlocked / total * 100.0, 2).alias("completion_pct"))
-            .where(F.col("app_id").isNotNull()))
+    listed = (vget("doc", "$.playerstats.success", "boolean") == F.lit(True)) & (F.size(items) > 0)
+    return documents(payloads, "player_achievements").select("account_id", "request_key", F.struct(
+        "order", F.when(listed, unlocked).cast("int").alias("unlocked_count"),
+        F.when(listed, F.size(items)).cast("int").alias("total_count")).alias("last"))
+
+
+def stage_achievements(counts: DataFrame) -> DataFrame:
+    """Unlocked/total/percentage per (account, app) from folded counts."""
+    return (counts.select("account_id", tcast("request_key", "int").alias("app_id"), "last.unlocked_count", "last.total_count")
+            .where(F.col("app_id").isNotNull() & F.col("total_count").isNotNull())
+            .withColumn("completion_pct", F.round(F.col("unlocked_count") / F.col("total_count") * 100.0, 2)))
+
+
+def summarise_achievements(payloads: DataFrame) -> DataFrame:
+    """Unlocked/total/percentage per (account, app) from the latest usable player list."""
+    return stage_achievements(fold(achievement_rows(payloads)))
 
 
 def achievement_details(payloads: DataFrame) -> DataFrame:
@@ -201,16 +225,22 @@ def achievement_details(payloads: DataFrame) -> DataFrame:
             .where(F.col("app_id").isNotNull()))
 
 
+def wishlist_rows(payloads: DataFrame) -> DataFrame:
+    """Wishlist of every usable fetch, to be folded per account; only all-digit keys count."""
+    games = F.transform(F.map_entries(vget("doc", "$", "map<string,variant>")), lambda e: F.struct(
+        F.when(e["key"].rlike("^[0-9]+$"), tcast(e["key"], "int")).alias("app_id"),
+        epoch_ts(F.try_variant_get(e["value"], "$.added", "bigint")).alias("added_at")))
+    return documents(payloads, "wishlist").select(
+        "account_id", F.struct("order", F.filter(games, lambda g: g["app_id"].isNotNull()).alias("games")).alias("last"))
+
+
+def stage_wishlist(wishlists: DataFrame) -> DataFrame:
+    return wishlists.select("account_id", F.explode("last.games").alias("game")).select("account_id", "game.*")
+
+
 def flatten_wishlist(payloads: DataFrame) -> DataFrame:
-    """Rows per (account, app) of the latest usable wishlist map; only all-digit keys count."""
-    entries = (latest_usable(payloads, "wishlist", keys=("account_id",))
-               .select("account_id",
-                       F.explode(vget(json_doc(F.col("body")), "$", "map<string,variant>")).alias("key", "v")))
-    return (entries.where(F.col("key").rlike("^[0-9]+$"))
-            .select("account_id",
-                    tcast("key", "int").alias("app_id"),
-                    epoch_ts(vget("v", "$.added", "bigint")).alias("added_at"))
-            .where(F.col("app_id").isNotNull()))
+    """Rows per (account, app) of the latest usable wishlist map."""
+    return stage_wishlist(fold(wishlist_rows(payloads)))
 
 
 # Independent DuckDB statements of the JSON flatteners above, used to check them. A usable JSON

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludex.sources.payloads import json_doc, latest_usable
+from ludex.operators.fold import fold
+from ludex.sources.payloads import documents
 
 
 def _non_empty(*values: Column) -> Column:
@@ -18,17 +19,25 @@ def _list_of(doc: Column, *members: str) -> Column:
                       *[F.try_variant_get(doc, f"$.{m}", "array<variant>") for m in members])
 
 
-def flatten_devices(payloads: DataFrame) -> DataFrame:
-    """Device ids of each account's latest usable device document, in kept order."""
-    doc = latest_usable(payloads, "devices", keys=("account_id",)).select(
-        "account_id", json_doc(F.col("body")).alias("doc"))
+def device_rows(payloads: DataFrame) -> DataFrame:
+    """Device ids of every usable device document, in kept order, to be folded per account."""
     ids = F.transform(_list_of(F.col("doc"), "items", "devices"),
                       lambda d: _non_empty(F.try_variant_get(d, "$.deviceId", "string"),
                                            F.try_variant_get(d, "$.id", "string")))
-    return (doc.select("account_id", F.posexplode(F.filter(ids, lambda x: x.isNotNull())).alias("pos", "device_id"))
+    return documents(payloads, "devices").select(
+        "account_id", F.struct("order", F.filter(ids, lambda x: x.isNotNull()).alias("device_ids")).alias("last"))
+
+
+def stage_devices(devices: DataFrame) -> DataFrame:
+    return (devices.select("account_id", F.posexplode("last.device_ids").alias("pos", "device_id"))
             .select("account_id", (F.col("pos") + 1).cast("int").alias("ordinal"), "device_id"))
 
 
+def flatten_devices(payloads: DataFrame) -> DataFrame:
+    """Device ids of each account's latest usable device document, in kept order."""
+    return stage_devices(fold(device_rows(payloads)))
+
+
 def _applications(summary: Column) -> Column:
     def apps(path: str) -> Column:
         return F.try_variant_get(summary, path, "array<variant>")
@@ -54,28 +63,34 @@ def _record(app: Column) -> Column:
     )
 
 
-def flatten_play_summaries(payloads: DataFrame) -> DataFrame:
-    """Play records of the latest usable monthly and daily summary per (account, device)."""
-    frames = []
-    for endpoint in ("monthly_summaries", "daily_summaries"):
-        frames.append(latest_usable(payloads, endpoint).withColumn("endpoint", F.lit(endpoint)))
-    docs = frames[0].unionByName(frames[1]).select(
-        "payload_id", "account_id", "endpoint", F.col("request_key").alias("device_id"),
-        json_doc(F.col("body")).alias("doc"))
-    summaries = _list_of(F.col("doc"), "items")
-    records = F.flatten(F.transform(summaries, lambda s: F.transform(_applications(s), _record)))
+def play_rows(payloads: DataFrame) -> DataFrame:
+    """Play records of every usable monthly and daily summary, to be folded per (account, endpoint, device)."""
+    records = F.flatten(F.transform(_list_of(F.col("doc"), "items"), lambda s: F.transform(_applications(s), _record)))
     kept = F.filter(records, lambda r: r["ns_uid"].isNotNull() & r["title"].isNotNull())
-    return (docs.select("payload_id", "account_id", "endpoint", "device_id", F.posexplode(kept).alias("pos", "r"))
+    frames = [documents(payloads, endpoint).select(
+        "account_id", F.lit(endpoint).alias("endpoint"), F.col("request_key").alias("device_id"),
+        F.struct("order", kept.alias("records")).alias("last")) for endpoint in ("monthly_summaries", "daily_summaries")]
+    return frames[0].unionByName(frames[1])
+
+
+def stage_play_records(summaries: DataFrame) -> DataFrame:
+    return (summaries.select(F.col("last.order.payload_id").alias("payload_id"), "account_id", "endpoint", "device_id",
+                             F.posexplode("last.records").alias("pos", "r"))
             .select("payload_id", "account_id", "endpoint", "device_id",
                     (F.col("pos") + 1).cast("int").alias("ordinal"),
                     "r.ns_uid", "r.title", "r.play_time_mins", "r.image_url"))
 
 
-def aggregate_play(payloads: DataFrame) -> DataFrame:
-    """Minutes per (account, title id) over listed devices: monthly records, daily only without monthly."""
-    devices = (flatten_devices(payloads).groupBy("account_id", "device_id")
+def flatten_play_summaries(payloads: DataFrame) -> DataFrame:
+    """Play records of the latest usable monthly and daily summary per (account, device)."""
+    return stage_play_records(fold(play_rows(payloads)))
+
+
+def stage_play(device_lists: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Minutes per (account, title id) over listed devices, from folded rows: monthly records, daily only without monthly."""
+    devices = (stage_devices(device_lists).groupBy("account_id", "device_id")
                .agg(F.min("ordinal").alias("device_ordinal")))
-    records = flatten_play_summaries(payloads).join(devices, ["account_id", "device_id"])
+    records = stage_play_records(summaries).join(devices, ["account_id", "device_id"])
     with_monthly = (records.where(F.col("endpoint") == "monthly_summaries")
                     .select("account_id", "device_id").distinct())
     used = records.where(F.col("endpoint") == "monthly_summaries").unionByName(
@@ -87,6 +102,11 @@ def aggregate_play(payloads: DataFrame) -> DataFrame:
             .select("account_id", "ns_uid", "_f.title", "_f.image_url", "play_time_mins"))
 
 
+def aggregate_play(payloads: DataFrame) -> DataFrame:
+    """Minutes per (account, title id) over listed devices."""
+    return stage_play(fold(device_rows(payloads)), fold(play_rows(payloads)))
+
+
 # Independent DuckDB statement of flatten_devices, used to check it.
 FLATTEN_DEVICES_SQL = r"""
 WITH l AS (

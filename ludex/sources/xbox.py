@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.functions.casts import tcast
+from ludex.operators.fold import fold
 from ludex.sources.payloads import json_doc, usable_payloads, vget
 
 HISTORY_COLS = ["title", "last_played", "achievements_earned", "achievements_total",
@@ -37,9 +38,16 @@ def flatten_title_history(payloads: DataFrame) -> DataFrame:
             .select("payload_id", "account_id", "title_id", *[F.col(f"_w.{c}").alias(c) for c in HISTORY_COLS]))
 
 
+def history_rows(payloads: DataFrame) -> DataFrame:
+    """Titles of every usable fetch, to be folded per (account, title id)."""
+    order = F.struct("fetched_at", "payload_id", "pos").alias("order")
+    return title_rows(payloads).select("account_id", "title_id", F.struct(order, *HISTORY_COLS).alias("last"))
+
+
+def stage_history(titles: DataFrame) -> DataFrame:
+    return titles.select("account_id", "title_id", *[f"last.{c}" for c in HISTORY_COLS])
+
+
 def stage_xbox_library(payloads: DataFrame) -> DataFrame:
     """Latest fetch per (account, title id) over every usable fetch wins for all columns."""
-    order = F.struct("fetched_at", "payload_id", "pos")
-    return (title_rows(payloads).groupBy("account_id", "title_id")
-            .agg(F.max_by(F.struct(*HISTORY_COLS), order).alias("_w"))
-            .select("account_id", "title_id", *[F.col(f"_w.{c}").alias(c) for c in HISTORY_COLS]))
+    return stage_history(fold(history_rows(payloads)))

@@ -63,7 +63,7 @@ def test_library_export_round_trip(spark, data_root, tmp_path):
 def test_refresh_replaces_only_targeted_pairs(spark, data_root):
     import datetime as dt
 
-    from ludex.plans.sync import refresh_links
+    from ludex.plans.selected import refresh_links
 
     inputs = load_inputs(spark, os.path.join(data_root, "sf0.01"))
     current = Model(inputs).promoted_links.select("account_id", "platform", "external_id", "link_title")
