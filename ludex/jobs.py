@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from ludex.functions.epoch import iso_utc, utc
 from ludex.functions.text import summary_preview as preview_expr
-from ludex.plans import identity, incremental, merges, profile, purchases, quality, runs, selected, sync, views
+from ludex.plans import identity, incremental, merges, playtime, profile, purchases, quality, runs, selected, sorting, store_pages, sync, together, views
 from ludex.plans.model import Model, join_entities
-from ludex.plans.registry import registry_rows
 from ludex.sources import catalog, gog, psn, steam, switch, xbox
 from ludex.sources import payloads as P
 from ludex.sources.tables import PURCHASES_SCHEMA, SCHEMAS, load_inputs, read_table, stream_source, table_path
@@ -168,6 +167,25 @@ def purchase_facts(spark, root):
     return purchases.purchase_facts(_model(spark, root).library, records)
 
 
+def monthly_playtime(spark, root):
+    """Steam minutes per account and month, from the rising totals of successive fetches."""
+    return playtime.monthly_playtime(_payloads(spark, root))
+
+
+def review_facts(spark, root):
+    """The latest version of every review of a linked steam game."""
+    reviews = spark.read.schema(store_pages.REVIEWS_SCHEMA).parquet(table_path(root, "reviews"))
+    return store_pages.review_facts(_model(spark, root).promoted_links_of("steam"), reviews)
+
+
+def game_tags(spark, root):
+    """The store's user tags of every entity, published as a tag table and a bridge."""
+    listings = spark.read.schema(store_pages.LISTINGS_SCHEMA).parquet(table_path(root, "store_listings"))
+    out = run_folder(spark, "tags")
+    store_pages.publish_tags(store_pages.entity_tags(_model(spark, root).links, listings), out)
+    return store_pages.published_tags(spark, out)
+
+
 def achievement_facts(spark, root):
     return _model(spark, root).achievements.select(
         "account_id", "platform", "external_id", "unlocked_count", "total_count", "completion_pct",
@@ -275,6 +293,11 @@ def quiz_pairs(spark, root):
     return identity.quiz_pairs(_model(spark, root))
 
 
+def owned_together(spark, root):
+    """Per catalogue game the ten others that the same accounts typically own."""
+    return together.owned_together(_model(spark, root).matched_entities.select("account_id", "catalog_id"))
+
+
 def approx_distinct_owners(spark, root):
     return profile.approx_distinct_owners(_model(spark, root))
 
@@ -325,13 +348,9 @@ def search_any_sort(spark, root):
     return profile.search_any_sort(_canonical(spark, root))
 
 
-def column_registry(spark, root):
-    """Registry columns of the platforms that the landed payloads actually come from."""
-    registry = spark.createDataFrame(
-        registry_rows(), "platform string, position int, group_name string, key string, label string, "
-                         "is_default boolean")
-    sources = _payloads(spark, root).select(F.col("source").alias("platform")).distinct()
-    return registry.join(F.broadcast(sources), "platform", "left_semi").orderBy("platform", "position")
+def list_any_sort(spark, root):
+    """Every row's place when the list is sorted up or down by each of its columns."""
+    return sorting.list_positions(views.list_view(_canonical(spark, root)).select(*LIST_COLS))
 
 
 def enabled_sources_filter(spark, root):

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ludex.functions.text import contains_literal
 from ludex.plans.model import Model
-from ludex.plans.registry import DEFAULT_COLUMNS, allowed_columns
 
 LINK_KEY = ["account_id", "platform", "external_id"]
 ENTITY_KEY = ["account_id", "entity_title"]
@@ -111,14 +110,48 @@ def _steam_stage_facts(model: Model) -> DataFrame:
     return lib.join(det, ["account_id", "app_id"], "left").withColumn("platform", F.lit("steam"))
 
 
+# Columns that the list shows unless others are asked for.
+DEFAULT_COLUMNS = ("playtime_mins", "last_played_at", "genres", "achievement_pct")
+
+
+def list_columns(platform: str | None) -> dict[str, tuple[tuple[str, ...], Column]]:
+    """Columns that the list can show: the stores that have them, and how they follow from an entity's links."""
+    def counted(got: str, of: str) -> Column:
+        return F.when(F.max(of) > 0, F.concat_ws("/", F.max(got).cast("string"), F.max(of).cast("string")))
+
+    bought = ("steam", "gog", "psn", "switch")
+    return {
+        "playtime_mins": (("steam", "switch"), F.max("playtime_mins").cast("bigint")),
+        "playtime_2weeks": (("steam",), F.max("playtime_2weeks_mins").cast("int")),
+        "last_played_at": (("steam",), F.max("last_played_at")),
+        "first_played_at": (("steam",), F.max("first_played_at")),
+        "never_launched": (("steam",), F.bool_and("never_launched")),
+        "purchased_at": (bought, F.max("purchased_at")),
+        "purchase_source": (bought, F.max("purchase_source")),
+        "release_date": (("steam", "gog"), F.max("gog_release" if platform == "gog" else "steam_release")),
+        "genres": (("steam",), F.lit(None)),  # joined from the bridge
+        "tags": (("steam",), empty_strings()),
+        "steam_categories": (("steam",), F.min_by("categories", F.when(F.col("has_details"), F.col("app_num")))),
+        "achievement_pct": (("steam",), F.max("completion_pct")),
+        "achievements_count": (("steam",), counted("unlocked_count", "total_count")),
+        "my_review": (("steam",), F.lit(None).cast("string")),
+        "psn_platform": (("psn",), F.max("psn_platform")),
+        "acquisition_type": (("psn",), F.max("acquisition_type")),
+        "trophy_pct": (("psn",), F.max("trophy_progress")),
+        "trophies_count": (("psn",), counted("trophies_earned", "trophies_defined")),
+    }
+
+
 def list_view(model: Model, platform: str | None = None, columns: tuple[str, ...] = DEFAULT_COLUMNS,
               q: str | None = None, show_hidden: bool = False, igdb_match: str = "any",
               rating: str | None = None) -> DataFrame:
-    """Configurable list: base columns plus registry columns, filtered, ordered by lower(title).
+    """Configurable list: base columns plus those asked for, filtered, ordered by lower(title).
 
-    Only the branches the requested columns need are joined.
+    Columns that are unknown, or that the platform doesn't have, are left out. Only the branches the
+    others need are joined.
     """
-    cols = allowed_columns(platform, tuple(columns))
+    known = list_columns(platform)
+    cols = tuple(c for c in dict.fromkeys(columns) if c in known and (platform is None or platform in known[c][0]))
     if platform is None:
         cols = tuple(c for c in cols if c != "release_date")
     facts = link_facts(model, platform=platform)
@@ -134,32 +167,8 @@ def list_view(model: Model, platform: str | None = None, columns: tuple[str, ...
             "account_id", F.lit("gog").alias("platform"), F.col("product_id").alias("external_id"),
             F.col("release_date").cast("string").alias("gog_release"))
         facts = facts.join(gog_dates, LINK_KEY, "left")
-    exprs = {
-        "playtime_mins": F.max("playtime_mins").cast("bigint"),
-        "last_played_at": F.max("last_played_at"),
-        "first_played_at": F.max("first_played_at"),
-        "never_launched": F.bool_and("never_launched"),
-        "purchased_at": F.max("purchased_at"),
-        "purchase_source": F.max("purchase_source"),
-        "playtime_2weeks": F.max("playtime_2weeks_mins").cast("int") if needs_steam else None,
-        "release_date": (F.max("gog_release") if platform == "gog" else F.max("steam_release")),
-        "tags": empty_strings(),
-        "steam_categories": (F.min_by("categories", F.when(F.col("has_details"), F.col("app_num")))
-                             if needs_steam else None),
-        "achievement_pct": F.max("completion_pct"),
-        "achievements_count": F.when(F.max("total_count") > 0,
-                                     F.concat(F.max("unlocked_count").cast("string"), F.lit("/"),
-                                              F.max("total_count").cast("string"))),
-        "my_review": F.lit(None).cast("string"),
-        "psn_platform": F.max("psn_platform"),
-        "acquisition_type": F.max("acquisition_type"),
-        "trophy_pct": F.max("trophy_progress"),
-        "trophies_count": F.when(F.max("trophies_defined") > 0,
-                                 F.concat(F.max("trophies_earned").cast("string"), F.lit("/"),
-                                          F.max("trophies_defined").cast("string"))),
-    }
     aggs = [sorted_set("platform").alias("platforms"), F.max("catalog_id").alias("catalog_id")]
-    aggs += [exprs[c].alias(c) for c in cols if c != "genres"]
+    aggs += [known[c][1].alias(c) for c in cols if c != "genres"]
     per_entity = facts.groupBy(*ENTITY_KEY).agg(*aggs)
     if "genres" in cols:
         per_entity = per_entity.join(entity_genres(model), ENTITY_KEY, "left").withColumn(
