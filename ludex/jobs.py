@@ -248,8 +248,8 @@ def catalog_match(spark, root):
     m = _model(spark, root)
     links = m.links.groupBy("account_id", "entity_title").agg(
         F.array_sort(F.collect_list(F.concat_ws(":", "platform", "external_id"))).alias("links"))
-    return (m.matched_entities.select("account_id", "title", "catalog_id")
-            .join(links.withColumnRenamed("entity_title", "title"), ["account_id", "title"]))
+    entities = m.matched_entities.select("account_id", F.col("title").alias("entity_title"), "catalog_id")
+    return join_entities(entities, links).withColumnRenamed("entity_title", "title")
 
 
 def metadata_enrichment(spark, root):

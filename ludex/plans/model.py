@@ -15,7 +15,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.functions.epoch import utc
@@ -29,11 +29,23 @@ DEFAULT_AS_OF = utc(2026, 1, 1)
 AVAILABILITY_TTL_DAYS = 7
 
 
-def join_entities(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on account and exact entity title; links without a title share one entity per account."""
-    right = right.withColumnsRenamed({"account_id": "_account", "entity_title": "_title"})
-    same = (F.col("account_id") == F.col("_account")) & F.col("entity_title").eqNullSafe(F.col("_title"))
-    return left.join(right, same, how).drop("_account", "_title")
+def join_entities(left: DataFrame, right: DataFrame, how: str = "inner", *more: str) -> DataFrame:
+    """Join on account and exact entity title, and on ``more`` columns; links without a title share one entity
+    per account."""
+    keys = ["account_id", "entity_title", *more]
+    right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return left.join(right, same, how).drop(*[f"_{k}" for k in keys])
+
+
+def check_events(events: DataFrame, links: DataFrame) -> DataFrame:
+    """Preference events with the entity of the link that they name and, if they can't be applied, the reason."""
+    valid_value = (((F.col("field") == "rating") & (F.col("value").isNull() | F.col("value").isin("up", "down")))
+                   | ((F.col("field") == "hidden") & F.col("value").isin("true", "false")))
+    targets = links.select("account_id", "platform", "external_id", "entity_title", F.lit(True).alias("linked"))
+    return (events.join(targets, ["account_id", "platform", "external_id"], "left")
+            .withColumn("reason", F.when(~F.coalesce(valid_value, F.lit(False)), F.lit("bad_value"))
+                        .when(F.col("linked").isNull(), F.lit("unknown_link"))).drop("linked"))
 
 
 class Model:
@@ -391,12 +403,12 @@ class Model:
                   .select("account_id", "entity_title", "catalog_id", F.col("target").alias("target_platform"))
                   .distinct())
         on_target = owned.select("account_id", "entity_title", F.col("platform").alias("target_platform"))
-        wanted = wanted.join(on_target, ["account_id", "entity_title", "target_platform"], "left_anti")
+        wanted = join_entities(wanted, on_target, "left_anti", "target_platform")
         if self.availability_before is not None:
             cutoff = F.lit(self.as_of) - F.expr(f"INTERVAL {AVAILABILITY_TTL_DAYS * 24} HOURS")
             fresh = self.availability_before.where(F.col("checked_at") > cutoff).select(
                 "account_id", "entity_title", "target_platform")
-            wanted = wanted.join(fresh, ["account_id", "entity_title", "target_platform"], "left_anti")
+            wanted = join_entities(wanted, fresh, "left_anti", "target_platform")
         return wanted
 
     @cached_property
@@ -420,22 +432,14 @@ class Model:
         checks = self.availability_checks
         if self.availability_before is None:
             return self._keep(checks)
-        keys = ["account_id", "entity_title", "target_platform"]
-        return self._keep(self.availability_before.join(checks.select(*keys), keys, "left_anti").unionByName(checks))
+        kept = join_entities(self.availability_before, checks, "left_anti", "target_platform")
+        return self._keep(kept.unionByName(checks))
 
     # ---- preferences ---------------------------------------------------------------------
     @cached_property
     def pref_events_checked(self) -> DataFrame:
         """Distinct preference events with the canonical entity they target and a reject reason."""
-        ev = self.inputs.pref_events.dropDuplicates(["event_id"])
-        valid_value = (((F.col("field") == "rating") & (F.col("value").isNull() | F.col("value").isin("up", "down")))
-                       | ((F.col("field") == "hidden") & F.col("value").isin("true", "false")))
-        targets = self.links.select("account_id", "platform", "external_id", "entity_title")
-        joined = ev.join(targets, ["account_id", "platform", "external_id"], "left")
-        return self._keep(joined.withColumn(
-            "reason",
-            F.when(~F.coalesce(valid_value, F.lit(False)), F.lit("bad_value"))
-            .when(F.col("entity_title").isNull(), F.lit("unknown_link"))))
+        return self._keep(check_events(self.inputs.pref_events.dropDuplicates(["event_id"]), self.links))
 
     @cached_property
     def pref_rejects(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.text import contains_literal, match_key
-from ludex.plans.model import Model
+from ludex.plans.model import Model, join_entities
 from ludex.plans.views import ENTITY_KEY, entity_genres_tags, link_facts, list_view
 
 # Copies obtained through a subscription count less towards engagement than purchased ones.
@@ -29,7 +29,7 @@ def profile_totals(model: Model) -> DataFrame:
     """Per account: distinct owned entities, total hours (1 dp), never-launched library rows."""
     facts = link_facts(model)
     return facts.groupBy("account_id").agg(
-        F.count_distinct("entity_title").alias("total_owned"),
+        F.count_distinct(F.struct("entity_title")).alias("total_owned"),
         F.round(F.sum("playtime_mins") / 60.0, 1).alias("total_hours"),
         F.count_if(F.col("never_launched")).alias("never_launched"))
 
@@ -42,7 +42,7 @@ def _entity_engagement(model: Model) -> DataFrame:
 
 def top_genres(model: Model, k: int = 5) -> DataFrame:
     """Per account, the k genres with most engagement-weighted hours; ties by genre name."""
-    per_genre = (_entity_engagement(model).join(model.genres, ENTITY_KEY)
+    per_genre = (join_entities(_entity_engagement(model), model.genres)
                  .groupBy("account_id", "genre")
                  .agg(F.round(F.sum("weighted") / 60.0, 1).alias("weighted_hours")))
     ranked = per_genre.withColumn("rank", F.row_number().over(
@@ -53,7 +53,7 @@ def top_genres(model: Model, k: int = 5) -> DataFrame:
 
 def preference_profile(model: Model) -> DataFrame:
     """Per (account, genre): weighted minutes, number of games, never-launched games."""
-    return (_entity_engagement(model).join(model.genres, ENTITY_KEY)
+    return (join_entities(_entity_engagement(model), model.genres)
             .groupBy("account_id", "genre")
             .agg(F.sum("weighted").alias("weighted_minutes"),
                  F.count(F.lit(1)).alias("game_count"),
@@ -187,7 +187,7 @@ def content_filter(model: Model, ids: tuple[str, ...] = ("3", "4")) -> DataFrame
              .join(details, ["account_id", "external_id"])
              .groupBy(*ENTITY_KEY).agg(F.bool_or("hit").alias("hit")))
     ents = model.entities.select("account_id", F.col("title").alias("entity_title"))
-    return (ents.join(flags, ENTITY_KEY, "left")
+    return (join_entities(ents, flags, "left")
             .select(*ENTITY_KEY, F.coalesce("hit", F.lit(False)).alias("flagged")))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.text import contains_literal
-from ludex.plans.model import Model
+from ludex.plans.model import Model, join_entities
 
 LINK_KEY = ["account_id", "platform", "external_id"]
 ENTITY_KEY = ["account_id", "entity_title"]
@@ -80,11 +80,9 @@ def grid_view(model: Model, show_hidden: bool = False, enabled: DataFrame | None
         F.coalesce(F.max("trophy_progress"), F.lit(0)).alias("trophy_pct"),
         F.coalesce(F.bool_or("wished"), F.lit(False)).alias("on_wishlist"))
     ents = model.entities.select("account_id", F.col("title").alias("entity_title"), "cover_url", "catalog_id")
-    out = (per_entity
-           .join(ents, ENTITY_KEY, "left")
-           .join(entity_genres(model), ENTITY_KEY, "left")
-           .join(_availability_flags(model), ENTITY_KEY, "left")
-           .join(model.prefs.select(*ENTITY_KEY, "rating", "hidden"), ENTITY_KEY, "left"))
+    out = per_entity
+    for part in (ents, entity_genres(model), _availability_flags(model), model.prefs.select(*ENTITY_KEY, "rating", "hidden")):
+        out = join_entities(out, part, "left")
     hidden = F.coalesce(F.col("hidden"), F.lit(False))
     if not show_hidden:
         out = out.where(~hidden)
@@ -171,9 +169,9 @@ def list_view(model: Model, platform: str | None = None, columns: tuple[str, ...
     aggs += [known[c][1].alias(c) for c in cols if c != "genres"]
     per_entity = facts.groupBy(*ENTITY_KEY).agg(*aggs)
     if "genres" in cols:
-        per_entity = per_entity.join(entity_genres(model), ENTITY_KEY, "left").withColumn(
+        per_entity = join_entities(per_entity, entity_genres(model), "left").withColumn(
             "genres", F.coalesce("genres", empty_strings()))
-    out = per_entity.join(model.prefs.select(*ENTITY_KEY, "rating", "hidden"), ENTITY_KEY, "left")
+    out = join_entities(per_entity, model.prefs.select(*ENTITY_KEY, "rating", "hidden"), "left")
     hidden = F.coalesce(F.col("hidden"), F.lit(False))
     if not show_hidden:
         out = out.where(~hidden)
@@ -230,7 +228,7 @@ def entity_source_details(model: Model) -> DataFrame:
 def entity_genres_tags(model: Model) -> DataFrame:
     """Per entity with a link: genre names ascending and tags (no store supplies tags)."""
     ents = model.links.select(*ENTITY_KEY).distinct()
-    return (ents.join(entity_genres(model), ENTITY_KEY, "left")
+    return (join_entities(ents, entity_genres(model), "left")
             .select(*ENTITY_KEY, F.coalesce("genres", empty_strings()).alias("genres"), empty_strings().alias("tags")))
 
 
@@ -244,7 +242,7 @@ def entity_availability(model: Model) -> DataFrame:
 def entity_prefs(model: Model) -> DataFrame:
     """Per entity with a link: rating and hidden, defaulting to NULL and false."""
     ents = model.links.select(*ENTITY_KEY).distinct()
-    return (ents.join(model.prefs.select(*ENTITY_KEY, "rating", "hidden"), ENTITY_KEY, "left")
+    return (join_entities(ents, model.prefs.select(*ENTITY_KEY, "rating", "hidden"), "left")
             .select(*ENTITY_KEY, "rating", F.coalesce("hidden", F.lit(False)).alias("hidden")))
 
 
@@ -261,7 +259,7 @@ def entity_metadata(model: Model) -> DataFrame:
 
 def entity_achievements(model: Model) -> DataFrame:
     """Achievement list of each steam link: unlocked first, then by name; icon by state; counts."""
-    steam_links = (model.promoted_links.where(F.col("platform") == "steam")
+    steam_links = (model.links.where(F.col("platform") == "steam")
                    .select("account_id", "external_id", F.col("external_id").try_cast("int").alias("app_id"))
                    .where(F.col("app_id").isNotNull()))
     rows = model.stg_steam_achievement_details.join(steam_links, ["account_id", "app_id"])

@@ -80,4 +80,6 @@ class Inputs:
 
 
 def load_inputs(spark: SparkSession, root: str) -> Inputs:
+    """All landed tables. Lets the session read JSON that repeats a key, which it would take for malformed."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return Inputs(**{name: read_table(spark, root, name) for name in SCHEMAS})

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.plans.model import Model
+from ludex.plans.model import Model, check_events
 from ludex.sources.tables import SCHEMAS
 from ludex.streaming.state import read_latest, run_folder, write_version
 
@@ -20,14 +20,6 @@ STATE_SCHEMA = ("account_id bigint, entity_title string, field string, "
                 "win struct<ts: timestamp, event_id: bigint, value: string>")
 
 
-def check_events(events: DataFrame, targets: DataFrame) -> DataFrame:
-    valid_value = (((F.col("field") == "rating") & (F.col("value").isNull() | F.col("value").isin("up", "down")))
-                   | ((F.col("field") == "hidden") & F.col("value").isin("true", "false")))
-    return (events.join(targets, ["account_id", "platform", "external_id"], "left")
-            .withColumn("reason", F.when(~F.coalesce(valid_value, F.lit(False)), F.lit("bad_value"))
-                        .when(F.col("entity_title").isNull(), F.lit("unknown_link"))))
-
-
 def merge_state(state: DataFrame, checked: DataFrame) -> DataFrame:
     edits = checked.where(F.col("reason").isNull()).select(
         "account_id", "entity_title", "field", F.struct("ts", "event_id", "value").alias("win"))

@@ -1,5 +1,6 @@
 """Cases in which rows or pairs once went missing."""
 
+import datetime as dt
 import os
 import random
 from collections import defaultdict
@@ -9,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludex.functions.titles import norm_text
-from ludex.plans import identity, purchases, runs, views
+from ludex.plans import identity, profile, purchases, runs, views
 from ludex.plans.model import Model, join_entities
 from ludex.session import ensure_checkpoint_dir
 from ludex.sources.payloads import reject_reason
-from ludex.sources.tables import PURCHASES_SCHEMA, load_inputs
+from ludex.sources.tables import PURCHASES_SCHEMA, SCHEMAS, load_inputs
+from tests.payload_rows import payload, payload_df
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +28,7 @@ def test_only_whole_documents_are_usable(spark):
     xml = "<gamesList><steamID64>1</steamID64><games><game><appID>1</appID></game></games></gamesList>"
     cases = [("owned_games", b, ok) for b, ok in (
         ('{"a": [1]}', True), (" [1, 2] \n", True), ('{"a": 1} x', False), ('{"a": 1}{"b": 2}', False), ('{"a": 1', False),
-        ("1, 2", False), ("[1],[2]", False), ('"text"', True))] + [("games_xml", b, ok) for b, ok in (
+        ('{"a": 1, "a": 2}', True), ("1, 2", False), ("[1],[2]", False), ('"text"', True))] + [("games_xml", b, ok) for b, ok in (
             (xml, True), (f'<?xml version="1.0" encoding="UTF-8"?>\n{xml}\n', True), (xml + xml, False), (xml + "text", False),
             (xml[:-12], False), ("<other/>", False))]
     rows = spark.createDataFrame(cases, "endpoint string, body string, ok boolean").select(
@@ -129,3 +131,17 @@ def test_cluster_needs_a_shared_folder():
         ensure_checkpoint_dir(Session())
     Session.sparkContext.folder = "hdfs://shared/run"
     assert ensure_checkpoint_dir(Session()) == "hdfs://shared/run"
+
+
+def test_titles_without_name_stay_in_every_view(spark, data_root):
+    """A steam game and a trophy title without a name, made up for the test, share the account's nameless entity."""
+    rows = [payload(1, "trophy_titles", '{"trophyTitles":[{"npCommunicationId":"N1"},{"npCommunicationId":"N2","trophyTitleName":"Two"}]}', 1,
+                    "trophy:0", source="psn")]
+    inputs = load_inputs(spark, os.path.join(data_root, "sf0.001")).with_payloads(payload_df(spark, rows))
+    inputs.pref_events = spark.createDataFrame(
+        [(1, 1, "psn", "N1", "rating", "up", dt.datetime(2024, 1, 1))], SCHEMAS["pref_events"])
+    m = Model(inputs)
+    assert {(r.title, r.rating) for r in views.grid_view(m).collect()} == {(None, "up"), ("Two", None)}
+    assert {(r.title, r.rating) for r in views.list_view(m).collect()} == {(None, "up"), ("Two", None)}
+    assert {r.entity_title for r in views.entity_prefs(m).where("rating = 'up'").collect()} == {None}
+    assert [r.total_owned for r in profile.profile_totals(m).collect()] == [2]
