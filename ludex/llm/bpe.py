@@ -19,7 +19,7 @@ from ludex.llm.columns import small_batches
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters of a text, and bytes of one match of the pattern, that are encoded in one go.
-LEAF, PIECE_LEAF = 8192, 512
+LEAF, PIECE_LEAF = 1024, 512
 
 # No match of the pattern goes on over a blank that follows a non-blank, whatever stands further off.
 _STABLE = re.compile(r"(?<=\S)(?=[ \t\r\n])")

@@ -102,11 +102,11 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int = 16, seed: int = 11) ->
     blocks = keyed.groupBy(F.col("__block").alias("block")).agg(F.count("*").alias("rows"))
     # Drawn once and kept: the matrix is small, and every later step has to see the same one.
     ensure_checkpoint_dir(docs.sparkSession)
-    matrix = communication_matrix(blocks, n_shards, seed).withColumnRenamed("block", "__to").checkpoint()
+    matrix = communication_matrix(blocks, n_shards, seed).withColumnsRenamed({"block": "__to", "ends": "__ends"}).checkpoint()
     permuted = running_start(keyed, ["__block"], "__first", F.lit(1).cast("long"), "__rank")
     sent = (permuted.join(F.broadcast(matrix), F.col("__block") == F.col("__to"))  # one row a block: 256 at most
-            .withColumn("shard", F.size(F.filter("ends", lambda e: e <= F.col("__rank"))))
-            .drop("ends", "__to", "__rank", "__block", "__first"))
+            .withColumn("shard", F.size(F.filter("__ends", lambda e: e <= F.col("__rank"))))
+            .drop("__ends", "__to", "__rank", "__block", "__first"))
     return running_start(sent, ["shard"], "__second", F.lit(1).cast("long"), "slot").drop("__second")
 
 

@@ -117,7 +117,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, n_features:
     return Classifier(dict(zip(names, w[:-1].tolist())), float(w[-1]))
 
 
-def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: Classifier, name: str = "toxicity") -> DataFrame:
     """Add toxicity, from 0 to 1, of each whole text; null counts as empty."""
     small_batches(docs)
 
@@ -125,7 +125,7 @@ def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
     def scores(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(t or "") for t in texts], dtype="float64")
 
-    return docs.withColumn("toxicity", scores("text"))
+    return docs.withColumn(name, scores("text"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -146,4 +146,5 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that score below threshold, by a model that saw no held-out label."""
-    return score_toxicity(docs, train(docs, known_labels(labels))).filter(F.col("toxicity") < threshold).select(*docs.columns)
+    scored = score_toxicity(docs, train(docs, known_labels(labels)), "__toxicity")
+    return scored.filter(F.col("__toxicity") < threshold).drop("__toxicity")

@@ -15,7 +15,7 @@ from urllib.parse import quote
 import pandas as pd
 import pyarrow.fs
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.llm.columns import small_batches
@@ -29,14 +29,16 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 INDEX = "page_id long, archive string, frame int, start long, length long"
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes | None, size: int, digest: str, refers_to: int | None,
+def record_bytes(page_id: int | None, url: str | None, payload: bytes | None, size: int, digest: str, refers_to: int | None,
                  date: str) -> bytes:
     """A response record, or a revisit record if refers_to names the page with the same payload.
 
-    Both hold the HTTP head, whose length field gives the size of the full payload."""
+    Both hold the HTTP head, whose length field gives the size of the full payload. Pages without id get a
+    record id of their own."""
+    record_id = f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
-    head = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{page_id}>",
+    head = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": record_id,
             "WARC-Date": date, "WARC-Target-URI": url and quote(url, safe="%/:?#[]@!$&'()*+,;=~"),
             "WARC-Payload-Digest": f"sha1:{digest}",
             "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
@@ -51,7 +53,7 @@ def parse_record(data: bytes) -> dict:
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(fields[name][len("<urn:page:"):-1]) if name in fields else None
+    number = lambda name: int(fields[name][len("<urn:page:"):-1]) if fields.get(name, "").startswith("<urn:page:") else None
     response = fields["WARC-Type"] == "response"
     return {"page_id": number("WARC-Record-ID"), "record_type": fields["WARC-Type"],
             "refers_to": number("WARC-Refers-To"), "url": fields.get("WARC-Target-URI"),
@@ -68,6 +70,13 @@ def _store(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(path)
 
 
+def full_path(spark: SparkSession, folder: str) -> str:
+    """The folder with the file system that Spark takes for it, so that all machines write to the same one."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    named = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return re.sub("^file:/+", "file:///", named).replace("s3a://", "s3://", 1)
+
+
 class BundleWriter:
     """Appends records to one archive; each frame can be read without the others."""
 
@@ -118,31 +127,32 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
     page_id gets a response record, and the others revisit it. A null html counts as empty, a null url is
     left out; rows repeated with the smallest page_id are responses all. Each task writes an archive under
     a name of its own, so that a task done twice leaves a file that the index doesn't name, and no more.
-    Rows without page_id can't be looked up and are an error.
+    Rows without page_id are responses too; they can't be looked up by an id.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     small_batches(pages)
+    folder = full_path(pages.sparkSession, folder)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     told = pages.select("page_id", "url", payload.alias("payload")).withColumn("sha1", F.sha1("payload"))
     first = told.groupBy("sha1").agg(F.min("page_id").alias("first")).withColumnRenamed("sha1", "of")
+    revisit = F.coalesce(F.col("page_id") != F.col("first"), F.lit(False))
     linked = told.join(first, F.col("sha1") == F.col("of")).select(
         "page_id", "url", "sha1", F.length("payload").alias("size"),
-        F.when(F.col("page_id") != F.col("first"), F.col("first")).alias("refers_to"),
-        F.when(F.col("page_id") == F.col("first"), F.col("payload")).alias("payload"))
+        F.when(revisit, F.col("first")).alias("refers_to"), F.when(~revisit, F.col("payload")).alias("payload"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         archive, bundle = f"{folder}/{uuid.uuid4().hex}.warc.zst", None
         for batch in batches:
             places = []
-            for r in batch.astype({"refers_to": "Int64"}).itertuples(index=False):
+            for r in batch.astype({"page_id": "Int64", "refers_to": "Int64"}).itertuples(index=False):
                 if bundle is None:
                     fs, path = _store(archive)
                     bundle = BundleWriter(fs.open_output_stream(path, compression=None))  # else the name decides
                 digest = base64.b32encode(bytes.fromhex(r.sha1)).decode()
-                refers_to = None if pd.isna(r.refers_to) else int(r.refers_to)
-                places.append((r.page_id, archive, *bundle.add(
-                    record_bytes(r.page_id, r.url, r.payload, r.size, digest, refers_to, date))))
-            yield pd.DataFrame(places, columns=["page_id", "archive", "frame", "start", "length"])
+                page_id, refers_to = (None if pd.isna(i) else int(i) for i in (r.page_id, r.refers_to))
+                places.append((page_id, archive, *bundle.add(
+                    record_bytes(page_id, r.url, r.payload, r.size, digest, refers_to, date))))
+            yield pd.DataFrame(places, columns=["page_id", "archive", "frame", "start", "length"]).astype({"page_id": "Int64"})
         if bundle is not None:
             bundle.close()
 
@@ -161,7 +171,7 @@ def read_records(index: DataFrame) -> DataFrame:
                 with fs.open_input_file(path) as f:
                     content = zstandard.ZstdDecompressor().decompress(f.read_at(size, start))
                 yield pd.DataFrame([parse_record(content[a:a + n]) for a, n in zip(rows["start"], rows["length"])]).astype(
-                    {"refers_to": "Int64"})
+                    {"page_id": "Int64", "refers_to": "Int64"})
 
     # A set number of tasks, as adaptive execution would join them by the size of the index, not of the records.
     tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))

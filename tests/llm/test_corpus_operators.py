@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ludex.llm import bpe, chat, mixture, pii, quality, shards, simhash, topk, toxicity, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-DOCS = "doc_id long, text string, source string, slot string, size string, bucket int"
+DOCS = "doc_id long, text string, source string, slot string, size string, ends int"
 
 
 def prose(seed, n):
@@ -166,6 +166,10 @@ def test_archives_read_back(spark, monkeypatch):
     expected = {(i, len((h or "").encode()), base64.b32encode(hashlib.sha1((h or "").encode()).digest()).decode(),
                  *(("response", None) if first[h or ""] == i else ("revisit", first[h or ""]))) for i, h in enumerate(html)}
     assert {tuple(r) for r in warc.archive_report(pages).collect()} == expected
+    nameless = spark.createDataFrame([(None, None, "<p>a</p>"), (None, None, "b"), (3, None, "<p>a</p>")], pages.schema)
+    found = warc.archive_report(nameless).collect()
+    assert sorted((str(r.page_id), r.payload_bytes, r.record_type) for r in found) == [
+        ("3", 8, "response"), ("None", 1, "response"), ("None", 8, "response")]
     assert warc.archive_report(pages.limit(0)).count() == 0
 
 
@@ -187,6 +191,13 @@ def test_toxicity_on_held_out_rows(spark):
     assert [0 <= r.score <= 1 for r in toxicity.toxicity_report(odd, df.limit(0)).collect()] == [True] * 3
 
 
+def test_scores_leave_other_columns_alone(spark):
+    rows = [(i, prose(i, 20) + " idiot" * (i % 3 == 0), "mine", int(i % 3 == 0)) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxicity string, toxic int")
+    kept = toxicity.drop_toxic(df, df)
+    assert kept.columns == df.columns and {r.toxicity for r in kept.collect()} == {"mine"}
+
+
 def test_rows_that_share_an_id_do_not_weigh_on_the_fit(spark, monkeypatch):
     fitted, fit = [], toxicity.fit_weights
     monkeypatch.setattr(toxicity, "fit_weights", lambda rows, *more: fitted.append(len(rows)) or fit(rows, *more))
