@@ -18,6 +18,7 @@ from ludex.sources import catalog, gog, psn, steam, switch, xbox
 from ludex.sources import payloads as P
 from ludex.sources.tables import PURCHASES_SCHEMA, SCHEMAS, load_inputs, read_table, stream_source, table_path
 from ludex.operators.evolve import read_snapshots
+from ludex.operators.keys import assign_ids
 from ludex.operators.snapshot import commit_snapshot, read_snapshot
 from ludex.streaming import pref_stream, stage_upsert
 from ludex.streaming.state import run_folder
@@ -201,10 +202,12 @@ def wishlist_facts(spark, root):
 
 
 def stable_entity_ids(spark, root):
-    links = _model(spark, root).promoted_links
-    return links.select("account_id", "platform", "external_id",
-                        F.xxhash64("account_id", "platform", "external_id").alias("link_id"),
-                        F.xxhash64("account_id", "entity_title").alias("entity_id"))
+    """Every link with an id of its own and the id of its entity."""
+    links = _model(spark, root).promoted_links.select("account_id", "platform", "external_id", "entity_title")
+    link_ids = assign_ids(links.drop("entity_title"), name="link_id")
+    entity_ids = assign_ids(links.select("account_id", "entity_title"), name="entity_id")
+    return (join_entities(links, entity_ids).join(link_ids, ["account_id", "platform", "external_id"])
+            .select("account_id", "platform", "external_id", "link_id", "entity_id"))
 
 
 def incremental_sync(spark, root):

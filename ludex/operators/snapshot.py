@@ -11,6 +11,7 @@ output is never read and rows never double. Nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,11 +43,27 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     return max(done) if done else None
 
 
+def by_account(df: DataFrame) -> DataFrame:
+    """Rows of an account in few files, so that a lookup skips the others by their smallest and largest
+    account_id. A large account is cut further by the next column."""
+    if "account_id" not in df.columns:
+        return df
+    columns = ["account_id", *[c for c in df.columns if c != "account_id"][:1]]
+    return df.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
 def commit_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> int:
-    """Write every table into a new version and publish it atomically; returns the version."""
+    """Write every table into a new version and publish it atomically; returns the version.
+
+    Tables are written side by side. If one fails, nothing is published.
+    """
     version = max(_numbers(spark, root, "v=") + [0]) + 1
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{root}/v={version}/{name}")
+
+    def write(name: str) -> None:
+        by_account(tables[name]).write.mode("errorifexists").parquet(f"{root}/v={version}/{name}")
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(write, tables))
     fs, jvm = _fs(spark, root)
     path = jvm.org.apache.hadoop.fs.Path
     fs.mkdirs(path(f"{root}/{MARKERS}"))
