@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludex.session import ensure_checkpoint_dir
 from ludex.sources import steam
 
 DAY_MICROS = 86_400_000_000
@@ -17,6 +18,7 @@ def monthly_playtime(payloads: DataFrame) -> DataFrame:
     in the month of the later fetch; a falling total gains nothing. Fetches are compared within each day first and
     then day by day, so that an account polled all the time is spread over many tasks.
     """
+    ensure_checkpoint_dir(payloads.sparkSession)
     fetch = F.struct("order.fetched_at", "order.payload_id").alias("fetch")
     listed = (steam.game_rows(payloads)
               .select("account_id", "endpoint", "app_id", "last.order", F.col("last.playtime_forever_mins").alias("mins"))
