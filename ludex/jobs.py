@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions.epoch import iso_utc, utc
 from ludex.functions.text import summary_preview as preview_expr
-from ludex.plans import identity, incremental, merges, playtime, profile, purchases, quality, runs, selected, sorting, store_pages, sync, together, views
+from ludex.plans import identity, incremental, merges, playtime, profile, purchases, quality, runs, selected, sorting, store_pages, sync, taste, together, views
 from ludex.plans.model import Model, join_entities
 from ludex.sources import catalog, gog, psn, steam, switch, xbox
 from ludex.sources import payloads as P
@@ -187,6 +187,15 @@ def game_tags(spark, root):
     return store_pages.published_tags(spark, out)
 
 
+def taste_profile(spark, root):
+    """What each account likes, written as one JSON document per account and read back."""
+    listings = spark.read.schema(store_pages.LISTINGS_SCHEMA).parquet(table_path(root, "store_listings"))
+    reviews = spark.read.schema(store_pages.REVIEWS_SCHEMA).parquet(table_path(root, "reviews"))
+    out = run_folder(spark, "taste") + "/profiles"
+    taste.write_profiles(taste.taste_profile(_model(spark, root), listings, reviews), out)
+    return taste.read_profiles(spark, out)
+
+
 def achievement_facts(spark, root):
     return _model(spark, root).achievements.select(
         "account_id", "platform", "external_id", "unlocked_count", "total_count", "completion_pct",

@@ -34,7 +34,7 @@ def profile_totals(model: Model) -> DataFrame:
         F.count_if(F.col("never_launched")).alias("never_launched"))
 
 
-def _entity_engagement(model: Model) -> DataFrame:
+def entity_engagement(model: Model) -> DataFrame:
     """Per entity: summed engagement weight and whether every library row is never launched."""
     return link_facts(model).groupBy(*ENTITY_KEY).agg(
         F.sum(_weight()).alias("weighted"), F.bool_and("never_launched").alias("all_never"))
@@ -42,7 +42,7 @@ def _entity_engagement(model: Model) -> DataFrame:
 
 def top_genres(model: Model, k: int = 5) -> DataFrame:
     """Per account, the k genres with most engagement-weighted hours; ties by genre name."""
-    per_genre = (join_entities(_entity_engagement(model), model.genres)
+    per_genre = (join_entities(entity_engagement(model), model.genres)
                  .groupBy("account_id", "genre")
                  .agg(F.round(F.sum("weighted") / 60.0, 1).alias("weighted_hours")))
     ranked = per_genre.withColumn("rank", F.row_number().over(
@@ -53,7 +53,7 @@ def top_genres(model: Model, k: int = 5) -> DataFrame:
 
 def preference_profile(model: Model) -> DataFrame:
     """Per (account, genre): weighted minutes, number of games, never-launched games."""
-    return (join_entities(_entity_engagement(model), model.genres)
+    return (join_entities(entity_engagement(model), model.genres)
             .groupBy("account_id", "genre")
             .agg(F.sum("weighted").alias("weighted_minutes"),
                  F.count(F.lit(1)).alias("game_count"),
@@ -230,6 +230,3 @@ def approx_distinct_owners(model: Model, rsd: float = 0.01) -> DataFrame:
     return (model.entities.where(F.col("catalog_id").isNotNull())
             .groupBy("catalog_id")
             .agg(F.approx_count_distinct("account_id", rsd).cast("double").alias("owners_estimate")))
-
-
-
