@@ -1,7 +1,7 @@
 """Per-entity preferences maintained from a stream of preference edits.
 
-The state keeps, per (account, entity, field), the winning edit by (ts, event_id); merging a
-batch into it is a ``max_by`` aggregation, so arrival order and repeated copies do not matter.
+Each batch writes its winning edit by (ts, event_id) per (account, entity, field); merging batches
+is a ``max_by`` aggregation, so arrival order and repeated copies do not matter.
 Rejected events are written per micro-batch next to the state.
 """
 
@@ -14,18 +14,16 @@ from pyspark.sql import functions as F
 
 from ludex.plans.model import Model, check_events
 from ludex.sources.tables import SCHEMAS
-from ludex.streaming.state import read_latest, run_folder, write_version
+from ludex.streaming.state import read_state, run_folder, write_batch
 
 STATE_SCHEMA = ("account_id bigint, entity_title string, field string, "
                 "win struct<ts: timestamp, event_id: bigint, value: string>")
 
 
-def merge_state(state: DataFrame, checked: DataFrame) -> DataFrame:
-    edits = checked.where(F.col("reason").isNull()).select(
-        "account_id", "entity_title", "field", F.struct("ts", "event_id", "value").alias("win"))
-    order = F.struct(F.col("win.ts"), F.col("win.event_id"))
-    return (state.unionByName(edits).groupBy("account_id", "entity_title", "field")
-            .agg(F.max_by("win", order).alias("win")))
+def merge(edits: DataFrame) -> DataFrame:
+    """The winning edit per entity and field."""
+    return (edits.groupBy("account_id", "entity_title", "field")
+            .agg(F.max_by("win", F.struct("win.ts", "win.event_id")).alias("win")))
 
 
 def publish(state: DataFrame) -> DataFrame:
@@ -53,10 +51,11 @@ def stream_pref_events(spark: SparkSession, model: Model, source: str, folder: s
         checked.where(F.col("reason").isNotNull()).select(
             "event_id", "account_id", "platform", "external_id", "field", "value", "ts", "reason"
         ).write.parquet(f"{run}/rejects/batch={batch_id}.{uuid.uuid4().hex}")
-        state = read_latest(spark, f"{run}/state", STATE_SCHEMA)
-        write_version(merge_state(state, checked), f"{run}/state", batch_id)
+        edits = checked.where(F.col("reason").isNull()).select(
+            "account_id", "entity_title", "field", F.struct("ts", "event_id", "value").alias("win"))
+        write_batch(merge(edits), f"{run}/state", batch_id)
 
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{run}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return publish(read_latest(spark, f"{run}/state", STATE_SCHEMA))
+    return publish(read_state(spark, f"{run}/state", STATE_SCHEMA, merge))

@@ -1,10 +1,10 @@
 """Staged steam library kept current while payloads arrive as a stream.
 
 State rows are candidates per (account, app, list kind): the insert-only name with the
-earliest fetch order that supplied it, and the play columns with the latest. Merging state
-with a batch is a ``min_by``/``max_by`` aggregation, which is commutative, associative and
-idempotent: late fetches never overwrite newer values, an early late fetch can still supply
-the name, and repeated copies change nothing. The published table applies the list fallback
+earliest fetch order that supplied it, and the play columns with the latest. Each batch writes
+the candidates of its own payloads. Merging them is a ``min_by``/``max_by`` aggregation, which is
+commutative, associative and idempotent: late fetches never overwrite newer values, an early late
+fetch can still supply the name, and repeated copies change nothing. The published table applies the list fallback
 (JSON list when the account has any JSON rows, else the XML list).
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ludex.sources import steam
 from ludex.sources.tables import SCHEMAS, stream_source
-from ludex.streaming.state import read_latest, run_folder, write_version
+from ludex.streaming.state import read_state, run_folder, write_batch
 
 STATE_SCHEMA = ("account_id bigint, app_id int, endpoint string, name string, "
                 "name_order struct<fetched_at: timestamp, payload_id: bigint, ordinal: int>, "
@@ -32,16 +32,21 @@ def _candidates(payloads: DataFrame) -> DataFrame:
         "playtime_forever_mins", "playtime_2weeks_mins", "last_played_at", order.alias("upd_order"))
 
 
-def merge_state(state: DataFrame, batch: DataFrame) -> DataFrame:
-    both = state.unionByName(batch)
+def merge(rows: DataFrame) -> DataFrame:
+    """One row per key from the candidates of any batches."""
     upd = F.max_by(F.struct("playtime_forever_mins", "playtime_2weeks_mins", "last_played_at", "upd_order"),
                    "upd_order")
-    return (both.groupBy("account_id", "app_id", "endpoint")
+    return (rows.groupBy("account_id", "app_id", "endpoint")
             .agg(F.min_by(F.struct("name", "name_order"), "name_order").alias("n"), upd.alias("u"))
             .select("account_id", "app_id", "endpoint", "n.name", "n.name_order", "u.playtime_forever_mins",
                     "u.playtime_2weeks_mins", "u.last_played_at", "u.upd_order"))
 
 
+def staged(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The staged library as of the last batch written under state_dir."""
+    return publish(read_state(spark, state_dir, STATE_SCHEMA, merge))
+
+
 def publish(state: DataFrame) -> DataFrame:
     """The staged library: JSON-list rows of accounts that have any, else their XML-list rows."""
     json_accounts = state.where(F.col("endpoint") == "owned_games").select("account_id").distinct()
@@ -60,8 +65,7 @@ def start(spark: SparkSession, source: str, state_dir: str, checkpoint_dir: str,
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state = read_latest(spark, state_dir, STATE_SCHEMA)
-        write_version(merge_state(state, _candidates(batch)), state_dir, batch_id)
+        write_batch(merge(_candidates(batch)), state_dir, batch_id)
 
     return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
@@ -72,4 +76,4 @@ def stream_stage_upsert(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "stage-upsert")
     query = start(spark, stream_source(root, "payloads"), f"{run}/state", f"{run}/checkpoint")
     query.awaitTermination()
-    return publish(read_latest(spark, f"{run}/state", STATE_SCHEMA))
+    return staged(spark, f"{run}/state")

@@ -1,49 +1,64 @@
-"""Versioned state folders written by streaming micro-batches.
+"""State that streaming micro-batches add to.
 
-Each micro-batch attempt writes the whole new state into ``<root>/v=<batch_id>.<attempt>``;
-a version counts once its write committed (the ``_SUCCESS`` marker exists). Readers take the
-committed folder of the highest batch id, so a batch's result becomes visible all at once. A
-batch re-run after a failure writes a new attempt folder beside the old one; both hold the
-same rows, because merging a batch into the state is idempotent. Nothing is deleted.
+Each attempt at a micro-batch writes what it brings, one row per key, into a folder of its own,
+``<root>/batch=<id>.<attempt>``. It never reads or rewrites what earlier batches wrote. Readers merge
+the rows of all batches; merging depends neither on order nor on repetition, so a batch that was
+written twice after a failure counts once. A folder counts once its write committed (the ``_SUCCESS``
+marker exists), so a batch becomes visible all at once.
+
+``compact`` merges what there is into ``<root>/upto=<id>.<attempt>``; readers then start from there.
+Run it now and then, so that they have few folders to merge. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ludex.session import ensure_checkpoint_dir
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+Merge = Callable[[DataFrame], DataFrame]
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(batch id, folder name) of every committed attempt, by batch id."""
-    fs, base, jvm = _fs(spark, root)
-    if not fs.exists(base):
-        return []
+def _committed(spark: SparkSession, root: str) -> list[tuple[str, int, str]]:
+    """(kind, batch id, path) of every committed folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    base = path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     out = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append((int(name[2:].split(".")[0]), name))
-    return sorted(out)
+    for status in fs.listStatus(base) if fs.exists(base) else []:
+        kind, _, number = status.getPath().getName().partition("=")
+        if kind in ("batch", "upto") and fs.exists(path(status.getPath(), "_SUCCESS")):
+            out.append((kind, int(number.split(".")[0]), f"{root}/{status.getPath().getName()}"))
+    return out
+
+
+def _live(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(batch id, path) of the last compacted state, if any, and of the batches after it."""
+    folders = _committed(spark, root)
+    compacted = max(((number, path) for kind, number, path in folders if kind == "upto"), default=None)
+    later = sorted((number, path) for kind, number, path in folders
+                   if kind == "batch" and (compacted is None or number > compacted[0]))
+    return ([compacted] if compacted else []) + later
+
+
+def read_state(spark: SparkSession, root: str, schema: str, merge: Merge) -> DataFrame:
+    """One row per key, merged from all batches so far."""
+    paths = [path for _, path in _live(spark, root)]
+    return merge(spark.read.schema(schema).parquet(*paths)) if paths else spark.createDataFrame([], schema)
 
 
-def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    versions = committed_versions(spark, root)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/{versions[-1][1]}")
+def write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
+    rows.write.mode("errorifexists").parquet(f"{root}/batch={batch_id}.{uuid.uuid4().hex}")
 
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("errorifexists").parquet(f"{root}/v={batch_id}.{uuid.uuid4().hex}")
+def compact(spark: SparkSession, root: str, schema: str, merge: Merge) -> None:
+    """Merge all batches so far into one folder, while no stream writes to the state."""
+    live = _live(spark, root)
+    if len(live) > 1:
+        read_state(spark, root, schema, merge).write.mode("errorifexists").parquet(f"{root}/upto={live[-1][0]}.{uuid.uuid4().hex}")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

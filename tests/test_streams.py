@@ -10,7 +10,8 @@ from ludex.plans.model import Model
 from ludex.sources import steam
 from ludex.sources.tables import load_inputs
 from ludex.streaming import pref_stream, stage_upsert
-from ludex.streaming.state import read_latest
+from ludex.streaming.state import compact, write_batch
+from tests.payload_rows import payload, payload_df
 
 
 def _land_in_parts(df, order_col, folder, parts=3):
@@ -32,7 +33,7 @@ def test_stream_stage_upsert_equals_batch(spark, data_root, tmp_path):
     _land_in_parts(payloads, "landed_at", landed)
     query = stage_upsert.start(spark, landed, str(tmp_path / "state"), str(tmp_path / "ckpt"))
     query.awaitTermination()
-    streamed = stage_upsert.publish(read_latest(spark, str(tmp_path / "state"), stage_upsert.STATE_SCHEMA))
+    streamed = stage_upsert.staged(spark, str(tmp_path / "state"))
     assert _rows(streamed) == _rows(steam.stage_steam_library(payloads))
 
 
@@ -67,5 +68,26 @@ def test_stream_resumes_after_stop(spark, data_root, tmp_path):
     for part in parts[2:]:
         os.rename(os.path.join(staged, part), landed / part)
     stage_upsert.start(spark, *dirs).awaitTermination()
-    streamed = stage_upsert.publish(read_latest(spark, str(tmp_path / "state"), stage_upsert.STATE_SCHEMA))
+    streamed = stage_upsert.staged(spark, str(tmp_path / "state"))
     assert _rows(streamed) == _rows(steam.stage_steam_library(payloads))
+
+
+def test_batches_write_only_their_own_keys(spark, tmp_path):
+    """Fetches made up for the test: late, repeated and written twice, with the state compacted in between."""
+    state, parts = str(tmp_path / "state"), []
+
+    def listed(account, at, *games):
+        return payload(account, "owned_games", '{"response":{"games":[%s]}}' % ",".join(
+            '{"appid":%d,"name":"%s","playtime_forever":%d}' % g for g in games), at)
+
+    first, late = listed(1, 5, (10, "New", 50), (11, "B", 1)), listed(1, 2, (10, "Old", 20))
+    for number, rows in enumerate([[first, listed(2, 1, (10, "New", 5))], [late], [late, first], [listed(2, 9, (12, "C", 7))]]):
+        parts += rows
+        batch = stage_upsert.merge(stage_upsert._candidates(payload_df(spark, rows)))
+        for _ in range(1 + number % 2):  # an attempt that was repeated after its write
+            write_batch(batch, state, number)
+        if number == 1:
+            compact(spark, state, stage_upsert.STATE_SCHEMA, stage_upsert.merge)
+        assert _rows(stage_upsert.staged(spark, state)) == _rows(steam.stage_steam_library(payload_df(spark, parts)))
+    written = {f: spark.read.parquet(f"{state}/{f}").count() for f in os.listdir(state)}
+    assert {f.split(".")[0]: n for f, n in written.items()} == {"batch=0": 3, "batch=1": 1, "upto=1": 3, "batch=2": 2, "batch=3": 1}
