@@ -16,7 +16,7 @@ from ludex.plans import identity, incremental, merges, playtime, profile, purcha
 from ludex.plans.model import Model, join_entities
 from ludex.sources import catalog, gog, psn, steam, switch, xbox
 from ludex.sources import payloads as P
-from ludex.sources.tables import PURCHASES_SCHEMA, SCHEMAS, load_inputs, read_table, stream_source, table_path
+from ludex.sources.tables import PURCHASES_SCHEMA, load_inputs, read_merge_requests, stream_source, table_path
 from ludex.operators.evolve import read_snapshots
 from ludex.operators.keys import assign_ids
 from ludex.operators.snapshot import commit_snapshot, read_snapshot
@@ -475,7 +475,7 @@ def staging_profile(spark, root):
 
 # ---- user merges -----------------------------------------------------------------------------
 def apply_merge_requests(spark, root):
-    return merges.merge_outcomes(_model(spark, root))
+    return merges.merge_outcomes(merges.apply_merge_requests(_model(spark, root)))
 
 
 def duplicate_title_merge(spark, root):
@@ -483,21 +483,16 @@ def duplicate_title_merge(spark, root):
 
 
 def merged_entries(spark, root):
-    return merges.merged_entries(_model(spark, root))
-
-
-def _all_merge_requests(spark, root):
-    """Single requests and those made in sessions."""
-    followups = spark.read.schema(SCHEMAS["merge_requests"]).parquet(table_path(root, "merge_followups"))
-    return read_table(spark, root, "merge_requests").unionByName(followups)
+    return merges.merged_entries(merges.apply_merge_requests(_model(spark, root)))
 
 
 def entity_header(spark, root):
-    return merges.entity_header(_canonical(spark, root), _all_merge_requests(spark, root))
+    return merges.entity_header(merges.apply_merge_requests(_canonical(spark, root), read_merge_requests(spark, root)))
 
 
 def merged_grid(spark, root):
-    return merges.merged_grid(_canonical(spark, root), _all_merge_requests(spark, root))
+    m = _canonical(spark, root)
+    return merges.merged_grid(m, merges.apply_merge_requests(m, read_merge_requests(spark, root)))
 
 
 # ---- streams ---------------------------------------------------------------------------------

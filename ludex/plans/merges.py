@@ -158,17 +158,15 @@ def apply_merge_requests(model: Model, requests: DataFrame | None = None) -> Mer
         prefs=first_of(model.prefs, [], ["rating", "hidden", "updated_at"]), outcomes=outcomes)
 
 
-def merge_outcomes(model: Model) -> DataFrame:
+def merge_outcomes(state: MergeState) -> DataFrame:
     """One row per request: applied or rejected with reason, and the survivor's resulting title."""
-    state = apply_merge_requests(model)
     titles = state.entities.select(F.col("entity_id").alias("survivor_id"), F.col("title").alias("survivor_title"))
     return (state.outcomes.join(titles, "survivor_id", "left")
             .select("request_id", "account_id", "action", "status", "reason", "survivor_title"))
 
 
-def merged_entries(model: Model) -> DataFrame:
+def merged_entries(state: MergeState) -> DataFrame:
     """Per free entity, all entries below it, merged directly or not, with their platforms."""
-    state = apply_merge_requests(model)
     tops = state.entities.select(F.col("entity_id").alias("top_id"), F.col("title").alias("entity_title"))
     platforms = state.links.groupBy("entity_id").agg(F.array_sort(F.collect_set("platform")).alias("child_platforms"))
     return (state.entities.where(F.col("merged_into").isNotNull())
@@ -176,22 +174,19 @@ def merged_entries(model: Model) -> DataFrame:
             .select("account_id", "entity_title", F.col("title").alias("child_title"), "child_platforms"))
 
 
-def entity_header(model: Model, requests: DataFrame | None = None) -> DataFrame:
+def entity_header(state: MergeState) -> DataFrame:
     """Header of each free entity's detail page, with the links of all entries below it."""
-    state = apply_merge_requests(model, requests)
     names = F.array_sort(F.collect_set(F.concat_ws(":", "platform", "external_id"))).alias("links")
     links = state.links.groupBy(F.col("top_id").alias("entity_id")).agg(names)
     return (state.entities.where(F.col("merged_into").isNull()).join(links, "entity_id")
             .select("account_id", "entry", "title", "cover_url", "catalog_id", "links"))
 
 
-def merged_grid(model: Model, requests: DataFrame | None = None) -> DataFrame:
+def merged_grid(model: Model, state: MergeState) -> DataFrame:
     """The grid view after users' merges: every link counts for the topmost entry above its own.
 
     entry names an entity by its first link, as titles may repeat after merges.
     """
-    state = apply_merge_requests(model, requests)
-
     def keyed(table: DataFrame, key: str = "entity_id", name: str = "entity_title") -> DataFrame:
         """The view joins on titles; here ids stand in for them."""
         return table.withColumn(name, F.col(key).cast("string"))

@@ -7,11 +7,13 @@ on the stored tables: a view then costs its own joins and aggregations only.
 
 from __future__ import annotations
 
+from dataclasses import fields
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ludex.operators.snapshot import current_version, read_snapshot
+from ludex.plans.merges import MergeState
 
 
 class PublishedModel:
@@ -25,6 +27,11 @@ class PublishedModel:
     def _table(self, name: str) -> DataFrame:
         return read_snapshot(self.spark, self.root, name, self.version)
 
+    @cached_property
+    def merged(self) -> MergeState:
+        """The library after users' merges."""
+        return MergeState(**{f.name: self._table(f"merged_{f.name}") for f in fields(MergeState)})
+
     @cached_property
     def links(self) -> DataFrame:
         return self._table("links")

@@ -8,20 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators.snapshot import commit_snapshot, current_version, read_snapshot
+from ludex.plans.merges import MergeState, apply_merge_requests
 from ludex.plans.model import DEFAULT_AS_OF, Model
+from ludex.plans.quality import split_inputs
 from ludex.sources.payloads import payload_rejects
-from ludex.sources.tables import load_inputs
+from ludex.sources.tables import load_inputs, read_merge_requests
 
 
-def model_tables(model: Model) -> dict[str, DataFrame]:
-    """Every staging and canonical table of a run, by table name."""
+def model_tables(model: Model, merged: MergeState) -> dict[str, DataFrame]:
+    """Every staging and canonical table of a run, the library after users' merges (merged_...), and the
+    rejected rows of each input, by table name."""
     entities = model.entities.select("account_id", "title", "cover_url", "catalog_id",
                                      F.xxhash64("account_id", "title").alias("entity_id"))
     links = model.links.select("account_id", "platform", "external_id", "link_title", "entity_title", "catalog_id",
                                F.xxhash64("account_id", "platform", "external_id").alias("link_id"))
     genres = model.genres
-    return {
-        "payload_rejects": payload_rejects(model.payloads),
+    rejects = {f"rejected_{name}": rejected for name, (_, rejected) in split_inputs(model).items()}
+    return rejects | {f"merged_{name}": table for name, table in vars(merged).items()} | {
         "stg_steam_library": model.stg_steam_library,
         "stg_steam_app_details": model.stg_steam_app_details,
         "stg_steam_achievements": model.stg_steam_achievements,
@@ -41,7 +44,6 @@ def model_tables(model: Model) -> dict[str, DataFrame]:
         "wishlist": model.wishlist,
         "store_availability": model.availability,
         "user_prefs": model.prefs,
-        "pref_rejects": model.pref_rejects,
         "match_conflicts": model.match_conflicts,
         "run_report": run_report(model),
     }
@@ -81,4 +83,5 @@ def run_full_sync(spark: SparkSession, root: str, out_root: str, as_of: dt.datet
         meta = read_snapshot(spark, out_root, "stg_catalog_metadata")
         avail = read_snapshot(spark, out_root, "store_availability")
     model = Model(inputs, as_of=as_of, metadata_before=meta, availability_before=avail)
-    return commit_snapshot(spark, out_root, model_tables(model))
+    merged = apply_merge_requests(model.prepare(), read_merge_requests(spark, root))
+    return commit_snapshot(spark, out_root, model_tables(model, merged))

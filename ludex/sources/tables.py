@@ -83,3 +83,9 @@ def load_inputs(spark: SparkSession, root: str) -> Inputs:
     """All landed tables. Lets the session read JSON that repeats a key, which it would take for malformed."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return Inputs(**{name: read_table(spark, root, name) for name in SCHEMAS})
+
+
+def read_merge_requests(spark: SparkSession, root: str) -> DataFrame:
+    """All merge and unmerge requests of the users: single ones and those made in sessions."""
+    followups = spark.read.schema(SCHEMAS["merge_requests"]).parquet(table_path(root, "merge_followups"))
+    return read_table(spark, root, "merge_requests").unionByName(followups)

@@ -2,10 +2,14 @@
 
 import datetime as dt
 import os
+from collections import defaultdict
 from types import SimpleNamespace
 
 from ludex import jobs
-from ludex.plans.merges import apply_merge_requests
+from ludex.plans.merges import apply_merge_requests, merged_grid
+from ludex.plans.published import PublishedModel
+from ludex.plans.runs import run_full_sync
+from ludex.sources.tables import read_merge_requests
 
 
 def _model(spark):
@@ -84,3 +88,53 @@ def test_every_link_is_in_one_header(spark, data_root):
     assert sorted(listed) == sorted((r.account_id, f"{r.platform}:{r.external_id}") for r in links)
     grid = [(r.account_id, r.entry) for r in jobs.merged_grid(spark, root).collect()]
     assert grid and len(grid) == len(set(grid)) and set(grid) <= {(r.account_id, r.entry) for r in headers}
+
+
+def _one_after_another(links, requests):
+    """(title, entry merged into) per entry, and the requests that were applied, by a walk through all requests."""
+    rank = {"steam": 1, "gog": 2, "psn": 3, "switch": 4, "xbox": 5}
+    entry_of, held = {}, defaultdict(list)
+    for r in links:
+        entry_of[r.account_id, r.platform, r.external_id] = (r.account_id, r.entity_title)
+        held[r.account_id, r.entity_title].append((rank[r.platform], r.external_id, r.platform))
+    title, above, merged_at, applied = {e: e[1] for e in held}, {}, {}, set()
+
+    def line(entry):
+        return [entry] + (line(above[entry]) if entry in above else [])
+
+    for number, r in enumerate(sorted(requests, key=lambda r: (r.requested_at, r.request_id))):
+        a, b = (entry_of.get((r.account_id, *link)) for link in (
+            (r.a_platform, r.a_external_id), (r.b_platform, r.b_external_id)))
+        if a is None or b is None:
+            continue
+        tops = {line(a)[-1], line(b)[-1]}
+        if r.action == "merge" and len(tops) == 2:
+            survivor, other = sorted(tops, key=lambda e: (-len(held[e]), min(held[e])))
+            title[survivor] = (r.preferred_title or "").strip() or title[survivor]
+            above[other], merged_at[other] = survivor, number
+        elif r.action == "unmerge" and len(tops) == 1 and a != b:
+            between = set(line(a)) ^ set(line(b))  # the way from one to the other; its latest merge joined them
+            del above[max(between, key=merged_at.get)]
+        else:
+            continue
+        applied.add(r.request_id)
+    name = {e: "{2}:{1}".format(*min(own)) for e, own in held.items()}
+    return {(e[0], name[e]): (title[e], name.get(above.get(e))) for e in held}, applied
+
+
+def test_a_run_publishes_the_library_after_merges(spark, data_root, tmp_path):
+    root, out = os.path.join(data_root, "sf0.01"), str(tmp_path / "model")
+    run_full_sync(spark, root, out)
+    published = PublishedModel(spark, out)
+    expected, applied = _one_after_another(published.links.collect(), read_merge_requests(spark, root).collect())
+    rows = published.merged.entities.collect()
+    names = {r.entity_id: r.entry for r in rows}
+    assert {(r.account_id, r.entry): (r.title, names.get(r.merged_into)) for r in rows} == expected
+    assert {r.request_id for r in published.merged.outcomes.where("status = 'applied'").collect()} == applied
+    chains = {e for e, (_, up) in expected.items() if up and expected[e[0], up][1]}
+    assert applied and chains
+
+    def as_text(grid):
+        return sorted(repr(tuple(r)) for r in grid.collect())
+
+    assert as_text(merged_grid(published, published.merged)) == as_text(jobs.merged_grid(spark, root))

@@ -76,6 +76,11 @@ def test_input_splits_agree_with_constraint_report(model):
     assert splits["pref_events"][1].count() == bad
     valid, rejects = splits["payloads"]
     assert valid.count() + rejects.count() == model.inputs.payloads.select("payload_id").distinct().count()
+    valid, rejects = splits["catalog_external_ids"]
+    key = ["external_game_source", "uid"]
+    assert rejects.select(*key).distinct().count() == report[("catalog_external_ids", "ambiguous_uid")] > 0
+    assert valid.select(*key, "game").distinct().count() == valid.select(*key).distinct().count()
+    assert valid.join(rejects, key, "left_semi").count() == 0
 
 
 def test_profile_matches_plain_counts(model):
