@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 #: Entries of a page, vectors of a tree, and queries that search a tree in one task. Rows are copied least
 #: when the last two are equal.
 PAGE, TREE, QUERIES = 256, 16384, 16384
-#: Bounds are compared with this much room, so that rounding never drops a candidate.
-ROOM = 1e-6
+#: Bounds are compared with this much room, or this share of the lengths, so that rounding never drops a candidate.
+ROOM, ROOM_SHARE = 1e-6, 1e-12
+#: Scores end at the limits of 64 bits.
+LOWEST, HIGHEST = -2 ** 63, 2 ** 63 - 1
 
 
 @dataclass
@@ -30,16 +33,16 @@ class Node:
 
 class MetricTree:
     """Vectors of whole numbers under the Euclidean distance, with one more coordinate that makes them all
-    equally long. Then the nearest vector to a query is the one with the highest inner product."""
+    equally long. Then the nearest vector to a query is the one with the highest inner product.
+
+    Vectors and queries are both float64 if that holds every score exactly, else both Python integers."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order].astype(np.float64)
-        if len(ids) and np.abs(self.vectors).max() ** 2 * self.vectors.shape[1] >= 2 ** 52:
-            raise ValueError("vector components are too large for exact scores")
+        self.ids, self.vectors = ids[order], vectors[order]
         norms = (self.vectors ** 2).sum(axis=1)
         self.length2 = norms.max()
-        self.points = np.column_stack([self.vectors, np.sqrt(self.length2 - norms)])
+        self.points = np.column_stack([self.vectors.astype(np.float64), np.sqrt((self.length2 - norms).astype(np.float64))])
         self.root = self._build(np.arange(len(ids)), self.points[0])
 
     def _distances(self, rows: np.ndarray, point: np.ndarray) -> np.ndarray:
@@ -60,40 +63,54 @@ class MetricTree:
 
     def search(self, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
         """The k highest (score, -id) but for the vector with id own, best first."""
-        point = np.append(query, 0.0)
+        point = np.append(query.astype(np.float64), 0.0)
         reach2 = (query ** 2).sum() + self.length2
+        room = max(ROOM, ROOM_SHARE * float(reach2) ** 0.5)
         best: list[tuple[int, int]] = []  # a heap with the worst on top
         limit = np.inf  # no better vector is further away than this
         queue = [(0.0, 0, self.root, float(np.sqrt(((self.root.centre - point) ** 2).sum())))]
         pushed = 0
-        while queue and queue[0][0] <= limit + ROOM:
+        while queue and queue[0][0] <= limit + room:
             _, _, node, to_centre = heapq.heappop(queue)
             reach = 0.0 if node.radii is None else node.radii
             # The distance to an entry differs from that to the centre by the stored distance at most.
-            near = np.flatnonzero(np.abs(to_centre - node.from_centre) - reach <= limit + ROOM)
+            near = np.flatnonzero(np.abs(to_centre - node.from_centre) - reach <= limit + room)
             if node.radii is None:
                 rows = node.entries[near]
-                scores = self.vectors[rows] @ query
+                scores = np.clip(self.vectors[rows] @ query, LOWEST, HIGHEST)
                 if len(best) == k:
                     better = scores >= best[0][0]
                     rows, scores = rows[better], scores[better]
                 for score, i in zip(scores.astype(np.int64).tolist(), self.ids[rows].tolist()):
                     if i != own and (len(best) < k or (score, -i) > best[0]):
                         (heapq.heappush if len(best) < k else heapq.heapreplace)(best, (score, -i))
-                if len(best) == k:
-                    limit = np.sqrt(max(0.0, reach2 - 2 * best[0][0]))
+                if len(best) == k and best[0][0] > LOWEST:
+                    limit = float(max(0, reach2 - 2 * best[0][0])) ** 0.5
                 continue
             distances = self._distances(node.entries[near], point)
             for j, d in zip(near.tolist(), distances.tolist()):
                 bound = max(0.0, d - node.radii[j])
-                if bound <= limit + ROOM:
+                if bound <= limit + room:
                     pushed += 1
                     heapq.heappush(queue, (bound, pushed, node.children[j], d))
         return sorted(best, reverse=True)
 
 
+def exact_kinds(vectors: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, type]]:
+    """Masks of vectors and queries that can meet as numbers of one type with exact scores. The few with large
+    components, if any, are Python integers, so that the others stay fast."""
+    def large(rows: np.ndarray) -> np.ndarray:
+        return np.abs(rows.astype(np.float64)).max(axis=1) ** 2 * rows.shape[1] >= 2 ** 52
+
+    far, wide = large(vectors), large(queries)
+    for rows, asked, kind in ((~far, ~wide, np.float64), (~far, wide, object), (far, np.full(len(wide), True), object)):
+        if rows.any() and asked.any():
+            yield rows, asked, kind
+
+
 def scaled(vector: Column, scale: int) -> Column:
-    """floor(scale * x) for each component; null if the vector is null or has a null or non-finite component."""
+    """floor(scale * x) for each component, within 64 bits; null if the vector is null or has a null or non-finite
+    component."""
     odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return F.when(vector.isNotNull() & ~odd, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
@@ -103,7 +120,7 @@ def highest_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Data
 
     Both tables hold vec_id and vector (whole numbers). A query's own vec_id is no candidate, ties go to
     the smaller vec_id, and vectors meet queries of their own length only. Null vectors and null ids take
-    no part. Of repeated rows each is a candidate. The vectors are dealt by hash into trees of about TREE
+    no part. Of repeated rows each is a candidate. Scores beyond 64 bits count as the nearest number within. The vectors are dealt by hash into trees of about TREE
     rows, the queries into blocks of about QUERIES, and each block meets each tree in a task of its own;
     only k rows a query leave it.
     """
@@ -121,9 +138,11 @@ def highest_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Data
     def search(candidates: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(candidates) and len(block):
-            tree = MetricTree(candidates["vec_id"].to_numpy(), np.stack(candidates["vector"]))
-            for own, query in zip(block["vec_id"], block["vector"]):
-                found += [(own, -i, score) for score, i in tree.search(query.astype(np.float64), own, k)]
+            ids, vectors, queries = candidates["vec_id"].to_numpy(), np.stack(candidates["vector"]), np.stack(block["vector"])
+            for rows, asked, kind in exact_kinds(vectors, queries):
+                tree = MetricTree(ids[rows], vectors[rows].astype(kind))
+                for own, query in zip(block["vec_id"][asked], queries[asked].astype(kind)):
+                    found += [(own, -i, score) for score, i in tree.search(query, own, k)]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"], dtype="int64")
 
     keys = ["tree", "block", "size"]

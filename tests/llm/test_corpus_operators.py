@@ -135,6 +135,23 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     assert topk.similar_vectors_report(df.limit(0)).count() == 0
 
 
+def test_products_of_large_components_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(topk, "PAGE", 4)
+    rng = random.Random(4)
+    vectors = {i: [rng.randint(-9, 9) * rng.choice([1, 1, 1, 10 ** rng.randint(1, 17)]) for _ in range(3)] for i in range(120)}
+    vectors[5] = vectors[6] = [2 ** 63 - 1] * 3
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<long>")
+
+    def score(a, b):
+        return min(max(sum(x * y for x, y in zip(vectors[a], vectors[b])), -2 ** 63), 2 ** 63 - 1)
+
+    expected = {(q, rank, i, score(q, i)) for q in vectors for rank, i in enumerate(
+        sorted(vectors.keys() - {q}, key=lambda i: (-score(q, i), i))[:5], 1)}
+    assert {tuple(r) for r in topk.highest_products(df, df).collect()} == expected
+    huge = spark.createDataFrame([(50, [3e38, 1.0]), (51, [1.0, -3e38])], "vec_id long, embedding array<float>")
+    assert [r.vec_id for r in topk.similar_vectors_report(huge).collect()] == [51]
+
+
 def test_shards_are_gapless_even_and_stable(docs, no_docs, texts):
     rows = shards.shard_report(docs).collect()
     slots = defaultdict(list)
@@ -267,11 +284,14 @@ def test_every_trusted_document_counts(spark):
     raw = Counter(f"w{i % 5}" for i in range(n) if i % 3)
     target = Counter(f"w{i % 5}" for i in range(10, n, 2) if i % 3)
     words = spark.createDataFrame([(w,) for w in raw], "text string")
-    places = {r.text: r.b[0] for r in words.select("text", quality.ngram_buckets(quality.word_hashes(F.col("text"))).alias("b")).collect()}
-    ratios = quality.log_ratios(df, trusted.union(trusted))
+    places = {r.text: r.b[0] for r in words.select("text", quality.ngram_buckets(quality.word_hashes(F.col("text")), 1 << 14).alias("b")).collect()}
+    assert quality.bucket_count(df) == 1 << 14
+    listed, shift = quality.log_ratios(df, trusted.union(trusted), 1 << 14)
+    ratios = [float(x) + shift for x in listed.split(",")]
+    assert len(ratios) == 1 << 14
     for w, bucket in places.items():
-        share = (target[w] + 1) / (target.total() + quality.BUCKETS)
-        assert ratios[bucket] == pytest.approx(np.log(share * (raw.total() + quality.BUCKETS) / (raw[w] + 1)), abs=1e-12)
+        share = (target[w] + 1) / (target.total() + (1 << 14))
+        assert ratios[bucket] == pytest.approx(np.log(share * (raw.total() + (1 << 14)) / (raw[w] + 1)), abs=1e-12)
 
 
 def test_token_ids_equal_the_library(monkeypatch):
