@@ -39,12 +39,12 @@ def stream_pref_events(spark: SparkSession, model: Model, source: str, folder: s
     """Run the edit stream to the end of what has landed and return per-entity preferences.
 
     source is a folder of files or a path pattern. State, checkpoint and rejects lie in folder; a later
-    run with the same folder goes on where the last one stopped.
+    run with the same folder goes on where the last one stopped. All files that have landed since are one
+    batch, as every batch looks its edits up among all links.
     """
     run = folder or run_folder(spark, "pref-stream")
     targets = model.links.select("account_id", "platform", "external_id", "entity_title").checkpoint()
-    stream = (spark.readStream.schema(SCHEMAS["pref_events"]).option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", 1).parquet(source))
+    stream = spark.readStream.schema(SCHEMAS["pref_events"]).option("recursiveFileLookup", "true").parquet(source)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         checked = check_events(batch.dropDuplicates(["event_id"]), targets)

@@ -1,6 +1,8 @@
 """Streams over landed files equal the batch jobs over the same rows, whatever the arrival order."""
 
+import datetime as dt
 import os
+from types import SimpleNamespace
 
 from pyspark.sql import Window
 
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ludex.plans.model import Model
 from ludex.sources import steam
-from ludex.sources.tables import load_inputs
+from ludex.sources.tables import SCHEMAS, load_inputs
 from ludex.streaming import pref_stream, stage_upsert
 from ludex.streaming.state import compact, write_batch
 from tests.payload_rows import payload, payload_df
@@ -46,6 +48,25 @@ def test_stream_pref_events_equals_batch(spark, data_root, tmp_path):
     assert _rows(streamed) == _rows(model.prefs)
 
 
+def test_landed_edits_are_looked_up_together(spark, tmp_path):
+    """Edits made up for the test: each run takes all new files as one batch and goes on where the last one stopped."""
+    links = spark.createDataFrame([(1, "gog", "7", "Alpha"), (1, "gog", "8", "Beta")],
+                                  "account_id long, platform string, external_id string, entity_title string")
+    landed, run = str(tmp_path / "edits"), str(tmp_path / "run")
+    edits = [(1, "7", "up", 3), (2, "8", "down", 1), (3, "7", "down", 2), (4, "9", "up", 4), (5, "8", "up", 5)]
+
+    def land(rows):
+        for number, game, value, day in rows:
+            row = (number, 1, "gog", game, "rating", value, dt.datetime(2025, 1, day))
+            spark.createDataFrame([row], SCHEMAS["pref_events"]).coalesce(1).write.parquet(f"{landed}/{number}")
+        prefs = pref_stream.stream_pref_events(spark, SimpleNamespace(links=links), landed, run)
+        return {r.entity_title: r.rating for r in prefs.collect()}, len(os.listdir(f"{run}/state"))
+
+    assert land(edits[:4]) == ({"Alpha": "up", "Beta": "down"}, 1)
+    assert land(edits[4:]) == ({"Alpha": "up", "Beta": "up"}, 2)
+    assert [r.event_id for r in spark.read.parquet(f"{run}/rejects").collect()] == [4]
+
+
 def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
     payloads = load_inputs(spark, os.path.join(data_root, "sf0.001")).payloads
     payloads.repartition(3).write.parquet(str(tmp_path / "payloads.parquet"))
