@@ -11,7 +11,8 @@ entry with itself or that unmerge entries which aren't merged are rejected with
 
 Only requests that touch the same entries depend on each other. They form the connected
 components of the graph with a link per request; each component is worked off by itself, so
-an account with very many requests is spread over many tasks.
+an account with very many requests is spread over many tasks. Requests are few bytes but much
+work, so they are dealt to as many tasks as any shuffle has, however small they are.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from types import SimpleNamespace
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ from ludex.plans.views import grid_view
 
 _FACTS = ("title", "cover_url", "catalog_id", "n_links", "rank", "ext")
 _RESULT = ("request_id long, reason string, survivor_id long, other_id long, entity_id long, title string, "
-           "cover_url string, catalog_id string, merged_into long, top_id long, holder_id long, place int")
+           "cover_url string, catalog_id long, merged_into long, top_id long, holder_id long, place int")
+_ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
 
 @dataclass
@@ -42,10 +44,9 @@ class MergeState:
     outcomes: DataFrame      # request_id, account_id, action, status, reason, survivor_id, other_id
 
 
-def _work_off(requests: pd.DataFrame) -> pd.DataFrame:
+def _work_off(requests: pa.Table) -> pa.Table:
     """Apply requests that depend on each other: one row per request, then one per entry named."""
-    ordered = requests.sort_values(["requested_at", "request_id"]).astype(object)
-    rows = ordered.where(ordered.notna(), None).to_dict("records")
+    rows = sorted(requests.to_pylist(), key=lambda r: (r["requested_at"], r["request_id"]))
     entries = {r[f"{side}_id"]: {c: r[f"{side}_{c}"] for c in _FACTS} for r in rows for side in "ab"}
     parent: dict[int, tuple[int, int]] = {}  # entry -> (survivor, number of the merge)
     held = {e: [e] for e in entries}  # whose genres, availability and preferences an entry has; the first win
@@ -68,7 +69,7 @@ def _work_off(requests: pd.DataFrame) -> pd.DataFrame:
             kept, gone = entries[survivor], entries[other]
             kept["title"] = (r["preferred_title"] or "").strip() or kept["title"]
             for c in ("cover_url", "catalog_id"):
-                kept[c] = kept[c] or gone[c] or None
+                kept[c] = next((v for v in (kept[c], gone[c]) if v not in (None, "")), None)
             held[survivor] += held[other]
             held[other] = []
             parent[other] = survivor, number
@@ -89,8 +90,8 @@ def _work_off(requests: pd.DataFrame) -> pd.DataFrame:
             facts = {c: entries[e][c] for c in ("title", "cover_url", "catalog_id")}
             out.append({"entity_id": e, **facts, "merged_into": parent.get(e, (None,))[0], "top_id": upwards(e)[-1],
                         "holder_id": holder, "place": place})
-    columns = [c.split()[0] for c in _RESULT.split(", ")]
-    return pd.DataFrame([[row.get(c) for c in columns] for row in out], columns=columns, dtype=object)
+    columns = [c.split() for c in _RESULT.split(", ")]
+    return pa.Table.from_pylist(out, pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns]))
 
 
 def apply_merge_requests(model: Model, requests: DataFrame | None = None) -> MergeState:
@@ -109,18 +110,18 @@ def apply_merge_requests(model: Model, requests: DataFrame | None = None) -> Mer
                             F.col("external_id").alias(f"{s}_external_id"), F.col("entity_id").alias(f"{s}_id"))
 
     def facts(s: str) -> DataFrame:
-        text = entities.withColumn("catalog_id", F.col("catalog_id").cast("string"))  # pandas has no nullable long
-        return text.select(F.col("entity_id").alias(f"{s}_id"), *[F.col(c).alias(f"{s}_{c}") for c in _FACTS])
+        return entities.select(F.col("entity_id").alias(f"{s}_id"), *[F.col(c).alias(f"{s}_{c}") for c in _FACTS])
 
     asked = (requests.join(side("a"), ["account_id", "a_platform", "a_external_id"], "left")
              .join(side("b"), ["account_id", "b_platform", "b_external_id"], "left")
              .select("request_id", "account_id", "action", "preferred_title", "requested_at", "a_id", "b_id").checkpoint())
     known = asked.where(F.col("a_id").isNotNull() & F.col("b_id").isNotNull())
     groups = connected_components(known.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     done = (known.join(groups, F.col("a_id") == F.col("node"), "left")
             .withColumn("component", F.coalesce("component", "a_id")).drop("node")
             .join(facts("a"), "a_id").join(facts("b"), "b_id")
-            .groupBy("component").applyInPandas(_work_off, _RESULT).checkpoint())
+            .repartition(tasks, "component").groupBy("component").applyInArrow(_work_off, _RESULT).checkpoint())
 
     decided = done.where(F.col("request_id").isNotNull()).select("request_id", "reason", "survivor_id", "other_id")
     reason = F.when(F.col("a_id").isNull() | F.col("b_id").isNull(), F.lit("unknown_link")).otherwise(F.col("reason"))
@@ -131,7 +132,7 @@ def apply_merge_requests(model: Model, requests: DataFrame | None = None) -> Mer
 
     touched = done.where(F.col("entity_id").isNotNull())
     changed = touched.select("entity_id", "merged_into", "top_id", F.struct(
-        "title", "cover_url", F.col("catalog_id").cast("bigint").alias("catalog_id")).alias("new"))
+        "title", "cover_url", "catalog_id").alias("new"))
     entities = entities.join(changed, "entity_id", "left").select(
         "account_id", "entity_id", "entry",
         *[F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c)

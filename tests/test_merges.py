@@ -5,7 +5,12 @@ import os
 from collections import defaultdict
 from types import SimpleNamespace
 
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
 from ludex import jobs
+from ludex.plans import merges
 from ludex.plans.merges import apply_merge_requests, merged_grid
 from ludex.plans.published import PublishedModel
 from ludex.plans.runs import run_full_sync
@@ -138,3 +143,23 @@ def test_a_run_publishes_the_library_after_merges(spark, data_root, tmp_path):
         return sorted(repr(tuple(r)) for r in grid.collect())
 
     assert as_text(merged_grid(published, published.merged)) == as_text(jobs.merged_grid(spark, root))
+
+
+def test_unrelated_requests_are_dealt_to_many_tasks(spark, monkeypatch):
+    """Forty accounts made up for the test, each merging two entries of its own; however small they are."""
+    def where(requests):
+        task = TaskContext.get().partitionId()
+        return pa.table({"request_id": requests["request_id"], "reason": [str(task)] * requests.num_rows} | {
+            c: pa.nulls(requests.num_rows, pa.int64()) for c in ("survivor_id", "other_id", "entity_id")} | {
+            c: pa.nulls(requests.num_rows, pa.string()) for c in ("title", "cover_url")} | {
+            c: pa.nulls(requests.num_rows, pa.int64()) for c in ("catalog_id", "merged_into", "top_id", "holder_id")} | {
+            "place": pa.nulls(requests.num_rows, pa.int32())})
+
+    def everyone(table):
+        return table.drop("account_id").crossJoin(spark.range(40).withColumnRenamed("id", "account_id"))
+
+    monkeypatch.setattr(merges, "_work_off", where)
+    model = SimpleNamespace(**{name: everyone(table) for name, table in vars(_model(spark)).items()})
+    requests = everyone(_requests(spark, MERGE)).withColumn("request_id", F.col("account_id"))
+    tasks = {r.reason for r in apply_merge_requests(model, requests).outcomes.collect()}
+    assert len(tasks) > 1
