@@ -105,25 +105,32 @@ def recommend_topk(model: Model, k: int = 10) -> DataFrame:
 
     Games with the same genre set score alike for every account, so accounts are scored
     against distinct genre sets first (accounts x sets, not accounts x games); only the
-    sets that can reach an account's top k are expanded to games. Scores are rounded to six
-    decimals so that equal sums tie regardless of floating-point summation order.
+    sets that can reach an account's top k are expanded to games. Each account is one row with
+    its genre weights and meets the sets where it lies, so the scores are never shuffled. There
+    are far fewer sets than games: their number depends on how stores combine their few genres.
+    Scores are rounded to six decimals so that equal sums tie regardless of floating-point
+    summation order.
     """
     games = (catalog_genres(model).groupBy("catalog_id")
              .agg(F.array_sort(F.collect_set("genre")).alias("genre_set"))
              .withColumn("set_id", F.xxhash64("genre_set")))
-    set_genres = games.select("set_id", "genre_set").distinct().select(
-        "set_id", F.explode("genre_set").alias("genre"))
-    weights = preference_profile(model).select("account_id", "genre", F.col("weighted_minutes").alias("w"))
-    set_scores = (weights.join(set_genres, "genre")
-                  .groupBy("account_id", "set_id").agg(F.round(F.sum("w"), 6).alias("score"))
-                  .where(F.col("score") > 0))
+    weights = preference_profile(model).where(F.col("genre").isNotNull()).groupBy("account_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("genre", "weighted_minutes"))).alias("weights"))
     owned = (model.entities.where(F.col("catalog_id").isNotNull()).select("account_id", "catalog_id").distinct())
-    set_sizes = games.groupBy("set_id").agg(F.count(F.lit(1)).alias("n_games"))
+    set_sizes = games.groupBy("set_id", "genre_set").agg(F.count(F.lit(1)).alias("n_games"))
     owned_in_set = (owned.join(games.select("catalog_id", "set_id"), "catalog_id")
-                    .groupBy("account_id", "set_id").agg(F.count(F.lit(1)).alias("n_owned")))
-    sets = (set_scores.join(set_sizes, "set_id")
-            .join(owned_in_set, ["account_id", "set_id"], "left")
-            .withColumn("avail", F.col("n_games") - F.coalesce("n_owned", F.lit(0))))
+                    .groupBy("account_id", "set_id").agg(F.count(F.lit(1)).alias("n_owned"))
+                    .groupBy("account_id").agg(F.map_from_entries(F.collect_list(F.struct("set_id", "n_owned"))).alias("owned")))
+    score = F.aggregate("genre_set", F.lit(0.0), lambda total, g: total + F.coalesce(F.col("weights")[g], F.lit(0.0)))
+    # Accounts are few bytes but much work: dealt to as many tasks as any shuffle has.
+    tasks = int(model.entities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = (weights.join(owned_in_set, "account_id", "left").repartition(tasks, "account_id").crossJoin(F.broadcast(set_sizes))
+            .select("account_id", "set_id", "n_games", F.round(score, 6).alias("score"), F.col("owned")[F.col("set_id")].alias("n_owned"))
+            .withColumn("avail", F.col("n_games") - F.coalesce("n_owned", F.lit(0)))
+            .withColumn("score", F.when(F.col("avail") > 0, F.col("score")))
+            # k better sets hold at least k better games
+            .withColumn("place", F.rank().over(Window.partitionBy("account_id").orderBy(F.col("score").desc_nulls_last())))
+            .where((F.col("place") <= k) & (F.col("score") > 0)))
     # Sets strictly better than a set's score; a set is needed while fewer than k games beat it.
     by_score = Window.partitionBy("account_id").orderBy(F.col("score").desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -136,7 +143,7 @@ def recommend_topk(model: Model, k: int = 10) -> DataFrame:
     # never every game of a large set.
     needed = (sets.where(F.col("before") < k)
               .select("account_id", "set_id", "score",
-                      (F.lit(k) + F.coalesce("n_owned", F.lit(0))).alias("need")))
+                      (F.lit(k) + F.coalesce("n_owned", F.lit(0))).alias("need")).checkpoint())
     # Only the first m games of a set are ever needed (m = the largest need of any account). They
     # are found in two steps so that no task sorts a whole large set: the first m within each
     # (set, salt) slice, then the first m among those few survivors.

@@ -30,6 +30,22 @@ def test_recommendations_equal_brute_force(model):
     assert all(abs(a[3] - b[3]) < 1e-6 for a, b in zip(fast, brute))
 
 
+def test_scores_of_genre_sets_are_not_shuffled(model, monkeypatch):
+    frame, plans = type(model.entities), []
+    checkpoint = frame.checkpoint
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **kwargs)
+
+    model.prepare()
+    profile.preference_profile(model), profile.catalog_genres(model)
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    profile.recommend_topk(model)
+    after_scoring, found, _ = plans[-1].partition("BroadcastNestedLoopJoin")
+    assert found and "Exchange" not in after_scoring
+
+
 def test_owner_estimates_within_tolerance(model):
     est = {r.catalog_id: r.owners_estimate for r in profile.approx_distinct_owners(model).collect()}
     exact = {r.catalog_id: r.n for r in model.entities.where(F.col("catalog_id").isNotNull())
