@@ -36,6 +36,7 @@ def list_positions(rows: DataFrame) -> DataFrame:
             number = value.cast("double")
         return rows.select("account_id", "title", F.lit(name).alias("sort_column"), text.alias("text"), number.alias("number"))
 
+    rows = rows.checkpoint()  # read once per column, and again to cut ranges
     names = [c for c in rows.columns if c != "account_id"]
     values = reduce(DataFrame.union, map(sort_values, names)).withColumn("lower_title", simple_lower(F.col("title")))
     group, missing = ["account_id", "sort_column"], (F.col("text").isNull() & F.col("number").isNull()).asc()

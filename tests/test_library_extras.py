@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ludex import jobs
 from ludex.operators.ranks import with_place
 from ludex.operators.snapshot import read_snapshot
-from ludex.plans import playtime, store_pages, together
+from ludex.plans import playtime, sorting, store_pages, together
 from ludex.sources import steam
 from tests.payload_rows import payload, payload_df
 
@@ -135,3 +135,19 @@ def test_latest_reviews(spark):
         store_pages.REVIEWS_SCHEMA)
     links = spark.createDataFrame([(1, "steam", "10"), (1, "steam", "11"), (2, "gog", "10")], "account_id bigint, platform string, external_id string")
     assert {tuple(r) for r in store_pages.review_facts(links, reviews).collect()} == {(1, "10", " new\n", None, day(2)), (1, "11", None, None, day(3))}
+
+
+def test_list_rows_are_made_once_for_all_sort_columns(spark):
+    """Three list rows made up for the test; the accumulator counts how often one is made."""
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def title(number):
+        made.add(1)
+        return f"Game {number}"
+
+    rows = spark.range(3).select(F.lit(1).alias("account_id"), title("id").alias("title"), (-F.col("id")).alias("playtime_mins"))
+    places = {(r.title, r.sort_column): (r.asc_position, r.desc_position) for r in sorting.list_positions(rows).collect()}
+    assert places == {(f"Game {i}", c): (i + 1, 3 - i) if c == "title" else (3 - i, i + 1)
+                      for i in range(3) for c in ("title", "playtime_mins")}
+    assert made.value == 3
