@@ -93,3 +93,16 @@ def test_play_summaries_fallbacks(spark):
     assert devices == [(1, "d1"), (2, "d2")]
     agg = {r.ns_uid: (r.title, r.image_url, r.play_time_mins) for r in switch.aggregate_play(df).collect()}
     assert agg == {"A": ("Game A", "a.jpg", 600)}
+
+
+def test_json_bodies_are_parsed_once_and_must_be_one_document(spark):
+    """Bodies made up for the test, most of them deliberately broken."""
+    whole = ['{"id":1}', ' {"id":1} ', "[1,2]", "null", '"a"']
+    broken = ["", " ", "1,2", "1],[2", '1,"d":2', '{"id":1}}', '{"id":1}{"id":2}', '{"id":', "]", '1}{"d":2']
+    df = payload_df(spark, [payload(i, "product", body, i) for i, body in enumerate(whole + broken)])
+    docs = P.documents(df, "product")
+    assert {r.account_id for r in docs.select("account_id").collect()} == set(range(len(whole)))
+    assert {r.account_id for r in P.payload_rejects(df).collect()} == set(range(len(whole), len(whole + broken)))
+    fields = docs.select("account_id", P.in_doc("$.id", "int").alias("id"))
+    assert [r.id for r in fields.orderBy("account_id").collect()] == [1, 1, None, None, None]
+    assert fields._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1
