@@ -55,8 +55,8 @@ def apply_payloads(payloads: DataFrame, inputs: Inputs, out_root: str) -> int:
     version = current_version(spark, out_root)
     new = checkpointed({name: fold(rows(payloads)) for name, rows in ROWS.items()})
     touched = reduce(DataFrame.union, [df.select("account_id") for df in new.values()]).distinct().checkpoint()
-    folded = new if version is None else {
-        name: fold(read_snapshot(spark, out_root, name, version).unionByName(df)) for name, df in new.items()}
+    folded = new if version is None else checkpointed({
+        name: fold(read_snapshot(spark, out_root, name, version).unionByName(df)) for name, df in new.items()})
     concerned = {name: df.join(touched, "account_id", "left_semi") for name, df in folded.items()}
     tables = library_tables(Model(inputs.with_payloads(payloads), staging=checkpointed(staging_tables(concerned))))
     if version is not None:

@@ -86,3 +86,17 @@ def test_later_fetches_change_links_and_late_ones_do_not(spark, inputs, tmp_path
 def test_nothing_new_changes_nothing(spark, inputs, two_steps):
     version = incremental.sync_landed(inputs, two_steps)
     assert {r.change for r in incremental.link_changes(spark, two_steps, version - 1, version).collect()} == {"same"}
+
+
+def test_folded_fetches_are_made_once_per_update(spark, inputs, tmp_path, monkeypatch):
+    """Writing a table by account reads it twice, so what is written must not be folded anew each time."""
+    written, commit = [], incremental.commit_snapshot
+
+    def noted(session, root, tables):
+        written.append({name: tables[name]._jdf.queryExecution().optimizedPlan().toString() for name in incremental.ROWS})
+        return commit(session, root, tables)
+
+    monkeypatch.setattr(incremental, "commit_snapshot", noted)
+    for _ in range(2):
+        incremental.apply_payloads(inputs.payloads.where(F.col("account_id") == 42), inputs, str(tmp_path / "library"))
+    assert len(written) == 2 and not [name for plans in written for name, plan in plans.items() if "Aggregate" in plan]
